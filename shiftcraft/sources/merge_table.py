@@ -1,0 +1,107 @@
+"""Keyed history tables that take upserts as appended batches (merge on read).
+
+Without a transactional table format on the classpath, an upsert cannot rewrite
+rows in place. Instead every batch of new row versions is written once, as its
+own folder partitioned by day, and the table is resolved when read: per key the
+greatest version wins (for the hourly feeds, the latest ``loaded_at`` and then
+the larger value). The result therefore does not depend on batch boundaries or
+order, and writing a batch twice changes nothing:
+
+- a batch folder is complete once Spark's committer wrote ``_SUCCESS``; readers
+  ignore incomplete folders, and a replayed batch whose folder is complete is
+  skipped, so a restart neither loses nor double-applies rows;
+- reads prune to the days they need, so a micro-batch that touches a few days
+  reads only those days;
+- ``compact`` folds all batches into one new base folder; later reads start from
+  the newest base and the batches written after it.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
+from .store import SUCCESS, HadoopFiles
+
+SEGMENT = "segment="
+BATCH_PREFIX = SEGMENT + "batch-"
+BASE_PREFIX = SEGMENT + "base-"
+
+
+class MergeTable:
+    """An append-only log of row versions under ``root``, resolved per key on read.
+
+    ``resolve`` turns rows of the log (with the data columns of ``schema``) into
+    one row per key; it must be idempotent and order-independent, such as a
+    ``max(struct(...))`` aggregation.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 resolve: Callable[[DataFrame], DataFrame], day_of: Callable[[DataFrame], object]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.resolve = resolve
+        self.day_of = day_of
+        self.files = HadoopFiles(spark)
+
+    @staticmethod
+    def batch_name(batch_id: int | str) -> str:
+        return f"{BATCH_PREFIX}{batch_id:012d}" if isinstance(batch_id, int) else f"{BATCH_PREFIX}{batch_id}"
+
+    def _complete(self, name: str) -> bool:
+        return self.files.exists(f"{self.root}/{name}/{SUCCESS}")
+
+    def has_batch(self, batch_id: int | str) -> bool:
+        return self._complete(self.batch_name(batch_id))
+
+    def append(self, rows: DataFrame, batch_id: int | str) -> bool:
+        """Write one batch of row versions; a batch already written is skipped."""
+        name = self.batch_name(batch_id)
+        if self._complete(name):
+            return False
+        (rows.select(*self.schema.fieldNames()).withColumn("day", self.day_of(rows))
+         .write.mode("append").partitionBy("day").parquet(f"{self.root}/{name}"))
+        return True
+
+    def _live_folders(self) -> list[str]:
+        names = [n for n in self.files.list_dirs(self.root) if self._complete(n)]
+        bases = sorted(n for n in names if n.startswith(BASE_PREFIX))
+        if not bases:
+            return [n for n in names if n.startswith(BATCH_PREFIX)]
+        newest = bases[-1]
+        covered = newest[len(BASE_PREFIX):]
+        return [newest] + [n for n in names if n.startswith(BATCH_PREFIX) and n[len(BATCH_PREFIX):] > covered]
+
+    def log(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """All stored row versions, optionally only of some days (partition pruned)."""
+        folders = self._live_folders()
+        full = StructType(self.schema.fields + [StructField("segment", StringType()), StructField("day", DateType())])
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        df = (self.spark.read.schema(full).option("basePath", self.root)
+              .parquet(*[f"{self.root}/{n}" for n in folders]))
+        if days is not None:
+            df = df.where(F.col("day").isin(list(days)))
+        return df
+
+    def read(self, days: Iterable[dt.date] | None = None) -> DataFrame:
+        """The resolved table: one row per key."""
+        return self.resolve(self.log(days))
+
+    def compact(self) -> str | None:
+        """Fold every live folder into a new base; returns its name."""
+        folders = self._live_folders()
+        batches = sorted(n for n in folders if n.startswith(BATCH_PREFIX))
+        if not batches:
+            return None
+        name = f"{BASE_PREFIX}{batches[-1][len(BATCH_PREFIX):]}"
+        if not self._complete(name):
+            resolved = self.read()
+            (resolved.select(*self.schema.fieldNames()).withColumn("day", self.day_of(resolved))
+             .write.mode("append").partitionBy("day").parquet(f"{self.root}/{name}"))
+        return name
