@@ -16,6 +16,8 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,21 @@ def _num(c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def _group_value(means: Mapping, group: str | None, feature_index: int) -> Column:
-    """Per-row mean of a column: a literal, or a CASE over the model groups."""
-    if group is None:
-        return F.lit(float(next(iter(means.values()))[feature_index]))
-    expr = None
-    for key, values in means.items():
-        expr = (F.when(F.col(group) == F.lit(key), F.lit(float(values[feature_index]))) if expr is None
-                else expr.when(F.col(group) == F.lit(key), F.lit(float(values[feature_index]))))
-    return expr
+def _cross_products(means: dict, width: int):
+    """Per Arrow batch, the centred cross-product sums of each model group, in long form."""
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            groups = pdf["_g"].to_numpy()
+            x = pdf[[f"_x{i}" for i in range(width)]].to_numpy(dtype=float)
+            for g in np.unique(groups):
+                xc = x[groups == g] - means[g]
+                acc[g] = acc.get(g, 0.0) + xc.T @ xc
+        iu, ju = np.triu_indices(width)
+        for g, m in acc.items():
+            yield pd.DataFrame({"_g": np.full(len(iu), g, dtype="int64"), "i": iu.astype("int32"),
+                                "j": ju.astype("int32"), "v": m[iu, ju]})
+    return run
 
 
 def fit(df: DataFrame, features: Sequence[str], label: str, group: str | None = None,
@@ -44,39 +52,41 @@ def fit(df: DataFrame, features: Sequence[str], label: str, group: str | None =
     """Fit one model per value of ``group`` (or one model); rows with a null are left out.
 
     Returns ``{group_value: {"intercept": b0, feature: b, ..., "rows": n}}``.
+    Pass one is an aggregation of the means (one row per model). Pass two
+    centres each Arrow batch on those means and multiplies it out with NumPy,
+    emitting one partial sum per matrix entry; a small aggregation adds the
+    partials. The design rows are persisted for the two passes.
     """
     cols = list(features) + [label]
-    rows = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-    keys = [group] if group else []
-    mean_aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(_num(c)).alias(f"_m{i}") for i, c in enumerate(cols)]
-    mean_rows = rows.groupBy(*keys).agg(*mean_aggs).collect()
-    if not mean_rows:
-        return {}
-    means = {(r[group] if group else None): [r[f"_m{i}"] for i in range(len(cols))] for r in mean_rows}
-    counts = {(r[group] if group else None): r["_n"] for r in mean_rows}
-
-    centred = [(_num(c) - _group_value(means, group, i)) for i, c in enumerate(cols)]
+    width = len(cols)
+    gkey = F.col(group).cast("long") if group else F.lit(0).cast("long")
+    rows = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+            .select(gkey.alias("_g"), *[_num(c).alias(f"_x{i}") for i, c in enumerate(cols)])
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        mean_aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(width)]
+        mean_rows = rows.groupBy("_g").agg(*mean_aggs).collect()
+        if not mean_rows:
+            return {}
+        means = {r["_g"]: np.array([r[f"_m{i}"] for i in range(width)]) for r in mean_rows}
+        partials = rows.mapInPandas(_cross_products(means, width), "_g long, i int, j int, v double")
+        sums = partials.groupBy("_g", "i", "j").agg(F.sum("v").alias("v")).collect()
+    finally:
+        rows.unpersist()
+
+    mats = {g: np.zeros((width, width)) for g in means}
+    for r in sums:
+        mats[r["_g"]][r["i"], r["j"]] = mats[r["_g"]][r["j"], r["i"]] = r["v"]
     p = len(features)
-    prods = []
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            prods.append(F.sum(centred[i] * centred[j]).alias(f"_s{i}_{j}"))
-    sum_rows = rows.groupBy(*keys).agg(*prods).collect()
-
     models = {}
-    for r in sum_rows:
-        key = r[group] if group else None
-        s = np.zeros((p + 1, p + 1))
-        for i in range(p + 1):
-            for j in range(i, p + 1):
-                s[i, j] = s[j, i] = r[f"_s{i}_{j}"]
-        gram, rhs = s[:p, :p], s[:p, p]
-        coef = min_norm_solve(gram, rhs, rcond)
-        mu = np.array(means[key])
-        intercept = float(mu[p] - coef @ mu[:p])
-        model = {"intercept": intercept, "rows": int(counts[key])}
+    for m in mean_rows:
+        g = m["_g"]
+        s = mats[g]
+        coef = min_norm_solve(s[:p, :p], s[:p, p], rcond)
+        mu = means[g]
+        model = {"intercept": float(mu[p] - coef @ mu[:p]), "rows": int(m["_n"])}
         model.update({f: float(c) for f, c in zip(features, coef)})
-        models[key] = model
+        models[int(g) if group else None] = model
     return models
 
 
