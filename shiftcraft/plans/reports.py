@@ -91,7 +91,7 @@ SELECT utc_hour, CAST(sum(orders_cnt) AS BIGINT) AS orders,
 FROM r GROUP BY 1
 """
 
-_WITHIN_48H_SQL = f"""
+DAILY_WITHIN_LATENESS_SQL = f"""
 SELECT delivery_area_id, CAST(hour_ts AS DATE) AS day, CAST(sum(orders_cnt) AS BIGINT) AS orders, count(*) AS hours
 FROM (SELECT delivery_area_id, hour_ts, orders_cnt,
              row_number() OVER (PARTITION BY delivery_area_id, hour_ts ORDER BY loaded_at DESC, orders_cnt DESC) AS rn
@@ -100,7 +100,7 @@ WHERE rn = 1 GROUP BY 1, 2
 """
 
 LATE_CORRECTION_IMPACT_SQL = f"""
-WITH e AS ({_WITHIN_48H_SQL}),
+WITH e AS ({DAILY_WITHIN_LATENESS_SQL}),
 f AS (SELECT delivery_area_id, CAST(hour_ts AS DATE) AS day, sum(orders_cnt) AS orders
       FROM ({CLEAN_ORDER_HISTORY_SQL}) GROUP BY 1, 2),
 j AS (SELECT coalesce(e.day, f.day) AS day, coalesce(e.orders, 0) AS early, coalesce(f.orders, 0) AS final

@@ -7,9 +7,10 @@ greatest version wins (for the hourly feeds, the latest ``loaded_at`` and then
 the larger value). The result therefore does not depend on batch boundaries or
 order, and writing a batch twice changes nothing:
 
-- a batch folder is complete once Spark's committer wrote ``_SUCCESS``; readers
-  ignore incomplete folders, and a replayed batch whose folder is complete is
-  skipped, so a restart neither loses nor double-applies rows;
+- a batch folder is complete once Spark's committer wrote ``_SUCCESS``. Each
+  attempt at a batch writes its own folder; readers take exactly one complete
+  attempt per batch and ignore incomplete ones, and a batch with a complete
+  attempt is skipped, so a restart neither loses nor double-applies rows;
 - reads prune to the days they need, so a micro-batch that touches a few days
   reads only those days;
 - ``compact`` folds all batches into one new base folder; later reads start from
@@ -19,6 +20,7 @@ order, and writing a batch twice changes nothing:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +30,20 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from .store import SUCCESS, HadoopFiles
 
 SEGMENT = "segment="
-BATCH_PREFIX = SEGMENT + "batch-"
-BASE_PREFIX = SEGMENT + "base-"
+BATCH = "batch-"
+BASE = "base-"
+
+
+def _batch_id(batch_id: int | str) -> str:
+    return f"{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
 
 
 class MergeTable:
     """An append-only log of row versions under ``root``, resolved per key on read.
 
-    ``resolve`` turns rows of the log (with the data columns of ``schema``) into
-    one row per key; it must be idempotent and order-independent, such as a
+    ``resolve`` turns rows of the log (the data columns of ``schema`` plus
+    ``segment``, the batch folder name, which sorts in batch order) into one row
+    per key; it must be idempotent and order-independent, such as a
     ``max(struct(...))`` aggregation.
     """
 
@@ -49,42 +56,48 @@ class MergeTable:
         self.day_of = day_of
         self.files = HadoopFiles(spark)
 
-    @staticmethod
-    def batch_name(batch_id: int | str) -> str:
-        return f"{BATCH_PREFIX}{batch_id:012d}" if isinstance(batch_id, int) else f"{BATCH_PREFIX}{batch_id}"
-
     def _complete(self, name: str) -> bool:
         return self.files.exists(f"{self.root}/{name}/{SUCCESS}")
 
+    def _segments(self) -> list[str]:
+        return [n[len(SEGMENT):] for n in self.files.list_dirs(self.root)
+                if n.startswith(SEGMENT) and self._complete(n)]
+
     def has_batch(self, batch_id: int | str) -> bool:
-        return self._complete(self.batch_name(batch_id))
+        prefix = f"{BATCH}{_batch_id(batch_id)}-"
+        return any(s.startswith(prefix) for s in self._segments())
+
+    def _write(self, rows: DataFrame, segment: str) -> None:
+        (rows.withColumn("_day", self.day_of(rows)).select(*self.schema.fieldNames(), F.col("_day").alias("day"))
+         .write.partitionBy("day").parquet(f"{self.root}/{SEGMENT}{segment}"))
 
     def append(self, rows: DataFrame, batch_id: int | str) -> bool:
         """Write one batch of row versions; a batch already written is skipped."""
-        name = self.batch_name(batch_id)
-        if self._complete(name):
+        if self.has_batch(batch_id):
             return False
-        (rows.select(*self.schema.fieldNames()).withColumn("day", self.day_of(rows))
-         .write.mode("append").partitionBy("day").parquet(f"{self.root}/{name}"))
+        self._write(rows, f"{BATCH}{_batch_id(batch_id)}-{uuid.uuid4().hex[:8]}")
         return True
 
-    def _live_folders(self) -> list[str]:
-        names = [n for n in self.files.list_dirs(self.root) if self._complete(n)]
-        bases = sorted(n for n in names if n.startswith(BASE_PREFIX))
-        if not bases:
-            return [n for n in names if n.startswith(BATCH_PREFIX)]
-        newest = bases[-1]
-        covered = newest[len(BASE_PREFIX):]
-        return [newest] + [n for n in names if n.startswith(BATCH_PREFIX) and n[len(BATCH_PREFIX):] > covered]
+    def _live_segments(self) -> list[str]:
+        segments = sorted(self._segments())
+        bases = [s for s in segments if s.startswith(BASE)]
+        covered = bases[-1][len(BASE):] if bases else ""
+        chosen: dict[str, str] = {}
+        for s in segments:
+            if s.startswith(BATCH):
+                batch = s[len(BATCH):].rsplit("-", 1)[0]
+                if batch > covered and batch not in chosen:
+                    chosen[batch] = s
+        return ([bases[-1]] if bases else []) + [chosen[b] for b in sorted(chosen)]
 
     def log(self, days: Iterable[dt.date] | None = None) -> DataFrame:
-        """All stored row versions, optionally only of some days (partition pruned)."""
-        folders = self._live_folders()
+        """All stored row versions with their ``segment``, optionally only of some days (partition pruned)."""
+        segments = self._live_segments()
         full = StructType(self.schema.fields + [StructField("segment", StringType()), StructField("day", DateType())])
-        if not folders:
+        if not segments:
             return self.spark.createDataFrame([], full)
         df = (self.spark.read.schema(full).option("basePath", self.root)
-              .parquet(*[f"{self.root}/{n}" for n in folders]))
+              .parquet(*[f"{self.root}/{SEGMENT}{s}" for s in segments]))
         if days is not None:
             df = df.where(F.col("day").isin(list(days)))
         return df
@@ -94,14 +107,12 @@ class MergeTable:
         return self.resolve(self.log(days))
 
     def compact(self) -> str | None:
-        """Fold every live folder into a new base; returns its name."""
-        folders = self._live_folders()
-        batches = sorted(n for n in folders if n.startswith(BATCH_PREFIX))
+        """Fold every live segment into a new base covering the newest batch; returns its segment."""
+        live = self._live_segments()
+        batches = [s for s in live if s.startswith(BATCH)]
         if not batches:
             return None
-        name = f"{BASE_PREFIX}{batches[-1][len(BATCH_PREFIX):]}"
-        if not self._complete(name):
-            resolved = self.read()
-            (resolved.select(*self.schema.fieldNames()).withColumn("day", self.day_of(resolved))
-             .write.mode("append").partitionBy("day").parquet(f"{self.root}/{name}"))
-        return name
+        segment = f"{BASE}{batches[-1][len(BATCH):].rsplit('-', 1)[0]}"
+        if segment not in self._segments():
+            self._write(self.read(), segment)
+        return segment
