@@ -41,7 +41,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")) if False else data_root(), "odd")
+    return data_dir("odd")
 
 
 def duck(sql: str, folder: str) -> pd.DataFrame:
