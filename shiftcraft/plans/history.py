@@ -13,13 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_of
 from ..operators import areas as area_ops
 from ..operators import cleaning
-from ..sources import schemas
 from ..sources.csv_io import export_history
-from ..sources.merge_table import MergeTable
 from ..sources.store import TableStore, fingerprint
+from ..streaming.feeds import order_table
 from .inputs import Inputs
 
 AS_OF_LOAD = dt.datetime(2026, 12, 20)
@@ -201,13 +199,6 @@ def order_history_as_of_load(spark: SparkSession, data_dir: str, as_of_load: dt.
     return cleaning.orders_as_of(Inputs(spark, data_dir).orders_raw, as_of_load)
 
 
-def _order_versions_table(spark: SparkSession, root: str) -> MergeTable:
-    schema = schemas.CLEAN_ORDERS.add("loaded_at", schemas.ORDERS_FEED["loaded_at"].dataType)
-    return MergeTable(spark, root, schema,
-                      resolve=lambda log: cleaning.resolve_orders(log, keep_loaded_at=True),
-                      day_of=lambda df: day_of(df["hour_ts"]))
-
-
 def upsert_late_order_loads(spark: SparkSession, data_dir: str, cutoff: dt.datetime = AS_OF_LOAD,
                             batches: int = 1) -> DataFrame:
     """Store the history as of ``cutoff``, then merge every later load into it by area and hour.
@@ -218,7 +209,7 @@ def upsert_late_order_loads(spark: SparkSession, data_dir: str, cutoff: dt.datet
     """
     inputs = Inputs(spark, data_dir)
     store = _store(spark)
-    table = _order_versions_table(spark, f"{store.root}/order_history_versions/{_key(data_dir, cutoff=cutoff)}")
+    table = order_table(spark, f"{store.root}/order_history_versions/{_key(data_dir, cutoff=cutoff)}")
     valid = cleaning.valid_orders(inputs.orders_raw)
     if not table.has_batch(0):
         table.append(cleaning.resolve_orders(valid.where(F.col("loaded_at") <= F.lit(cutoff)), keep_loaded_at=True), 0)

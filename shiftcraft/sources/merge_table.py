@@ -68,7 +68,14 @@ class MergeTable:
         return any(s.startswith(prefix) for s in self._segments())
 
     def _write(self, rows: DataFrame, segment: str) -> None:
-        (rows.withColumn("_day", self.day_of(rows)).select(*self.schema.fieldNames(), F.col("_day").alias("day"))
+        """Write rows range-partitioned by day and key, so each task writes few day folders.
+
+        A hot day (the current one in a stream) is split across tasks by the
+        key column instead of landing in one task.
+        """
+        shaped = rows.withColumn("_day", self.day_of(rows)).select(*self.schema.fieldNames(), F.col("_day").alias("day"))
+        first_key = self.schema.fieldNames()[0]
+        (shaped.repartitionByRange("day", first_key)
          .write.partitionBy("day").parquet(f"{self.root}/{SEGMENT}{segment}"))
 
     def append(self, rows: DataFrame, batch_id: int | str) -> bool:
