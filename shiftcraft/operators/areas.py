@@ -26,7 +26,7 @@ def _ranked(areas: DataFrame, partition: list[str]) -> DataFrame:
 
 def current_areas(areas: DataFrame) -> DataFrame:
     """One row per area: its latest version, with a cleaned name and open state."""
-    ranked = _ranked(areas, ["delivery_area_id"])
+    ranked = _ranked(areas.distinct(), ["delivery_area_id"])
     versions = areas.groupBy("delivery_area_id").agg(F.countDistinct("updated_at").alias("versions"))
     chosen = ranked.where(F.col("_rank") == 1)
     return chosen.join(versions, "delivery_area_id").select(

@@ -95,10 +95,10 @@ def rejected_rows(orders_raw: DataFrame, couriers_raw: DataFrame) -> DataFrame:
 def restated_hours(raw: DataFrame) -> DataFrame:
     """Area-hours whose valid loads disagree, with the first and the final value.
 
-    The feed is clustered once by area-hour; the per-load and per-key
-    aggregations then both run without another shuffle.
+    Rows are first combined per load (map-side), so even an area-hour loaded
+    millions of times reaches the per-key aggregation as one row per load.
     """
-    valid = valid_orders(raw).select(*KEY, "loaded_at", "orders_cnt").repartition(*KEY)
+    valid = valid_orders(raw).select(*KEY, "loaded_at", "orders_cnt")
     per_load = valid.groupBy(*KEY, "loaded_at").agg(
         F.min("orders_cnt").alias("lo"), F.max("orders_cnt").alias("hi"))
     per_key = per_load.groupBy(*KEY).agg(

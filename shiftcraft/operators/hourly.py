@@ -13,18 +13,19 @@ from .panel import Bounds, between_days, dense_grid
 AREA = "delivery_area_id"
 
 
-def week_bounds(latest_day: dt.date, days: int = 7) -> Bounds:
+def week_bounds(latest_day: dt.date, days: int = 7, areas: int | None = None) -> Bounds:
     first = latest_day - dt.timedelta(days=days - 1)
-    return Bounds(dt.datetime.combine(first, dt.time()), dt.datetime.combine(latest_day, dt.time(23)))
+    return Bounds(dt.datetime.combine(first, dt.time()), dt.datetime.combine(latest_day, dt.time(23)), areas)
 
 
-def share_profile(clean: DataFrame, areas: DataFrame, latest_day: dt.date, days: int = 7) -> DataFrame:
+def share_profile(clean: DataFrame, areas: DataFrame, latest_day: dt.date, days: int = 7,
+                  area_count: int | None = None) -> DataFrame:
     """Last week's hourly shares of each day's total, for the given areas.
 
     The grid is built from the week's rows only (the filter reaches the scan);
     hours seen in any area appear for every area, with 0 where it had none.
     """
-    bounds = week_bounds(latest_day, days)
+    bounds = week_bounds(latest_day, days, area_count)
     week = clean.where(between_days(bounds.first_day, latest_day))
     grid = dense_grid(week, bounds).join(areas.select(AREA).distinct(), AREA, "left_semi")
     per_day = Window.partitionBy(AREA, day_of("hour_ts"))

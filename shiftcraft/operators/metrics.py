@@ -38,7 +38,7 @@ def horizon_mape(pairs: DataFrame) -> DataFrame:
     return with_overall(per_h, "horizon", "rows", "mape")
 
 
-def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date) -> DataFrame:
+def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date, area_count: int | None = None) -> DataFrame:
     """Hourly MAPE of the naive forecast per holdout origin, except the latest, plus the mean.
 
     Each grid hour of day ``d`` serves the origins ``d .. d+6``, so the grid is
@@ -53,7 +53,7 @@ def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date) ->
     first = latest_day - dt.timedelta(days=21)
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last_origin, dt.time(23))
-    grid = dense_grid(clean.where(between_days(first, last_origin)), Bounds(lo, hi))
+    grid = dense_grid(clean.where(between_days(first, last_origin)), Bounds(lo, hi, area_count))
     spread = grid.select(AREA, "hour_ts", "orders_cnt", day_of("hour_ts").alias("day"),
                          F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k"))
     spread = spread.withColumn("origin", F.date_add("day", F.col("k")))

@@ -9,20 +9,25 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import add_hours, day_of, day_start
+from ..functions.calendar import day_of
 from .joins import join_small
 
 AREA = "delivery_area_id"
 
 
+# Rows a task should generate when a grid is expanded from a small driving table.
+GRID_ROWS_PER_TASK = 2_000_000
+
+
 @dataclass(frozen=True)
 class Bounds:
-    """Scalar bounds of a history: its first and last hour."""
+    """Scalar bounds of a history: its first and last hour, and roughly how many areas it has."""
     first_hour: dt.datetime
     last_hour: dt.datetime
+    areas: int | None = None
 
     @property
     def first_day(self) -> dt.date:
@@ -47,10 +52,11 @@ def history_bounds(hourly: DataFrame) -> Bounds | None:
     Resolving repeats never adds or removes a key, so callers may pass the valid
     raw rows instead of the resolved history and skip the resolution.
     """
-    row = hourly.agg(F.min("hour_ts").alias("lo"), F.max("hour_ts").alias("hi")).first()
+    row = hourly.agg(F.min("hour_ts").alias("lo"), F.max("hour_ts").alias("hi"),
+                     F.approx_count_distinct(AREA).alias("areas")).first()
     if row is None or row["lo"] is None:
         return None
-    return Bounds(row["lo"], row["hi"])
+    return Bounds(row["lo"], row["hi"], row["areas"])
 
 
 def daily_orders(clean: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def dense_grid(clean: DataFrame, bounds: Bounds, value: str = "orders_cnt") -> D
     cross join. The axis is bounded by the span in hours and broadcast only
     below the checked limit.
     """
-    areas = clean.select(AREA).distinct()
+    areas = spread(clean.select(AREA).distinct(), (bounds.areas or 0) * bounds.span_hours)
     axis = clean.select("hour_ts").distinct()
     candidates = areas.select(AREA, F.explode(F.sequence(
         F.lit(bounds.first_hour), F.lit(bounds.last_hour), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
@@ -89,6 +95,18 @@ def dense_grid(clean: DataFrame, bounds: Bounds, value: str = "orders_cnt") -> D
             .select(AREA, "hour_ts", F.coalesce(F.col(value), F.lit(0)).cast(clean.schema[value].dataType).alias(value)))
 
 
+def spread(driver: DataFrame, output_rows: int) -> DataFrame:
+    """Spread a small driving table over enough tasks for the rows it will generate.
+
+    Without this, adaptive execution packs a small table into one partition and
+    a single task would generate the whole expansion.
+    """
+    spark = driver.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(floor, -(-output_rows // GRID_ROWS_PER_TASK))
+    return driver.repartition(tasks, AREA)
+
+
 def between_days(first: dt.date, last: dt.date, column: str = "hour_ts"):
     """Predicate on a timestamp for whole days ``first .. last``, usable in a scan."""
     lo = dt.datetime.combine(first, dt.time())
@@ -108,23 +126,19 @@ def operating_windows(clean: DataFrame) -> DataFrame:
 
 
 def zero_order_days(clean: DataFrame) -> DataFrame:
-    """Days inside each area's history with rows summing to 0 ('zero') or no rows ('absent')."""
-    days = clean.groupBy(AREA, day_of("hour_ts").alias("day")).agg(F.sum("orders_cnt").alias("orders"))
-    spans = days.groupBy(AREA).agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    calendar = spans.select(AREA, F.explode(F.sequence("lo", "hi")).alias("day"))
-    joined = calendar.join(days, [AREA, "day"], "left")
-    return (joined.where(F.col("orders").isNull() | (F.col("orders") == 0))
-            .select(AREA, "day", F.when(F.col("orders").isNull(), F.lit("absent")).otherwise(F.lit("zero")).alias("kind")))
-
-
-def hour_grid_window(clean_week: DataFrame, bounds: Bounds) -> DataFrame:
-    """Dense grid over a slice of days (the slice's own hours form the axis)."""
-    return dense_grid(clean_week, bounds)
+    """Days inside each area's history with rows summing to 0 ('zero') or no rows ('absent').
 
+    Absent days are generated only inside the gaps between consecutive days
+    with rows, so the work grows with the output, not with areas times days.
+    """
+    days = clean.groupBy(AREA, day_of("hour_ts").alias("day")).agg(F.sum("orders_cnt").alias("orders"))
+    zero = days.where(F.col("orders") == 0).select(AREA, "day", F.lit("zero").alias("kind"))
+    previous = F.lag("day").over(Window.partitionBy(AREA).orderBy("day"))
+    gaps = (days.select(AREA, "day", previous.alias("prev"))
+            .where(F.date_diff("day", "prev") > 1)
+            .select(AREA, F.explode(F.sequence(F.date_add("prev", 1), F.date_sub("day", 1))).alias("day"),
+                    F.lit("absent").alias("kind")))
+    return zero.unionByName(gaps)
 
-def shift_days(ts_col: str, days: int):
-    return add_hours(ts_col, 24 * days)
 
 
-__all__ = ["Bounds", "history_bounds", "daily_orders", "history_summary", "dense_grid", "between_days",
-           "operating_windows", "zero_order_days", "day_start"]

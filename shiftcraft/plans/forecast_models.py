@@ -41,7 +41,7 @@ def boosted_daily_of(inputs: Inputs, params: dict | None = None) -> DataFrame:
 def hourly_of(inputs: Inputs, daily: DataFrame) -> DataFrame:
     """Split daily forecasts into hours with last week's shares (unrounded daily value kept)."""
     scoring = feat.scoring_rows(inputs.daily, inputs.latest_day)
-    profile = share_profile(inputs.clean_orders, scoring, inputs.latest_day)
+    profile = share_profile(inputs.clean_orders, scoring, inputs.latest_day, area_count=inputs.bounds.areas)
     return split_daily(profile, daily.select(AREA, "day", F.col("forecast").alias("daily_forecast")))
 
 

@@ -246,7 +246,7 @@ def forecast_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile(inputs: Inputs) -> DataFrame:
     scoring = feat.scoring_rows(inputs.daily, inputs.latest_day)
-    return share_profile(inputs.clean_orders, scoring, inputs.latest_day)
+    return share_profile(inputs.clean_orders, scoring, inputs.latest_day, area_count=inputs.bounds.areas)
 
 
 def hourly_share_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +262,7 @@ def naive_daily_forecast(scoring: DataFrame) -> DataFrame:
 
 def naive_hourly_forecast_of(inputs: Inputs) -> DataFrame:
     scoring = feat.scoring_rows(inputs.daily, inputs.latest_day)
-    profile = share_profile(inputs.clean_orders, scoring, inputs.latest_day)
+    profile = share_profile(inputs.clean_orders, scoring, inputs.latest_day, area_count=inputs.bounds.areas)
     return split_daily(profile, naive_daily_forecast(scoring))
 
 
@@ -297,7 +297,7 @@ def naive_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     latest = inputs.latest_day
     valid = feat.holdout_split(inputs.daily, latest).where(F.col("side") == "valid")
-    return metrics.hourly_backtest(inputs.clean_orders, valid, latest)
+    return metrics.hourly_backtest(inputs.clean_orders, valid, latest, inputs.bounds.areas)
 
 
 def area_history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

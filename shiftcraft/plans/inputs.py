@@ -58,7 +58,7 @@ class Inputs:
 
     @cached_property
     def bounds(self) -> panel.Bounds:
-        found = panel.history_bounds(cleaning.valid_orders(self.orders_raw).select("hour_ts", "orders_cnt"))
+        found = panel.history_bounds(cleaning.valid_orders(self.orders_raw).select("delivery_area_id", "hour_ts"))
         if found is None:
             raise ValueError(f"no valid order rows in {self.data_dir}")
         return found
