@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import weekday, weekday_indicators
 from . import least_squares
-from .features import HOLIDAY_FEATURES, HORIZONS, LAGS, WEEKDAY_FLAGS, scoring_horizons, with_holiday_features
+from .features import HORIZONS, LAGS, WEEKDAY_FLAGS, scoring_horizons, with_holiday_features
 
 AREA = "delivery_area_id"
 SCALED = [f"slag_{k}" for k in range(1, 8)]

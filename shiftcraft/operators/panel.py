@@ -139,6 +139,3 @@ def zero_order_days(clean: DataFrame) -> DataFrame:
             .select(AREA, F.explode(F.sequence(F.date_add("prev", 1), F.date_sub("day", 1))).alias("day"),
                     F.lit("absent").alias("kind")))
     return zero.unionByName(gaps)
-
-
-

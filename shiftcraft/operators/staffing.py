@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import DAYPART_COLUMNS, day_of, daypart, daypart_indicators
+from ..functions.calendar import day_of, daypart, daypart_indicators
 from ..functions.staffing import (
     DELAY_TERMS, MAX_DELAY, linear_delay, required_workers, safe_ratio, stand_in_delay, stand_in_model,
 )
@@ -102,8 +102,3 @@ def required(df: DataFrame, orders: str = "orders_cnt", model: dict[str, float]
 
 def stand_in_prediction():
     return stand_in_delay("orders_cnt", "partners_cnt")
-
-
-__all__ = ["DAYPART_COLUMNS", "HISTORY_COLUMNS", "feature_history", "training_rows", "augment_on_time",
-           "holdout_split", "fit_delay_model", "coefficient_table", "predicted_delay", "required",
-           "stand_in_prediction"]

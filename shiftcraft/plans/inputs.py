@@ -19,10 +19,9 @@ class Inputs:
     valid rows in one scan (resolution never changes which area-hours exist).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        self._as_of = as_of
 
     @cached_property
     def orders_raw(self) -> DataFrame:
@@ -66,7 +65,7 @@ class Inputs:
     @property
     def latest_day(self) -> dt.date:
         """Today for every planning step: the latest day of the clean order history."""
-        return self._as_of or self.bounds.latest_day
+        return self.bounds.latest_day
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import day_of
-from ..functions.staffing import MAX_DELAY, MAX_WORKERS
+from ..functions.staffing import MAX_DELAY
 from ..operators import staffing as st
 from .history import CLEAN_COURIER_HISTORY_SQL, CLEAN_ORDER_HISTORY_SQL
 from .inputs import Inputs
@@ -251,5 +251,3 @@ def area_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("measured_orders").cast("long").alias("measured_orders"), "late_orders",
         F.try_divide(F.col("late_orders"), F.col("measured_orders").cast("double")).alias("late_share"))
 
-
-__all__ = ["MAX_WORKERS"]
