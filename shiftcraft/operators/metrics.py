@@ -38,8 +38,13 @@ def horizon_mape(pairs: DataFrame) -> DataFrame:
     return with_overall(per_h, "horizon", "rows", "mape")
 
 
-def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date, area_count: int | None = None) -> DataFrame:
-    """Hourly MAPE of the naive forecast per holdout origin, except the latest, plus the mean.
+def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date, area_count: int | None = None,
+                    daily: DataFrame | None = None) -> DataFrame:
+    """Hourly MAPE per holdout origin, except the latest, plus the mean over origins.
+
+    ``valid`` holds the origins (area, origin, week_median). ``daily`` holds the
+    daily forecasts to split (area, origin, day, daily_forecast); without it,
+    every day of an origin gets its week median (the naive forecast).
 
     Each grid hour of day ``d`` serves the origins ``d .. d+6``, so the grid is
     repeated seven times and joined to the origins on an equality, with no range
@@ -60,8 +65,15 @@ def hourly_backtest(clean: DataFrame, valid: DataFrame, latest_day: dt.date, are
     joined = spread.join(origins, [AREA, "origin"], "inner")
     total = F.sum("orders_cnt").over(Window.partitionBy(AREA, "origin", "day"))
     share = F.coalesce(F.try_divide(F.col("orders_cnt").cast("double"), total.cast("double")), F.lit(0.0))
-    forecast = joined.select(AREA, "origin", add_hours("hour_ts", 24 * 7).alias("hour_ts"),
-                             F.bround(share * F.bround("week_median", 0), 0).alias("forecast"))
+    shares = joined.select(AREA, "origin", "week_median", add_hours("hour_ts", 24 * 7).alias("hour_ts"),
+                           F.date_add("day", 7).alias("target_day"), share.alias("share"))
+    if daily is None:
+        shares = shares.withColumn("daily_forecast", F.col("week_median"))
+    else:
+        shares = shares.join(daily.select(AREA, "origin", F.col("day").alias("target_day"), "daily_forecast"),
+                             [AREA, "origin", "target_day"], "inner")
+    forecast = shares.where(F.col("daily_forecast").isNotNull()).select(
+        AREA, "origin", "hour_ts", F.bround(F.col("share") * F.bround("daily_forecast", 0), 0).alias("forecast"))
     actual = clean.where(F.col("orders_cnt") > 0).select(AREA, "hour_ts", F.col("orders_cnt").alias("actual"))
     matched = forecast.join(actual, [AREA, "hour_ts"], "inner")
     per_origin = matched.groupBy("origin").agg(

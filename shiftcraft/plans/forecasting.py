@@ -170,6 +170,27 @@ SELECT horizon, rows, mape FROM m
 UNION ALL SELECT NULL, CAST(sum(rows) AS BIGINT), avg(mape) FROM m
 """
 
+NAIVE_HOURLY_BACKTEST_SQL = f"""
+WITH c AS ({CLEAN_ORDER_HISTORY_SQL}),
+v AS (SELECT * FROM ({FORECAST_HOLDOUT_SPLIT_SQL}) WHERE side = 'valid'),
+o AS (SELECT * FROM v WHERE origin < (SELECT max(origin) FROM v)),
+h AS (SELECT DISTINCT hour_ts FROM c), a AS (SELECT DISTINCT delivery_area_id FROM c),
+g AS (SELECT a.delivery_area_id, h.hour_ts, coalesce(c.orders_cnt, 0) AS orders_cnt
+      FROM a CROSS JOIN h LEFT JOIN c ON c.delivery_area_id = a.delivery_area_id AND c.hour_ts = h.hour_ts),
+s AS (SELECT o.delivery_area_id, o.origin, o.week_median, g.hour_ts, g.orders_cnt,
+             sum(g.orders_cnt) OVER (PARTITION BY o.delivery_area_id, o.origin, CAST(g.hour_ts AS DATE)) AS total
+      FROM o JOIN g ON g.delivery_area_id = o.delivery_area_id
+       AND CAST(g.hour_ts AS DATE) BETWEEN o.origin - 6 AND o.origin),
+f AS (SELECT delivery_area_id, origin, hour_ts + INTERVAL 7 DAY AS hour_ts,
+             round_even(coalesce(orders_cnt / nullif(total, 0), 0.0) * round_even(week_median, 0), 0) AS forecast
+      FROM s),
+m AS (SELECT f.origin, count(*) AS hours, avg(abs(c.orders_cnt - f.forecast) / c.orders_cnt) AS mape
+      FROM f JOIN c ON c.delivery_area_id = f.delivery_area_id AND c.hour_ts = f.hour_ts
+      WHERE c.orders_cnt > 0 GROUP BY 1)
+SELECT origin, hours, mape FROM m
+UNION ALL SELECT NULL, CAST(sum(hours) AS BIGINT), avg(mape) FROM m
+"""
+
 
 def daily_area_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order totals per area with zero days removed: the series daily forecasting works on."""
