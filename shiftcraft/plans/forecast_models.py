@@ -10,6 +10,7 @@ from ..operators import forecaster as fc
 from ..operators import metrics
 from ..operators.hourly import share_profile, split_daily
 from ..sources.store import TableStore, fingerprint
+from ..session import materialize
 from .inputs import Inputs
 
 AREA = "delivery_area_id"
@@ -57,7 +58,7 @@ def linear_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(inputs: Inputs):
-    split = feat.holdout_split(inputs.daily, inputs.latest_day).cache()
+    split = materialize(feat.holdout_split(inputs.daily, inputs.latest_day))
     train = split.where(F.col("side") == "train")
     valid = split.where(F.col("side") == "valid")
     return _examples(inputs, train), fc.holdout_rows(valid, inputs.holidays, _span(inputs))
@@ -82,7 +83,7 @@ def linear_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     judged against actual hourly orders, as the naive backtest does.
     """
     inputs = Inputs(spark, data_dir)
-    split = feat.holdout_split(inputs.daily, inputs.latest_day).cache()
+    split = materialize(feat.holdout_split(inputs.daily, inputs.latest_day))
     train = split.where(F.col("side") == "train")
     valid = split.where(F.col("side") == "valid")
     models = fc.fit_linear(_examples(inputs, train))
@@ -102,7 +103,7 @@ def boosted_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_forecast_holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of the boosted forecaster next to the naive and linear ones, per horizon and overall."""
     examples, valid = _holdout(Inputs(spark, data_dir))
-    valid = valid.cache()
+    valid = materialize(valid)
     boosted = _mape(fc.predict_boosted(fc.fit_boosted(examples), valid)).withColumn("model", F.lit("boosted"))
     linear = _mape(fc.predict_linear(fc.fit_linear(examples), valid)).withColumn("model", F.lit("linear"))
     naive = _mape(valid.withColumn("forecast", F.col("week_median"))).withColumn("model", F.lit("naive"))

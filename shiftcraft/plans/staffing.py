@@ -9,6 +9,7 @@ from ..functions.calendar import day_of
 from ..functions.staffing import MAX_DELAY
 from ..operators import staffing as st
 from .history import CLEAN_COURIER_HISTORY_SQL, CLEAN_ORDER_HISTORY_SQL
+from ..session import materialize
 from .inputs import Inputs
 
 AREA = "delivery_area_id"
@@ -156,7 +157,7 @@ def _train_model(split: DataFrame) -> dict[str, float]:
 
 def delay_model_holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay error on recent on-time hours of the delay model trained on older history."""
-    split = _split(Inputs(spark, data_dir)).cache()
+    split = materialize(_split(Inputs(spark, data_dir)))
     model = _train_model(split)
     test = split.where(F.col("side") == "test")
     out = test.agg(F.count(F.lit(1)).alias("rows"),
@@ -194,7 +195,7 @@ def stand_in_staffing_mape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staffing_holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation mode of the staffing stage: fitted-model required couriers against couriers who worked."""
-    split = _split(Inputs(spark, data_dir)).cache()
+    split = materialize(_split(Inputs(spark, data_dir)))
     model = _train_model(split)
     test = split.where(F.col("side") == "test")
     return _staffing_mape(test, model).select("rows", F.coalesce("infeasible", F.lit(0)).alias("infeasible"), "mape")

@@ -56,6 +56,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where a result feeds several later jobs (a model fit and its scoring):
+    the second use reads the files instead of recomputing the lineage, and no
+    executor memory stays pinned after the job.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` writes into the shared folder."""
     folder = checkpoint_dir(spark)

@@ -85,7 +85,7 @@ class MergeTable:
         self._write(rows, f"{BATCH}{_batch_id(batch_id)}-{uuid.uuid4().hex[:8]}")
         return True
 
-    def _live_segments(self) -> list[str]:
+    def live_segments(self) -> list[str]:
         segments = sorted(self._segments())
         bases = [s for s in segments if s.startswith(BASE)]
         covered = bases[-1][len(BASE):] if bases else ""
@@ -99,7 +99,7 @@ class MergeTable:
 
     def log(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All stored row versions with their ``segment``, optionally only of some days (partition pruned)."""
-        segments = self._live_segments()
+        segments = self.live_segments()
         full = StructType(self.schema.fields + [StructField("segment", StringType()), StructField("day", DateType())])
         if not segments:
             return self.spark.createDataFrame([], full)
@@ -115,7 +115,7 @@ class MergeTable:
 
     def compact(self) -> str | None:
         """Fold every live segment into a new base covering the newest batch; returns its segment."""
-        live = self._live_segments()
+        live = self.live_segments()
         batches = [s for s in live if s.startswith(BATCH)]
         if not batches:
             return None

@@ -51,6 +51,17 @@ DAILY = StructType([schemas.CLEAN_ORDERS["delivery_area_id"], StructField("order
                     StructField("hours", LongType())])
 
 
+# Batch segments a merge-on-read table may collect before a drained run folds them into a base.
+MAX_SEGMENTS = 64
+
+
+def maintain(*tables: MergeTable, max_segments: int = MAX_SEGMENTS) -> None:
+    """Compact tables whose live segments exceed ``max_segments`` (reads then start from the base)."""
+    for table in tables:
+        if len(table.live_segments()) > max_segments:
+            table.compact()
+
+
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -87,7 +98,10 @@ class OrderHistoryStream:
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.ORDERS_FEED, max_files_per_trigger)
         handle = _persisted(lambda b, e: feeds.upsert_orders(b, e, self.history, self.quarantine))
-        return _run(stream, handle, f"{self.root}/checkpoint", available_now)
+        query = _run(stream, handle, f"{self.root}/checkpoint", available_now)
+        if available_now:
+            maintain(self.history, self.quarantine)
+        return query
 
     def table(self) -> DataFrame:
         return self.history.read().select(*KEY, "orders_cnt")
@@ -105,7 +119,10 @@ class CourierHistoryStream:
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.COURIERS_FEED, max_files_per_trigger)
         handle = _persisted(lambda b, e: feeds.upsert_couriers(b, e, self.history, self.quarantine))
-        return _run(stream, handle, f"{self.root}/checkpoint", available_now)
+        query = _run(stream, handle, f"{self.root}/checkpoint", available_now)
+        if available_now:
+            maintain(self.history, self.quarantine)
+        return query
 
     def table(self) -> DataFrame:
         return self.history.read().select(*KEY, "partners_cnt", "delay_rate")
@@ -162,16 +179,21 @@ class JoinedFeedsStream:
             if joined is None:
                 return
             joined = joined.persist()
-            self.alerts.append(self._alert_rows(joined, touched), epoch)
-            self.joined.append(joined, epoch)
-            joined.unpersist()
+            try:
+                self.alerts.append(self._alert_rows(joined, touched), epoch)
+                self.joined.append(joined, epoch)
+            finally:
+                joined.unpersist()
         finally:
             touched.unpersist()
 
     def run(self, orders_path: str, couriers_path: str, max_files_per_trigger: int | None = None,
             available_now: bool = True):
         stream = feeds.combined_feeds(self.spark, orders_path, couriers_path, max_files_per_trigger)
-        return _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
+        query = _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
+        if available_now:
+            maintain(self.orders, self.couriers, self.quarantine, self.joined, self.alerts)
+        return query
 
     def staffing(self) -> DataFrame:
         return self.joined.read().select(*STAFFING.fieldNames())
@@ -224,7 +246,10 @@ class DailyOrdersStream:
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.ORDERS_FEED, max_files_per_trigger)
-        return _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
+        query = _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
+        if available_now:
+            maintain(self.counted, self.late, self.quarantine, self.daily)
+        return query
 
     def table(self) -> DataFrame:
         return self.daily.read().select(AREA, "day", "orders", "hours")

@@ -63,13 +63,17 @@ def test_order_history_survives_restart_and_replay(spark, feeds):
     inputs = Inputs(spark, data_dir("sf0.001"))
     expected = inputs.clean_orders.toPandas()
     assert_same_rows(job.table(), expected)
-    batches = job.history._live_segments()
+    batches = job.history.live_segments()
     assert len(batches) > 2
     replay = spark.createDataFrame([(1, None, 5, None)], job.history.schema).limit(0)
     assert job.history.append(replay, 0) is False
     assert_same_rows(job.table(), expected)
     rejected = cleaning.rejected_rows(inputs.orders_raw, inputs.couriers_raw.limit(0))
     assert job.quarantine.read().count() == rejected.count()
+    base = job.history.compact()
+    assert job.history.live_segments() == [base]
+    assert_same_rows(job.table(), expected)
+    assert job.quarantine.compact() and job.quarantine.read().count() == rejected.count()
 
 
 def test_joined_history_and_alerts_follow_both_feeds(spark, feeds):
