@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cleaning, panel
 from ..operators.areas import current_areas
 from ..sources import tables
+from ..sources.calendar import default_holidays
 
 
 class Inputs:
@@ -22,6 +23,26 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._from_frames = False
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, source: str, clean_orders: DataFrame,
+                    clean_couriers: DataFrame | None = None, holidays: DataFrame | None = None) -> "Inputs":
+        """Inputs over histories that are already clean (one row per area and hour).
+
+        ``source`` names where they came from; saved stages are keyed by it.
+        Without a holiday table, the default calendar of the history's years is used.
+        """
+        inputs = cls(spark, source)
+        inputs._from_frames = True
+        inputs.__dict__["clean_orders"] = clean_orders
+        if clean_couriers is not None:
+            inputs.__dict__["clean_couriers"] = clean_couriers
+        if holidays is None:
+            bounds = inputs.bounds
+            holidays = default_holidays(spark, bounds.first_day.year - 1, bounds.latest_day.year + 1)
+        inputs.__dict__["holidays"] = holidays
+        return inputs
 
     @cached_property
     def orders_raw(self) -> DataFrame:
@@ -57,7 +78,8 @@ class Inputs:
 
     @cached_property
     def bounds(self) -> panel.Bounds:
-        found = panel.history_bounds(cleaning.valid_orders(self.orders_raw).select("delivery_area_id", "hour_ts"))
+        rows = self.clean_orders if self._from_frames else cleaning.valid_orders(self.orders_raw)
+        found = panel.history_bounds(rows.select("delivery_area_id", "hour_ts"))
         if found is None:
             raise ValueError(f"no valid order rows in {self.data_dir}")
         return found

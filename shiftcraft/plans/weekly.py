@@ -18,7 +18,7 @@ from ..operators import forecaster as fc
 from ..operators import shifts as sh
 from ..operators import staffing as st
 from ..sources.store import TableStore, fingerprint
-from .forecast_models import boosted_daily_of, hourly_of
+from .forecast_models import boosted_daily_of, hourly_of, linear_daily_of
 from .forecasting import naive_hourly_forecast_of
 from .inputs import Inputs
 
@@ -29,13 +29,16 @@ PLAN_COLUMNS = [AREA, "hour_ts", "orders", "workers", "feasible"]
 class WeeklyPlan:
     """Stages of one planning run over a data folder, each saved and reused by key."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, model: str = "naive"):
-        if model not in ("naive", "boosted"):
-            raise ValueError(f"unknown forecaster {model!r}")
+    MODELS = ("naive", "linear", "boosted")
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, model: str = "naive",
+                 inputs: Inputs | None = None):
+        if model not in self.MODELS:
+            raise ValueError(f"unknown forecaster {model!r}; use one of {self.MODELS}")
         self.spark = spark
-        self.data_dir = data_dir
+        self.inputs = inputs or Inputs(spark, data_dir)
+        self.data_dir = self.inputs.data_dir
         self.model = model
-        self.inputs = Inputs(spark, data_dir)
         self.store = TableStore(spark)
 
     def key(self, stage: str) -> str:
@@ -45,8 +48,10 @@ class WeeklyPlan:
             params.update(fc.BOOSTED_PARAMS)
         return fingerprint(**params)
 
-    def validate_feeds(self) -> DataFrame:
-        """Quarantine invalid rows of both feeds for this run."""
+    def validate_feeds(self) -> DataFrame | None:
+        """Quarantine invalid rows of both feeds for this run (raw feeds only)."""
+        if self.inputs._from_frames:
+            return None
         return self.store.reuse_or_build(
             "rejected_feed_rows", self.key("rejected"),
             lambda: cleaning.rejected_rows(self.inputs.orders_raw, self.inputs.couriers_raw))
@@ -55,6 +60,8 @@ class WeeklyPlan:
         def build():
             if self.model == "naive":
                 return naive_hourly_forecast_of(self.inputs)
+            if self.model == "linear":
+                return hourly_of(self.inputs, linear_daily_of(self.inputs))
             return hourly_of(self.inputs, boosted_daily_of(self.inputs))
         return self.store.reuse_or_build("hourly_forecast", self.key("forecast"), build)
 

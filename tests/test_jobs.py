@@ -78,3 +78,25 @@ def test_rejected_and_valid_rows_partition_the_feeds(spark):
     from shiftcraft.operators import cleaning
     valid = cleaning.valid_orders(inputs.orders_raw).count() + cleaning.valid_couriers(inputs.couriers_raw).count()
     assert rejected.count() + valid == inputs.orders_raw.count() + inputs.couriers_raw.count()
+
+
+def test_plan_from_exported_csv_equals_plan_from_feeds(spark):
+    from shiftcraft.plans.from_csv import plan_week_from_csv
+    path = data_dir("sf0.001")
+    history.export_history_csv(spark, path)
+    store = TableStore(spark)
+    key = fingerprint(data=path)
+    orders_csv, partners_csv = store.latest_path("orders_csv", key), store.latest_path("partners_delays_csv", key)
+    holidays = Inputs(spark, path).holidays
+    for model in ("naive", "linear"):
+        plan, roster = plan_week_from_csv(spark, orders_csv, partners_csv, model=model, holidays=holidays)
+        expected = weekly.WeeklyPlan(spark, path, model)
+        assert_same_rows(plan, expected.hourly_plan().toPandas())
+        assert roster.count() == expected.roster().count()
+
+
+def test_default_calendar_lists_fixed_days_off(spark):
+    from shiftcraft.sources.calendar import default_holidays
+    days = {r.day for r in default_holidays(spark, 2024, 2025).collect()}
+    assert len(days) == 28
+    assert {d.isoformat() for d in days if d.year == 2024} >= {"2024-01-08", "2024-02-23", "2024-11-04"}
