@@ -148,17 +148,13 @@ class JoinedFeedsStream:
         self.alerts = MergeTable(spark, f"{root}/alerts", ALERTS,
                                  feeds.latest_by_segment(KEY, ALERTS.fieldNames()[2:]), feeds.hour_day)
 
-    def _joined_rows(self, touched: DataFrame) -> DataFrame | None:
-        days = _touched_days(touched)
-        if not days:
-            return None
+    def _joined_rows(self, touched: DataFrame, days: list[dt.date]) -> DataFrame:
         o = self.orders.read(days).join(touched, KEY, "left_semi").select(*KEY, "orders_cnt")
         c = self.couriers.read(days).join(touched, KEY, "left_semi").select(*KEY, "partners_cnt", "delay_rate")
         return st.feature_history(o, c)
 
-    def _alert_rows(self, joined: DataFrame, touched: DataFrame) -> DataFrame:
+    def _alert_rows(self, joined: DataFrame, days: list[dt.date]) -> DataFrame:
         """Alerts of the touched hours, plus retractions of earlier alerts they cleared."""
-        days = _touched_days(touched)
         now = joined.select(
             *KEY, F.col("orders_cnt").cast("long").alias("orders_cnt"), "partners_cnt", "delay_rate",
             F.bround(F.col("orders_cnt") * F.col("delay_rate"), 0).cast("long").alias("late_orders"),
@@ -175,12 +171,12 @@ class JoinedFeedsStream:
         c = feeds.upsert_couriers(feeds.courier_rows(batch), f"{epoch:012d}-c", self.couriers, self.quarantine)
         touched = o.select(*KEY).unionByName(c.select(*KEY)).distinct().persist()
         try:
-            joined = self._joined_rows(touched)
-            if joined is None:
+            days = _touched_days(touched)
+            if not days:
                 return
-            joined = joined.persist()
+            joined = self._joined_rows(touched, days).persist()
             try:
-                self.alerts.append(self._alert_rows(joined, touched), epoch)
+                self.alerts.append(self._alert_rows(joined, days), epoch)
                 self.joined.append(joined, epoch)
             finally:
                 joined.unpersist()
