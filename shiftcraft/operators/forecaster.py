@@ -22,10 +22,12 @@ SCALED = [f"slag_{k}" for k in range(1, 8)]
 FEATURES = (["weekday"] + WEEKDAY_FLAGS + SCALED + ["week_median", "is_holiday", "last_holiday", "next_holiday",
                                                     "last_holiday_weekday", "next_holiday_weekday"])
 
-# Boosted-tree settings. MLlib has no percentage-error loss; absolute loss with
-# weights 1 / |label| minimises the same relative error.
-BOOSTED_PARAMS = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "lossType": "absolute", "seed": 7,
-                  "subsamplingRate": 1.0, "maxBins": 64}
+# Boosted-tree settings. MLlib has no percentage-error loss; rows are weighted by
+# 1 / |label| so errors count relative to the day's size. Shallow, subsampled
+# trees with a minimum leaf size keep the per-horizon models from overfitting
+# short histories.
+BOOSTED_PARAMS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "seed": 7,
+                  "subsamplingRate": 0.8, "minInstancesPerNode": 50, "maxBins": 64}
 
 
 def feature_frame(rows: DataFrame) -> DataFrame:

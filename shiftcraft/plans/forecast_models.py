@@ -9,7 +9,6 @@ from ..operators import features as feat
 from ..operators import forecaster as fc
 from ..operators import metrics
 from ..operators.hourly import share_profile, split_daily
-from ..sources.store import TableStore, fingerprint
 from ..session import materialize
 from .inputs import Inputs
 
@@ -112,7 +111,5 @@ def boosted_forecast_holdout_mape(spark: SparkSession, data_dir: str) -> DataFra
 
 def next_week_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast stage: train the boosted forecaster and write next week's hourly orders per area."""
-    inputs = Inputs(spark, data_dir)
-    store = TableStore(spark)
-    key = fingerprint(data=data_dir, latest_day=inputs.latest_day, model="boosted", **fc.BOOSTED_PARAMS)
-    return store.reuse_or_build("hourly_forecast", key, lambda: hourly_of(inputs, boosted_daily_of(inputs)))
+    from .weekly import WeeklyPlan
+    return WeeklyPlan(spark, data_dir, "boosted").hourly_forecast()
