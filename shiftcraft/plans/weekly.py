@@ -114,12 +114,21 @@ def next_week_required_couriers(spark: SparkSession, data_dir: str) -> DataFrame
     return plan.hourly_plan()
 
 
-def weekly_workforce_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole product: forecast, staff and roster next week; returns the plan with scheduled couriers."""
-    plan = WeeklyPlan(spark, data_dir, "boosted")
+def plan_with_roster(plan: WeeklyPlan) -> DataFrame:
+    """Run every stage of a plan and return its hourly plan with the couriers the roster schedules."""
     hourly = plan.hourly_plan()
     plan.roster()
     windows = sh.need_windows(hourly.select(AREA, "hour_ts", F.col("workers").alias("need")))
     scheduled = sh.coverage(windows, plan.shifts()).select(AREA, "hour_ts", "scheduled")
     return hourly.join(scheduled, [AREA, "hour_ts"], "left").select(
         *PLAN_COLUMNS, F.coalesce("scheduled", F.lit(0)).alias("scheduled"))
+
+
+def weekly_workforce_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole product: forecast, staff and roster next week; returns the plan with scheduled couriers."""
+    return plan_with_roster(WeeklyPlan(spark, data_dir, "boosted"))
+
+
+def linear_weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole plan with the seven linear daily models and the fitted delay model, plus scheduled couriers."""
+    return plan_with_roster(WeeklyPlan(spark, data_dir, "linear"))

@@ -100,3 +100,9 @@ def test_default_calendar_lists_fixed_days_off(spark):
     days = {r.day for r in default_holidays(spark, 2024, 2025).collect()}
     assert len(days) == 28
     assert {d.isoformat() for d in days if d.year == 2024} >= {"2024-01-08", "2024-02-23", "2024-11-04"}
+
+
+def test_linear_weekly_plan_schedules_every_needed_hour(spark):
+    plan = weekly.linear_weekly_plan(spark, data_dir("sf0.001")).toPandas()
+    assert len(plan) > 0 and (plan.scheduled >= plan.workers).all()
+    assert set(plan.columns) == set(weekly.PLAN_COLUMNS) | {"scheduled"}
