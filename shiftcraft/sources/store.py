@@ -58,28 +58,6 @@ class HadoopFiles:
         return sorted(status.getPath().getName() for status in self._fs(path).listStatus(self._path(path))
                       if status.isDirectory())
 
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs(path).create(self._path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str | None:
-        if not self.exists(path):
-            return None
-        stream = self._fs(path).open(self._path(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
 
 class TableStore:
     """Named, versioned tables under one root folder."""
