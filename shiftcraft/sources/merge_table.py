@@ -48,8 +48,10 @@ class MergeTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 resolve: Callable[[DataFrame], DataFrame], day_of: Callable[[DataFrame], object]):
+                 resolve: Callable[[DataFrame], DataFrame], day_of: Callable[[DataFrame], object],
+                 partitioned: bool = True):
         self.spark = spark
+        self.partitioned = partitioned
         self.root = root.rstrip("/")
         self.schema = schema
         self.resolve = resolve
@@ -68,15 +70,21 @@ class MergeTable:
         return any(s.startswith(prefix) for s in self._segments())
 
     def _write(self, rows: DataFrame, segment: str) -> None:
-        """Write rows range-partitioned by day and key, so each task writes few day folders.
+        """Write one segment.
 
-        A hot day (the current one in a stream) is split across tasks by the
-        key column instead of landing in one task.
+        A partitioned table is range-partitioned by day and key first, so each
+        task writes few day folders and a hot day (the current one in a
+        stream) is split across tasks by key. A flat table (a small side table
+        such as a quarantine) keeps ``day`` as a column and writes no folder
+        per day.
         """
         shaped = rows.withColumn("_day", self.day_of(rows)).select(*self.schema.fieldNames(), F.col("_day").alias("day"))
+        path = f"{self.root}/{SEGMENT}{segment}"
+        if not self.partitioned:
+            shaped.write.parquet(path)
+            return
         first_key = self.schema.fieldNames()[0]
-        (shaped.repartitionByRange("day", first_key)
-         .write.partitionBy("day").parquet(f"{self.root}/{SEGMENT}{segment}"))
+        shaped.repartitionByRange("day", first_key).write.partitionBy("day").parquet(path)
 
     def append(self, rows: DataFrame, batch_id: int | str) -> bool:
         """Write one batch of row versions; a batch already written is skipped."""

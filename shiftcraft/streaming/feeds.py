@@ -56,7 +56,7 @@ def courier_table(spark: SparkSession, root: str) -> MergeTable:
 def quarantine_table(spark: SparkSession, root: str) -> MergeTable:
     """Invalid rows, kept apart from clean data; every occurrence is kept."""
     return MergeTable(spark, root, QUARANTINE, resolve=lambda log: log.select(*QUARANTINE.fieldNames()),
-                      day_of=hour_day)
+                      day_of=hour_day, partitioned=False)
 
 
 def latest_by_segment(key: list[str], columns: list[str]):

@@ -146,7 +146,8 @@ class JoinedFeedsStream:
         self.joined = MergeTable(spark, f"{root}/staffing", STAFFING,
                                  feeds.latest_by_segment(KEY, STAFFING.fieldNames()[2:]), feeds.hour_day)
         self.alerts = MergeTable(spark, f"{root}/alerts", ALERTS,
-                                 feeds.latest_by_segment(KEY, ALERTS.fieldNames()[2:]), feeds.hour_day)
+                                 feeds.latest_by_segment(KEY, ALERTS.fieldNames()[2:]), feeds.hour_day,
+                                 partitioned=False)
 
     def _joined_rows(self, touched: DataFrame, days: list[dt.date]) -> DataFrame:
         o = self.orders.read(days).join(touched, KEY, "left_semi").select(*KEY, "orders_cnt")
@@ -214,7 +215,8 @@ class DailyOrdersStream:
         self.late_hours = late_hours
         self.counted = feeds.order_table(spark, f"{root}/counted")
         self.late = MergeTable(spark, f"{root}/late_rows", schemas.ORDERS_FEED,
-                               lambda log: log.select(*schemas.ORDERS_FEED.fieldNames()), feeds.hour_day)
+                               lambda log: log.select(*schemas.ORDERS_FEED.fieldNames()), feeds.hour_day,
+                               partitioned=False)
         self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
         self.daily = MergeTable(spark, f"{root}/daily", DAILY,
                                 feeds.latest_by_segment([AREA, "day"], ["orders", "hours"]), lambda df: df["day"])
