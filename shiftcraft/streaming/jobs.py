@@ -219,7 +219,8 @@ class DailyOrdersStream:
                                partitioned=False)
         self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
         self.daily = MergeTable(spark, f"{root}/daily", DAILY,
-                                feeds.latest_by_segment([AREA, "day"], ["orders", "hours"]), lambda df: df["day"])
+                                feeds.latest_by_segment([AREA, "day"], ["orders", "hours"]), lambda df: df["day"],
+                                partitioned=False)
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         if self.daily.has_batch(epoch):
