@@ -82,14 +82,24 @@ def orders_as_of(raw: DataFrame, as_of_load: dt.datetime) -> DataFrame:
     return clean_orders(raw.where(F.col("loaded_at") <= F.lit(as_of_load)))
 
 
+REJECTED_COLUMNS = ["source", *KEY, "loaded_at", "batch_id", "reason"]
+
+
+def rejected_order_rows(orders_raw: DataFrame) -> DataFrame:
+    """Invalid raw order rows with the first failing check; repeats appear as often as they occur."""
+    return (orders_raw.withColumn("reason", order_rejection_reason()).where(F.col("reason").isNotNull())
+            .withColumn("source", F.lit("orders")).select(*REJECTED_COLUMNS))
+
+
+def rejected_courier_rows(couriers_raw: DataFrame) -> DataFrame:
+    """Invalid raw courier rows with the first failing check; repeats appear as often as they occur."""
+    return (couriers_raw.withColumn("reason", courier_rejection_reason()).where(F.col("reason").isNotNull())
+            .withColumn("source", F.lit("couriers")).select(*REJECTED_COLUMNS))
+
+
 def rejected_rows(orders_raw: DataFrame, couriers_raw: DataFrame) -> DataFrame:
     """Every invalid raw row of both feeds with its source and first failing check."""
-    cols = ["source", *KEY, "loaded_at", "batch_id", "reason"]
-    orders = (orders_raw.withColumn("reason", order_rejection_reason()).where(F.col("reason").isNotNull())
-              .withColumn("source", F.lit("orders")).select(*cols))
-    couriers = (couriers_raw.withColumn("reason", courier_rejection_reason()).where(F.col("reason").isNotNull())
-                .withColumn("source", F.lit("couriers")).select(*cols))
-    return orders.unionByName(couriers)
+    return rejected_order_rows(orders_raw).unionByName(rejected_courier_rows(couriers_raw))
 
 
 def restated_hours(raw: DataFrame) -> DataFrame:

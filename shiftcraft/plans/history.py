@@ -175,7 +175,7 @@ def clean_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order feed, quarantine bad rows and write the clean hourly demand history."""
     inputs = Inputs(spark, data_dir)
     store, key = _store(spark), _key(data_dir)
-    store.write(cleaning.rejected_rows(inputs.orders_raw, inputs.couriers_raw.limit(0)), "rejected_order_rows", key)
+    store.write(cleaning.rejected_order_rows(inputs.orders_raw), "rejected_order_rows", key)
     return store.write_and_read(inputs.clean_orders, "clean_order_history", key)
 
 
@@ -183,7 +183,7 @@ def clean_courier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the courier feed, quarantine bad rows and write the clean staffing history."""
     inputs = Inputs(spark, data_dir)
     store, key = _store(spark), _key(data_dir)
-    store.write(cleaning.rejected_rows(inputs.orders_raw.limit(0), inputs.couriers_raw), "rejected_courier_rows", key)
+    store.write(cleaning.rejected_courier_rows(inputs.couriers_raw), "rejected_courier_rows", key)
     return store.write_and_read(inputs.clean_couriers, "clean_courier_history", key)
 
 

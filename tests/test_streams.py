@@ -65,10 +65,10 @@ def test_order_history_survives_restart_and_replay(spark, feeds):
     assert_same_rows(job.table(), expected)
     batches = job.history.live_segments()
     assert len(batches) > 2
-    replay = spark.createDataFrame([(1, None, 5, None)], job.history.schema).limit(0)
+    replay = spark.createDataFrame([], job.history.schema)
     assert job.history.append(replay, 0) is False
     assert_same_rows(job.table(), expected)
-    rejected = cleaning.rejected_rows(inputs.orders_raw, inputs.couriers_raw.limit(0))
+    rejected = cleaning.rejected_order_rows(inputs.orders_raw)
     assert job.quarantine.read().count() == rejected.count()
     base = job.history.compact()
     assert job.history.live_segments() == [base]
