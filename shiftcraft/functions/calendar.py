@@ -6,6 +6,8 @@ zone never changes a result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -19,6 +21,16 @@ DAYPART_COLUMNS = ["daypart_late_night", "daypart_early_morning", "daypart_morni
                    "daypart_noon", "daypart_eve", "daypart_night"]
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal without zone.
+
+    ``F.lit`` of a Python datetime gives a zoned timestamp, which Spark
+    compares with ``TIMESTAMP_NTZ`` columns through the session time zone; a
+    cast from text keeps the wall-clock value whatever the session zone.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(TimestampNTZType())
+
+
 def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_of, hours_between, is_on_hour
+from ..functions.calendar import day_of, hours_between, is_on_hour, ntz
 
 KEY = ["delivery_area_id", "hour_ts"]
 
@@ -79,7 +79,7 @@ def clean_couriers(raw: DataFrame) -> DataFrame:
 
 def orders_as_of(raw: DataFrame, as_of_load: dt.datetime) -> DataFrame:
     """The clean history as known at ``as_of_load``; the filter reaches the scan."""
-    return clean_orders(raw.where(F.col("loaded_at") <= F.lit(as_of_load)))
+    return clean_orders(raw.where(F.col("loaded_at") <= ntz(as_of_load)))
 
 
 REJECTED_COLUMNS = ["source", *KEY, "loaded_at", "batch_id", "reason"]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import day_of
+from ..functions.calendar import day_of, ntz
 from .joins import join_small
 
 AREA = "delivery_area_id"
@@ -89,7 +89,7 @@ def dense_grid(clean: DataFrame, bounds: Bounds, value: str = "orders_cnt") -> D
     areas = spread(clean.select(AREA).distinct(), (bounds.areas or 0) * bounds.span_hours)
     axis = clean.select("hour_ts").distinct()
     candidates = areas.select(AREA, F.explode(F.sequence(
-        F.lit(bounds.first_hour), F.lit(bounds.last_hour), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
+        ntz(bounds.first_hour), ntz(bounds.last_hour), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
     grid = join_small(candidates, axis, "hour_ts", "inner", known_rows=bounds.span_hours)
     return (grid.join(clean.select(AREA, "hour_ts", value), [AREA, "hour_ts"], "left")
             .select(AREA, "hour_ts", F.coalesce(F.col(value), F.lit(0)).cast(clean.schema[value].dataType).alias(value)))
@@ -111,7 +111,7 @@ def between_days(first: dt.date, last: dt.date, column: str = "hour_ts"):
     """Predicate on a timestamp for whole days ``first .. last``, usable in a scan."""
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return (F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi))
+    return (F.col(column) >= ntz(lo)) & (F.col(column) < ntz(hi))
 
 
 def operating_windows(clean: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import ntz
 from ..operators import areas as area_ops
 from ..operators import cleaning
 from ..sources.csv_io import export_history
@@ -212,8 +213,8 @@ def upsert_late_order_loads(spark: SparkSession, data_dir: str, cutoff: dt.datet
     table = order_table(spark, f"{store.root}/order_history_versions/{_key(data_dir, cutoff=cutoff)}")
     valid = cleaning.valid_orders(inputs.orders_raw)
     if not table.has_batch(0):
-        table.append(cleaning.resolve_orders(valid.where(F.col("loaded_at") <= F.lit(cutoff)), keep_loaded_at=True), 0)
-    late = valid.where(F.col("loaded_at") > F.lit(cutoff))
+        table.append(cleaning.resolve_orders(valid.where(F.col("loaded_at") <= ntz(cutoff)), keep_loaded_at=True), 0)
+    late = valid.where(F.col("loaded_at") > ntz(cutoff))
     last = late.agg(F.max("loaded_at")).first()[0]
     if last is not None:
         step = (last - cutoff) / batches
@@ -222,7 +223,7 @@ def upsert_late_order_loads(spark: SparkSession, data_dir: str, cutoff: dt.datet
             hi = last if i == batches - 1 else cutoff + step * (i + 1)
             if table.has_batch(i + 1):
                 continue
-            window = late.where((F.col("loaded_at") > F.lit(lo)) & (F.col("loaded_at") <= F.lit(hi)))
+            window = late.where((F.col("loaded_at") > ntz(lo)) & (F.col("loaded_at") <= ntz(hi)))
             table.append(cleaning.resolve_orders(window, keep_loaded_at=True), i + 1)
     return table.read().select("delivery_area_id", "hour_ts", "orders_cnt")
 
@@ -260,7 +261,7 @@ def area_versions_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     store, key = _store(spark), _key(data_dir)
     newest = inputs.areas_raw.agg(F.max("updated_at")).first()[0]
     if not store.is_complete("area_versions", key):
-        store.write(area_ops.area_versions(inputs.areas_raw.where(F.col("updated_at") < F.lit(newest))),
+        store.write(area_ops.area_versions(inputs.areas_raw.where(F.col("updated_at") < ntz(newest))),
                     "area_versions", key)
     merged = area_ops.merge_area_versions(store.read("area_versions", key), inputs.areas_raw)
     return store.write_and_read(merged, "area_versions", key)
