@@ -12,15 +12,19 @@ coefficients times the mean features.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The partial sums run inside Python workers; ship this module's code with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Eigenvalues of the centred Gram matrix below this share of the largest are
 # treated as exact zeros (collinear directions).
 RCOND = 1e-11

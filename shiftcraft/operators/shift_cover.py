@@ -12,8 +12,14 @@ the number of shifts second.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
+
+# Runs inside Python workers; shipped with the job so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INFINITE = 10 ** 9
 
 

@@ -8,13 +8,19 @@ rest (candidates, roster, coverage) stays in built-in Spark operators.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import add_hours, day_of, day_start
 from .shift_cover import cover
 
+# The cover runs inside Python workers; ship this module's code with the job.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 AREA = "delivery_area_id"
 SHORTEST = 4
 LONGEST = 8
