@@ -106,3 +106,19 @@ def test_linear_weekly_plan_schedules_every_needed_hour(spark):
     plan = weekly.linear_weekly_plan(spark, data_dir("sf0.001")).toPandas()
     assert len(plan) > 0 and (plan.scheduled >= plan.workers).all()
     assert set(plan.columns) == set(weekly.PLAN_COLUMNS) | {"scheduled"}
+
+
+def test_late_loads_merged_in_reverse_order_equal_a_rebuild(spark, tmp_path):
+    from shiftcraft.operators import cleaning
+    from shiftcraft.streaming.feeds import order_table
+    path = data_dir("odd")
+    inputs = Inputs(spark, path)
+    valid = cleaning.valid_orders(inputs.orders_raw)
+    week = F.date_trunc("week", F.col("loaded_at").cast("timestamp"))
+    weeks = sorted(r[0] for r in valid.select(week.alias("w")).distinct().collect())
+    table = order_table(spark, str(tmp_path / "versions"))
+    for i, start in enumerate(reversed(weeks)):
+        part = valid.where(week == F.lit(start))
+        table.append(cleaning.resolve_orders(part, keep_loaded_at=True), i)
+    assert len(table.live_segments()) == len(weeks) > 1
+    assert_same_rows(table.read().select("delivery_area_id", "hour_ts", "orders_cnt"), inputs.clean_orders.toPandas())
