@@ -11,6 +11,7 @@ from conftest import data_dir
 from shiftcraft.operators import shifts as sh
 from shiftcraft.operators.shift_cover import cover, paid_hours_and_shifts
 from shiftcraft.plans import scheduling
+from shiftcraft.plans.inputs import Inputs
 
 LENGTHS = range(4, 9)
 
@@ -120,13 +121,11 @@ def test_schedules_cover_the_need_and_match_the_totals(spark):
     assert set(paid) == set(totals)
     for key, r in totals.items():
         assert (paid[key], count[key]) == (r.paid_hours, r.shifts)
-        need = [0] * r.window_hours
         assert r.need_hours > 0 and r.paid_hours >= r.need_hours
 
 
 def test_real_area_days_match_exhaustive_search_when_small(spark):
-    windows = sh.need_windows(scheduling.courier_need(
-        __import__("shiftcraft.plans.inputs", fromlist=["Inputs"]).Inputs(spark, data_dir("sf0.001")).clean_couriers))
+    windows = sh.need_windows(scheduling.courier_need(Inputs(spark, data_dir("sf0.001")).clean_couriers))
     small = [list(r.need) for r in windows.where(F.col("window_hours") <= 9).collect()
              if max(r.need) <= 2][:15]
     for need in small:
