@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CYCLE = (3, 1, 2)     # weights that sources take in turn, in code point order
 MOST_COPIES = 2
 MAX_STEPS = 60
+TOLERANCE = 1e-5      # of a target; rounding to whole copies is coarser
 RANK_BLOCK = 50_000   # documents of one source and length that are ranked together
 
 
@@ -76,13 +77,14 @@ def balance(counts: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     x = F.col("_size") / F.col("_scale")
     rate = F.least(F.lit(float(most)), F.exp(F.least(F.col("tilt") * x, F.lit(50.0))))
     sized = counts.filter("_size > 0")
+    highest = F.log(F.lit(2.0 * most)) * F.col("_scale") / F.col("_shortest")  # at which every document is at its most copies
     state = materialize(sized.groupBy("_source").agg(
         (F.sum(F.col("_size") * F.col("_n")) / F.sum("_n")).cast("double").alias("_scale"),
-        F.first("target").alias("_goal"), F.max("_size").alias("_longest"), F.min("_size").alias("_shortest"))
-        .select("_source", "_scale", "_goal", F.lit(0.0).alias("tilt"),
-                (-40 * F.col("_scale") / F.col("_shortest")).alias("_low"),
-                (F.log(F.lit(2.0 * most)) * F.col("_scale") / F.col("_shortest")).alias("_high"),
-                F.lit(False).alias("_done")))
+        F.first("target").alias("_goal"), F.sum(F.col("_size") * F.col("_n")).alias("_all"), F.min("_size").alias("_shortest"))
+        .select("_source", "_scale", "_goal", F.log(F.col("_goal") / F.col("_all")).alias("tilt"),
+                (-40 * F.col("_scale") / F.col("_shortest")).alias("_low"), highest.alias("_high"), "_all")
+        .withColumn("_done", F.col("_goal") >= most * F.col("_all") * (1 - TOLERANCE))
+        .withColumn("tilt", F.when(F.col("_done"), F.col("_high")).otherwise(F.col("tilt"))).drop("_all"))
     for _ in range(MAX_STEPS):
         words = F.col("_n") * F.col("_size")
         sums = (sized.alias("c").join(state.filter("not _done").alias("s"), F.expr("c._source <=> s._source"))
@@ -94,7 +96,7 @@ def balance(counts: DataFrame, most: float = MOST_COPIES) -> DataFrame:
         high = F.when(gap >= 0, F.col("tilt")).otherwise(F.col("_high"))
         newton = F.col("tilt") - gap / F.col("_slope")
         inside = (F.col("_slope") > 0) & (newton > low) & (newton < high)
-        done = F.abs(gap) <= 1e-9 * F.greatest(F.col("_goal"), F.lit(1.0))
+        done = F.abs(gap) <= TOLERANCE * F.greatest(F.col("_goal"), F.lit(1.0))
         state = materialize(state.alias("s").join(sums.alias("g"), F.expr("s._source <=> g._source"), "left").select(
             "s._source", "_scale", "_goal",
             F.when(F.col("_got").isNull() | done, F.col("tilt")).when(inside, newton).otherwise((low + high) / 2).alias("tilt"),

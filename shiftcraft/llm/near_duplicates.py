@@ -31,7 +31,8 @@ from shiftcraft.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WIDTH = 5          # words in a shingle
-BANDS, ROWS = 21, 6   # a pair at similarity 0.85 shares no band with probability 5e-5, at 0.8 with 1.7e-3
+VALUES = 126       # length of a signature
+UNSHARED = 1e-4    # probability that a pair at the threshold shares no band
 BATCH = 18         # signature values compared before each decision
 MISS = 1e-6        # posterior probability at which a pair is given up
 BLOCK = 1024       # sets of one band that are compared at once
@@ -47,8 +48,8 @@ def shingle_sets(texts: list[str | None], width: int = WIDTH) -> Iterator[np.nda
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """Smallest value of each of ``BANDS * ROWS`` hash functions over the set."""
-    factors = mix(powers(0xD6E8FEB86659FD93, BANDS * ROWS + 1)[1:]) | np.uint64(1)
+    """Smallest value of each of ``VALUES`` hash functions over the set."""
+    factors = mix(powers(0xD6E8FEB86659FD93, VALUES + 1)[1:]) | np.uint64(1)
     least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(shingles), 512):
         part = shingles[at:at + 512]
@@ -71,6 +72,11 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array([s.view(np.int64) for s in shingle_sets(texts.to_pylist())], pa.list_(pa.int64()))
 
 
+def band_rows(threshold: float) -> int:
+    """The most signature values in a band with which pairs at the threshold still meet."""
+    return max(r for r in range(1, 13) if r == 1 or (1 - threshold ** r) ** (VALUES // r) <= UNSHARED)
+
+
 def least_matches(threshold: float, miss: float = MISS) -> np.ndarray:
     """For each batch, the fewest equal signature values at which a pair stays in.
 
@@ -78,7 +84,7 @@ def least_matches(threshold: float, miss: float = MISS) -> np.ndarray:
     its mass above the threshold is a binomial sum.
     """
     limits = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    for n in range(BATCH, VALUES + 1, BATCH):
         mass, term, limit = 0.0, (1 - threshold) ** (n + 1), n
         for m in range(n + 1):  # P(Beta(m+1, n-m+1) > t) = P(Binomial(n+1, t) <= m)
             mass += term
@@ -162,9 +168,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sets = materialize(sketches.filter("n > 0").join(smallest.select(F.col("set_id").alias("_id"), *same), ["_id", *same], "left_semi")
                        .select(F.col("_id").alias("set_id"), "signature").dropDuplicates(["set_id"]))
 
-    band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                                    lambda i: F.xxhash64(i, F.substring("signature", i * 4 * ROWS + 1, F.lit(4 * ROWS)))))
-    banded = sets.select("set_id", band.alias("_i", "band")).select("set_id", "band")
+    rows = band_rows(threshold)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(VALUES // rows - 1)),
+                        lambda i: F.xxhash64(i, F.substring("signature", i * 4 * rows + 1, F.lit(4 * rows))))
+    banded = sets.select("set_id", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     banded = materialize(banded.join(shared, "band"))
 
