@@ -8,8 +8,8 @@ probability of a similarity at the threshold falls below a chosen miss probabili
 
 Large groups never become all their pairs. Every set of a band is first compared with the
 band's smallest document, which links most of a group of copies. Only sets that are still
-apart after that are compared with the others of their band, on signatures, in blocks of
-bounded size; those comparisons leave a task only where a pair survives.
+apart after that are compared with the others of their band, in blocks of bounded size:
+first on signatures, then exactly. A comparison leaves its task only where it finds a link.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcraft.llm.components import smallest_reachable
+from shiftcraft.llm.storage import stored
 from shiftcraft.llm.words import Words, mix, powers, text_blocks, windows
 from shiftcraft.session import materialize
 
@@ -120,35 +121,36 @@ def _likely(threshold: float):
 
 
 def _apart(threshold: float):
-    """Compare two blocks of one band; yields the pairs of different components that may be similar."""
-    limits = least_matches(threshold)
+    """Compare two blocks of one band: sets still apart against all others.
+
+    Sets are given by how they differ from the band's hub, which is little for copies and
+    still tells exactly what two of them share. One link per set and component is handed on.
+    """
+    limits, percent = least_matches(threshold), round(100 * threshold)
+
+    def shared(lists: np.ndarray, hits: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """How many values of each hit's list are in ``own``."""
+        owner = np.repeat(np.arange(len(hits)), [len(lists[j]) for j in hits])
+        return np.bincount(owner, np.isin(np.concatenate([lists[j] for j in hits]), own), len(hits))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         table = np.frombuffer(b"".join(group["signature"]), "<u4").reshape(len(group), -1)
-        ids, component = group["set_id"].to_numpy(), group["component"].to_numpy()
+        ids, component, n, n_hub = (group[c].to_numpy() for c in ("set_id", "component", "n", "n_hub"))
+        extra, missing = group["extra"].to_numpy(), group["missing"].to_numpy()
+        n_missing = np.array([len(m) for m in missing])
         apart, others = np.flatnonzero(group["apart"].to_numpy()), np.flatnonzero(~group["apart"].to_numpy())
         found = []
         for i in apart:
             rest = others[component[others] != component[i]]
             hits = rest[surviving(np.broadcast_to(table[i], (len(rest), table.shape[1])), table[rest], limits)]
-            found += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in hits]
+            if len(hits):
+                common = (n_hub[i] - n_missing[i] - n_missing[hits] + shared(missing, hits, missing[i]) + shared(extra, hits, extra[i]))
+                hits = hits[100 * common >= percent * (n[i] + n[hits] - common)]
+                found += [(ids[i], ids[hits[k]]) for k in np.unique(component[hits], return_index=True)[1]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
     return compare
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    pairs = materialize(pairs.distinct())
-    involved = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    sets = materialize(docs.join(involved, "set_id", "left_semi")
-                       .select("set_id", F.arrow_udf(_shingles, "array<long>")(F.col("_text")).alias("shingles")))
-    both = (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    common = F.size(F.array_intersect("x", "y"))
-    percent = round(100 * threshold)
-    return materialize(both.filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
-
-
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.85) -> DataFrame:
     """One row per document: ``key``, ``n_shingles``, ``component_id`` and ``kept`` (true for the smallest key of a group).
 
@@ -158,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     key count as one document if their texts are equal, and else share the key's group.
     """
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).cast("string").alias("_text"))
-    sketches = materialize(texts.select("_id", F.arrow_udf(_sketches, "struct<n:long,sum:long,xor:long,signature:binary>")(
+    sketches = stored(texts.select("_id", F.arrow_udf(_sketches, "struct<n:long,sum:long,xor:long,signature:binary>")(
         F.col("_text")).alias("s")).select("_id", "s.*"))
 
     same = ["n", "sum", "xor"]
@@ -175,12 +177,19 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     shared = banded.groupBy("band").agg(F.min("set_id").alias("hub"), F.count("*").alias("size")).filter("size > 1")
     banded = materialize(banded.join(shared, "band"))
 
+    # The full sets of all candidates, taken from their texts once.
+    full = stored(texts.withColumnRenamed("_id", "set_id").join(banded.select("set_id").distinct(), "set_id", "left_semi")
+                  .select("set_id", F.arrow_udf(_shingles, "array<long>")(F.col("_text")).alias("shingles"))
+                  .dropDuplicates(["set_id"]))
+    whole = lambda name, column: full.select(F.col("set_id").alias(name), F.col("shingles").alias(column))
+
     signed = lambda name, column: sets.select(F.col("set_id").alias(name), F.col("signature").alias(column))
     first = (banded.filter("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
              .join(signed("b", "y"), "b").join(signed("a", "x"), "a")
              .filter(_likely(threshold)(F.col("x"), F.col("y"))).select("a", "b"))
-    by_set = texts.withColumnRenamed("_id", "set_id")
-    links = _confirmed(first, by_set, threshold)
+    common, percent = F.size(F.array_intersect("x", "y")), round(100 * threshold)
+    links = materialize(materialize(first).join(whole("b", "y"), "b").join(whole("a", "x"), "a")
+                        .filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
     found = smallest_reachable(links)
 
     labelled = banded.join(found, banded["set_id"] == found["node"], "left").select(
@@ -188,16 +197,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     hub_of = found.select(F.col("node").alias("hub"), F.col("component").alias("main"))
     labelled = labelled.join(hub_of, "hub", "left").withColumn("apart", F.col("component") != F.coalesce("main", "hub"))
     apart = labelled.groupBy("band").agg(F.count_if("apart").alias("n_apart")).filter("n_apart > 0")
-    spread = labelled.join(apart, "band").join(sets, "set_id")
-    columns = ["band", "set_id", "component", "signature"]
+    labelled = materialize(labelled.join(apart, "band"))
+    differences = (labelled.select("hub", "set_id").distinct().join(whole("set_id", "x"), "set_id").join(whole("hub", "h"), "hub")
+                   .select("hub", "set_id", F.size("x").alias("n"), F.size("h").alias("n_hub"),
+                           F.array_except("x", "h").alias("extra"), F.array_except("h", "x").alias("missing")))
+    spread = labelled.join(differences.join(sets, "set_id"), ["hub", "set_id"])
+    columns = ["band", "set_id", "component", "signature", "n", "n_hub", "extra", "missing"]
     block = lambda n: F.ceil(F.col(n) / BLOCK)
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), block(n) - 1))
     askers = spread.filter("apart").select(*columns, F.lit(True).alias("apart"),
                                            F.pmod(F.xxhash64("set_id"), block("n_apart")).alias("p"), every("size").alias("q"))
     asked = spread.select(*columns, F.lit(False).alias("apart"),
                           every("n_apart").alias("p"), F.pmod(F.xxhash64("set_id"), block("size")).alias("q"))
-    second = askers.union(asked).groupBy("band", "p", "q").applyInPandas(_apart(threshold), "a long, b long")
-    links = links.union(_confirmed(second, by_set, threshold))
+    later = askers.union(asked).groupBy("band", "p", "q").applyInPandas(_apart(threshold), "a long, b long")
+    links = links.union(later)
 
     groups = smallest_reachable(links).withColumnRenamed("node", "set_id")
     grouped = members.join(groups, "set_id", "left").select(
