@@ -1,17 +1,16 @@
 """Token counts without token ids.
 
-A tokenizer first splits a text into pre-tokens and then each pre-token into pieces, on its
-own. So pieces are counted once per distinct pre-token of the whole collection, joined to
-the frequencies of pre-tokens in documents, and added up.
+A tokenizer that drops white space splits a text into words and each word into pieces, on its
+own. So pieces are counted once per distinct word of the whole collection, joined to the
+frequencies of words in documents, and added up.
 
-Frequencies are kept per block of documents: one row per pre-token and block, with the
-documents that hold it packed together. A row per document and pre-token would take
-several times the space of the texts.
+Frequencies are kept per block of documents: one row per word and block, with the documents
+that hold it packed together. A row per document and word would take several times the space
+of the texts.
 """
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator
 
@@ -21,84 +20,71 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcraft.session import materialize
+from shiftcraft.llm.storage import stored
+from shiftcraft.llm.words import Words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_DOCUMENTS = 1 << 16   # rows are packed as unsigned 16-bit numbers
-BLOCK_CHARS = 16 << 20      # text that one block of frequencies describes, or one longer text
-PAIRS = 1 << 21             # frequencies added up at once before they are handed on
-BLOCKS = "block long, pretoken string, rows binary, times binary, documents array<struct<id:long,n_bytes:long>>"
+BLOCK_DOCUMENTS = 1 << 16   # documents are numbered inside a block as unsigned 16-bit integers
+BLOCK_BYTES = 32 << 20      # text that one block of frequencies describes, or one longer text
+PAIRS = 1 << 22             # frequencies added up at once before they are handed on
+BLOCKS = "block long, word long, spelling binary, rows binary, documents array<struct<id:long,n_bytes:long>>"
 DOCUMENTS = pa.list_(pa.struct([("id", pa.int64()), ("n_bytes", pa.int64())]))
 
 
-def special_strings(tokenizer) -> re.Pattern | None:
-    """Strings that the tokenizer takes out of a text before anything else."""
-    names = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-    return re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-
-
-def pretokens(tokenizer, special: re.Pattern | None, text: str) -> list[str]:
-    """The text's pre-tokens in order; a special string is one of its own, marked by a null character."""
-    parts = special.split(text) if special else [text]
-    out = []
-    for k, part in enumerate(parts):
-        if k % 2:
-            out.append("\0" + part)
-        elif part:
-            part = tokenizer.normalizer.normalize_str(part) if tokenizer.normalizer else part
-            out += [t for t, _ in tokenizer.pre_tokenizer.pre_tokenize_str(part)] if tokenizer.pre_tokenizer else [part]
-    return out
-
-
-def frequency_block(number: int, texts: list[list[str]], documents: list[dict]) -> pa.RecordBatch:
-    """Which documents hold each pre-token, and how often; a last row without a pre-token lists the documents."""
-    names: dict[str, int] = {}
-    codes = [np.fromiter((names.setdefault(t, len(names)) for t in text), np.int64, len(text)) for text in texts]
-    rows = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-    pairs, times = np.unique(np.concatenate(codes) * BLOCK_DOCUMENTS + rows, return_counts=True)
-    ends = np.searchsorted(pairs, np.arange(len(names) + 1) * BLOCK_DOCUMENTS)
-    rows, times = (pairs % BLOCK_DOCUMENTS).astype("<u2"), times.astype("<u4")
-    pack = lambda x: [x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
-    return pa.RecordBatch.from_arrays([
-        pa.array([number] * (len(names) + 1), pa.int64()), pa.array([*names, None], pa.string()),
-        pa.array([*pack(rows), None], pa.binary()), pa.array([*pack(times), None], pa.binary()),
-        pa.array([None] * len(names) + [documents], DOCUMENTS)], names=["block", "pretoken", "rows", "times", "documents"])
+def drops_white_space(tokenizer) -> bool:
+    """Whether a text's tokens are those of its words, one after another."""
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return ids(" a\n b, ") == ids("a") + ids("b,")
 
 
-def _frequencies(tokenizer_json: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+def frequency_block(number: int, texts: list[bytes], ids: list[int]) -> pa.RecordBatch:
+    """For each distinct word its documents, repeated as often as it occurs; a last row lists the documents."""
+    words = Words(texts, fold_case=False)
+    rows = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype("<u2")
+    order = np.argsort(words.hashes, kind="stable")
+    distinct, begin = np.unique(words.hashes[order], return_index=True)
+    packed, bounds, one = rows[order].tobytes(), 2 * np.append(begin, len(order)), order[begin]
+    spelling = [words.buffer[a:b] for a, b in zip(words.starts[one], words.ends[one])]
+    n = len(distinct)
+    return pa.RecordBatch.from_arrays([
+        pa.array([number] * (n + 1), pa.int64()), pa.array([*distinct.view(np.int64).tolist(), None], pa.int64()),
+        pa.array([*spelling, None], pa.binary()), pa.array([*(packed[a:b] for a, b in zip(bounds[:-1], bounds[1:])), None], pa.binary()),
+        pa.array([None] * n + [[{"id": i, "n_bytes": len(t)} for i, t in zip(ids, texts)]], DOCUMENTS)],
+        names=["block", "word", "spelling", "rows", "documents"])
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = special_strings(tokenizer)
-        number = TaskContext.get().partitionId() << 32
-        texts, documents, size = [], [], 0
-        for batch in batches:
-            for id_, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or ""
-                texts.append(pretokens(tokenizer, special, text))
-                documents.append({"id": id_.as_py(), "n_bytes": len(text.encode("utf-8", "surrogatepass"))})
-                size += len(text)
-                if size >= BLOCK_CHARS or len(texts) == BLOCK_DOCUMENTS:
-                    yield frequency_block(number, texts, documents)
-                    texts, documents, size, number = [], [], 0, number + 1
-        if texts:
-            yield frequency_block(number, texts, documents)
-    return run
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    texts, ids, size = [], [], 0
+    for batch in batches:
+        for id_, text in zip(batch.column(0), batch.column(1)):
+            texts.append((text.as_py() or "").encode("utf-8", "surrogatepass"))
+            ids.append(id_.as_py())
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or len(texts) == BLOCK_DOCUMENTS:
+                yield frequency_block(number, texts, ids)
+                texts, ids, size, number = [], [], 0, number + 1
+    if texts:
+        yield frequency_block(number, texts, ids)
 
 
 def _pieces(tokenizer_json: str):
-    def run(names: pa.Array) -> pa.Array:
+    def run(words: pa.Array) -> pa.Array:
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(tokenizer_json).model
-        return pa.array([1 if t[0] == "\0" else len(model.tokenize(t)) for t in names.to_pylist()], pa.int64())
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        texts, counts = [w.decode("utf-8", "replace") for w in words.to_pylist()], []
+        for at in range(0, len(texts), 1000):
+            counts += [len(e.ids) for e in tokenizer.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
+        return pa.array(counts, pa.int64())
     return run
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add pieces times frequency by document, for as many pairs as are held at once."""
+    """Add the pieces of each document's words, for as many frequencies as are held at once."""
     def flush() -> pa.RecordBatch:
         keys, index = np.unique(np.concatenate(places), return_inverse=True)
         sums = np.bincount(index, np.concatenate(tokens), len(keys)).astype(np.int64)
@@ -107,13 +93,11 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     places, tokens, held = [], [], 0
     for batch in batches:
-        block, pieces = (batch.column(k).to_numpy() for k in (0, 3))
-        rows = np.frombuffer(b"".join(batch.column(1).to_pylist()), "<u2").astype(np.int64)
-        times = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<u4")
-        sizes = np.array([len(x.as_buffer()) // 2 for x in batch.column(1)], np.int64)
-        places.append(np.repeat(block, sizes) * BLOCK_DOCUMENTS + rows)
-        tokens.append(np.repeat(pieces, sizes) * times)
-        held += len(rows)
+        block, packed, pieces = batch.column(0).to_numpy(), batch.column(1).to_pylist(), batch.column(2).to_numpy()
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 2
+        places.append(np.repeat(block, sizes) * BLOCK_DOCUMENTS + np.frombuffer(b"".join(packed), "<u2"))
+        tokens.append(np.repeat(pieces, sizes))
+        held += len(places[-1])
         if held >= PAIRS:
             yield flush()
             places, tokens, held = [], [], 0
@@ -125,16 +109,21 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
     """``key``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, without tokens that the library adds.
 
     Null counts as empty. Repeated rows are counted each. Special strings inside a text are one
-    token. The tokenizer file is read once and sent with the tasks.
+    token. The tokenizer must drop white space (ValueError otherwise); its file is read once and
+    sent with the tasks. Words are told apart by 64-bit hashes.
     """
+    from tokenizers import Tokenizer
+
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
-    blocks = materialize(docs.select(F.col(key).cast("long"), F.col(text).cast("string"))
-                         .mapInArrow(_frequencies(tokenizer_json), BLOCKS))
-    held = blocks.filter("pretoken is not null")
-    pieces = held.select("pretoken").distinct().withColumn("pieces", F.arrow_udf(_pieces(tokenizer_json), "long")(F.col("pretoken")))
-    sums = (held.join(pieces, "pretoken").select("block", "rows", "times", "pieces")
+    if not drops_white_space(Tokenizer.from_str(tokenizer_json)):
+        raise ValueError(f"{tokenizer_file} keeps white space in its tokens, so words can't be counted on their own")
+    blocks = stored(docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(_frequencies, BLOCKS))
+    held = blocks.filter("word is not null")
+    pieces = held.groupBy("word").agg(F.first("spelling").alias("spelling")).select(
+        "word", F.arrow_udf(_pieces(tokenizer_json), "long")(F.col("spelling")).alias("pieces"))
+    sums = (held.select("word", "block", "rows").join(pieces, "word").select("block", "rows", "pieces")
             .mapInArrow(_sums, "block long, row int, tokens long").groupBy("block", "row").agg(F.sum("tokens").alias("n_tokens")))
-    documents = blocks.filter("pretoken is null").select("block", F.posexplode("documents").alias("row", "d"))
+    documents = blocks.filter("word is null").select("block", F.posexplode("documents").alias("row", "d"))
     return (documents.join(sums, ["block", "row"], "left")
             .select(F.col("d.id").alias(key), F.col("d.n_bytes").alias("n_bytes"), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")))
