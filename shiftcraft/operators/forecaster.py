@@ -22,12 +22,11 @@ SCALED = [f"slag_{k}" for k in range(1, 8)]
 FEATURES = (["weekday"] + WEEKDAY_FLAGS + SCALED + ["week_median", "is_holiday", "last_holiday", "next_holiday",
                                                     "last_holiday_weekday", "next_holiday_weekday"])
 
-# Boosted-tree settings. MLlib has no percentage-error loss; rows are weighted by
-# 1 / |label| so errors count relative to the day's size. Shallow, subsampled
-# trees with a minimum leaf size keep the per-horizon models from overfitting
-# short histories.
+# Boosted-tree settings. MLlib has no percentage-error loss; the weights in
+# fit_boosted make errors count relative to the day's size. Shallow trees with a
+# minimum leaf size keep the per-horizon models from overfitting short histories.
 BOOSTED_PARAMS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "seed": 7,
-                  "subsamplingRate": 0.8, "minInstancesPerNode": 50, "maxBins": 64}
+                  "minInstancesPerNode": 50, "maxBins": 64}
 
 
 def feature_frame(rows: DataFrame) -> DataFrame:
@@ -48,7 +47,9 @@ def scoring_features(scoring: DataFrame, holidays: DataFrame, span_days: int) ->
 
 
 def _clamped(scaled_prediction: Column) -> Column:
-    return F.greatest(scaled_prediction * F.col("week_median"), F.lit(0.0))
+    """Back in orders, never below 0; null stays null (``greatest`` alone would turn it into 0)."""
+    orders = scaled_prediction * F.col("week_median")
+    return F.when(orders.isNotNull(), F.greatest(orders, F.lit(0.0)))
 
 
 def predict_linear(models: dict, rows: DataFrame) -> DataFrame:
@@ -85,18 +86,21 @@ def _assembled(df: DataFrame) -> DataFrame:
 def fit_boosted(examples: DataFrame, params: dict | None = None, parallelism: int = HORIZONS) -> dict:
     """Seven boosted-tree models keyed by horizon, fitted concurrently.
 
-    Each horizon's fit is an MLlib job over that horizon's examples; the seven
+    Squared errors are weighted by ``1 / label**2``, so the trees minimise the squared
+    percentage error. Each horizon's fit is an MLlib job over that horizon's examples; the seven
     jobs run at once so their stages share the cluster. The examples are
     persisted once for all seven fits.
     """
     from pyspark.ml.regression import GBTRegressor
     settings = dict(BOOSTED_PARAMS, **(params or {}))
     data = _assembled(feature_frame(examples)).withColumn(
-        "weight", F.lit(1.0) / F.greatest(F.abs(F.col("label")), F.lit(1e-3))).select(
+        "weight", F.lit(1.0) / F.pow(F.greatest(F.abs(F.col("label")), F.lit(0.05)), 2)).select(
         "horizon", "features", "label", "weight").persist()
 
     def fit_one(h: int):
         part = data.where(F.col("horizon") == h)
+        if part.isEmpty():
+            return h, None
         model = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", **settings).fit(part)
         return h, model
 
@@ -108,11 +112,12 @@ def fit_boosted(examples: DataFrame, params: dict | None = None, parallelism: in
 
 
 def predict_boosted(models: dict, rows: DataFrame) -> DataFrame:
-    """Add ``forecast`` from each horizon's boosted model; rows with a null feature get null."""
+    """Add ``forecast`` from each horizon's boosted model; null where a feature is null or nothing was there to train on."""
     assembled = _assembled(rows)
     parts = []
     for h, model in sorted(models.items()):
-        scored = model.transform(assembled.where(F.col("horizon") == h))
+        part = assembled.where(F.col("horizon") == h)
+        scored = model.transform(part) if model else part.withColumn("prediction", F.lit(None).cast("double"))
         parts.append(scored.withColumn("forecast", _clamped(F.col("prediction"))).drop("prediction", "features"))
     out = parts[0]
     for p in parts[1:]:

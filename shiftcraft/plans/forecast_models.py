@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,26 +76,35 @@ def linear_forecast_holdout_mape(spark: SparkSession, data_dir: str) -> DataFram
     return _mape(fc.predict_linear(fc.fit_linear(examples), valid))
 
 
-def linear_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly error of the linear models (trained on the training side) over holdout origins except the latest.
+def _hourly_backtest(inputs: Inputs, fit: Callable, predict: Callable) -> DataFrame:
+    """Hourly error over holdout origins except the latest, of models trained on the training side.
 
     Each valid origin is forecast for its seven days, the days are split into
     hours by the shares of the origin's own last seven days, and the hours are
     judged against actual hourly orders, as the naive backtest does.
     """
-    inputs = Inputs(spark, data_dir)
     split = materialize(feat.holdout_split(inputs.daily, inputs.latest_day))
     train = split.where(F.col("side") == "train")
     valid = split.where(F.col("side") == "valid")
-    models = fc.fit_linear(_examples(inputs, train))
+    models = fit(_examples(inputs, train))
     rows = fc.scoring_features(valid.withColumn("weekday", F.weekday("origin")).withColumn(
         "scaled_lags", F.array(*[F.try_divide(F.col(c), F.col("week_median")) for c in feat.LAGS])),
         inputs.holidays, _span(inputs))
-    daily = fc.predict_linear(models, rows).select(AREA, "origin", F.col("target_day").alias("day"),
-                                                   F.col("forecast").alias("daily_forecast"))
+    daily = predict(models, rows).select(AREA, "origin", F.col("target_day").alias("day"),
+                                         F.col("forecast").alias("daily_forecast"))
     return metrics.hourly_backtest(inputs.clean_orders, valid, inputs.latest_day, inputs.bounds.areas, daily)
 
 
+def linear_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly error of the seven linear models over the holdout origins except the latest."""
+    return _hourly_backtest(Inputs(spark, data_dir), fc.fit_linear, fc.predict_linear)
+
+
+def boosted_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly error of the boosted forecaster, the plan's default, over the holdout origins except the latest."""
+    return _hourly_backtest(Inputs(spark, data_dir), fc.fit_boosted, fc.predict_boosted)
+
+
 def boosted_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next seven days per area from seven boosted tree models with a relative-error objective."""
     return boosted_daily_of(Inputs(spark, data_dir))

@@ -6,6 +6,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import cleaning, panel
 from ..operators.areas import current_areas
@@ -89,6 +90,14 @@ class Inputs:
         """Today for every planning step: the latest day of the clean order history."""
         return self.bounds.latest_day
 
+    @cached_property
+    def newest_load(self) -> dt.datetime | None:
+        """When the newest row of either feed was loaded; histories given as frames have no load times."""
+        if self._from_frames:
+            return None
+        loads = self.orders_raw.select("loaded_at").union(self.couriers_raw.select("loaded_at"))
+        return loads.agg(F.max("loaded_at")).first()[0]
+
     @cached_property
     def daily(self) -> DataFrame:
         return panel.daily_orders(self.clean_orders)

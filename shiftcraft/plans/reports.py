@@ -114,12 +114,13 @@ FROM j GROUP BY 1
 def city_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly orders by area, by city and overall in one result, for planning reports."""
     inputs = Inputs(spark, data_dir)
-    rows = inputs.clean_orders.join(inputs.areas.select(AREA, "city_id"), AREA, "left").select(
-        month_start("hour_ts").alias("month"), "city_id", AREA, "orders_cnt")
+    monthly = inputs.clean_orders.groupBy(month_start("hour_ts").alias("month"), AREA).agg(
+        F.sum("orders_cnt").alias("orders"), F.count_if(F.col("orders_cnt") > 0).alias("active_hours"))
+    rows = monthly.join(inputs.areas.select(AREA, "city_id"), AREA, "left")
     rolled = rows.rollup("month", "city_id", AREA).agg(
-        F.sum("orders_cnt").alias("orders"),
-        F.sum((F.col("orders_cnt") > 0).cast("long")).alias("active_hours"),
-        F.countDistinct(AREA).alias("areas"),
+        F.sum("orders").alias("orders"),
+        F.sum("active_hours").alias("active_hours"),
+        F.count(F.lit(1)).alias("areas"),
         F.grouping_id().alias("gid"))
     level = F.when(F.col("gid") == 0, "area").when(F.col("gid") == 1, "city").when(F.col("gid") == 3, "all")
     return (rolled.where(F.col("gid").isin(0, 1, 3))
@@ -180,7 +181,7 @@ def orders_by_utc_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     active = F.col("orders_cnt") > 0
     return rows.groupBy(utc.alias("utc_hour")).agg(
         F.sum("orders_cnt").alias("orders"),
-        F.countDistinct(F.when(active, F.col(AREA))).alias("areas"),
+        F.count_if(active).alias("areas"),  # an area has one row per hour
         F.countDistinct(F.when(active, F.col("city_id"))).alias("cities"))
 
 

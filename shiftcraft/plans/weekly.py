@@ -1,7 +1,7 @@
 """The whole weekly plan: forecast, staff and roster next week, reusing saved stages.
 
 Each stage result is written to the versioned store under a key made of the
-input folder, the latest day and the stage parameters. A stage is rerun only
+input folder, the latest day, the newest load and the stage parameters. A stage is rerun only
 when no complete table exists for its key, so a run stopped after the forecast
 resumes at staffing, and a rerun with the same inputs returns the same rows.
 """
@@ -42,7 +42,8 @@ class WeeklyPlan:
         self.store = TableStore(spark)
 
     def key(self, stage: str) -> str:
-        params = {"data": self.data_dir, "latest_day": self.inputs.latest_day, "model": self.model, "stage": stage,
+        params = {"data": self.data_dir, "latest_day": self.inputs.latest_day,
+                  "loaded": self.inputs.newest_load, "model": self.model, "stage": stage,
                   "workers": f"{MIN_WORKERS}..{MAX_WORKERS}", "max_delay": MAX_DELAY}
         if self.model == "boosted":
             params.update(fc.BOOSTED_PARAMS)
@@ -132,3 +133,21 @@ def weekly_workforce_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_weekly_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole plan with the seven linear daily models and the fitted delay model, plus scheduled couriers."""
     return plan_with_roster(WeeklyPlan(spark, data_dir, "linear"))
+
+
+def plan_roster_coverage(spark: SparkSession, data_dir: str, model: str = "boosted") -> DataFrame:
+    """Need against scheduled couriers per area-hour of next week's roster, padded and idle hours included."""
+    plan = WeeklyPlan(spark, data_dir, model)
+    hourly = plan.hourly_plan()
+    windows = sh.need_windows(hourly.select(AREA, "hour_ts", F.col("workers").alias("need")))
+    covered = sh.coverage(windows, plan.shifts())
+    return covered.join(hourly.select(AREA, "hour_ts", "orders"), [AREA, "hour_ts"], "left").select(
+        AREA, "hour_ts", F.coalesce("orders", F.lit(0.0)).alias("orders"), "need", "scheduled", "surplus")
+
+
+def staffing_search_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of next week's forecast hours that even the most couriers cannot serve in time, per area and daypart."""
+    hours = WeeklyPlan(spark, data_dir, "linear").hourly_plan().where(F.col("orders") > 0)
+    counted = hours.groupBy(AREA, daypart(F.hour("hour_ts")).alias("daypart")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if(~F.col("feasible")).alias("infeasible_hours"))
+    return counted.withColumn("infeasible_share", F.col("infeasible_hours") / F.col("hours"))

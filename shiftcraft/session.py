@@ -50,10 +50,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running shiftcraft jobs")
-    value = tempfile.mkdtemp(prefix="shiftcraft-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isEmpty():
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shiftcraft-"))
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    return current.get()
 
 
 def materialize(df):

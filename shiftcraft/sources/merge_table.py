@@ -69,6 +69,11 @@ class MergeTable:
         prefix = f"{BATCH}{_batch_id(batch_id)}-"
         return any(s.startswith(prefix) for s in self._segments())
 
+    def last_batch(self) -> str | None:
+        """The greatest batch id stored, compacted or not."""
+        live = self.live_segments()
+        return live[-1].split("-", 1)[1].rsplit("-", 1)[0] if live else None
+
     def _write(self, rows: DataFrame, segment: str) -> None:
         """Write one segment.
 
@@ -96,7 +101,7 @@ class MergeTable:
     def live_segments(self) -> list[str]:
         segments = sorted(self._segments())
         bases = [s for s in segments if s.startswith(BASE)]
-        covered = bases[-1][len(BASE):] if bases else ""
+        covered = bases[-1][len(BASE):].rsplit("-", 1)[0] if bases else ""
         chosen: dict[str, str] = {}
         for s in segments:
             if s.startswith(BATCH):
@@ -122,12 +127,15 @@ class MergeTable:
         return self.resolve(self.log(days))
 
     def compact(self) -> str | None:
-        """Fold every live segment into a new base covering the newest batch; returns its segment."""
+        """Fold every live segment into a new base covering the newest batch; returns its segment.
+
+        Each attempt writes its own folder, so one that was interrupted is ignored and does not
+        block the next.
+        """
         live = self.live_segments()
         batches = [s for s in live if s.startswith(BATCH)]
         if not batches:
             return None
-        segment = f"{BASE}{batches[-1][len(BATCH):].rsplit('-', 1)[0]}"
-        if segment not in self._segments():
-            self._write(self.read(), segment)
+        segment = f"{BASE}{batches[-1][len(BATCH):].rsplit('-', 1)[0]}-{uuid.uuid4().hex[:8]}"
+        self._write(self.read(), segment)
         return segment
