@@ -6,7 +6,7 @@ removed above a limit; a document that loses too much of its text is rejected.
 
 A text and its copies are one document here: a good article that a host publishes a
 thousand times must not turn its own lines into boilerplate. Copies are recognised by
-the smallest hash among their lines, which near copies nearly always share.
+the smallest hash among their other lines, which near copies nearly always share.
 """
 
 from __future__ import annotations
@@ -120,7 +120,9 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
 
     lines = rows.filter("not base_failed").select(
         "_row", F.coalesce("_host", F.lit("")).alias("_host"),
-        F.array_min(F.col("lines.line")).alias("_document"), F.inline("lines"))
+        F.slice(F.array_sort(F.col("lines.line")), 1, 2).alias("_least"), F.inline("lines"))
+    others = F.when(F.col("line") == F.col("_least")[0], F.coalesce(F.get("_least", F.lit(1)), F.lit(0))).otherwise(F.col("_least")[0])
+    lines = lines.withColumn("_document", others).drop("_least")
     frequent = (lines.select("_host", "line", "_document").distinct().groupBy("_host", "line").count()
                 .filter(F.col("count") > max_documents).select("_host", "line"))
     removed = (lines.select("_row", "_host", "line", "words").join(frequent, ["_host", "line"]).groupBy("_row")
