@@ -13,19 +13,21 @@ right side on, both stay equal.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = 16_384          # characters encoded at once
 WINDOW = 256           # characters on each side of a seam at first
 MARGIN = 4             # pre-tokens beside an artificial end that are not trusted
-BATCH_CHARS = 1 << 20  # text encoded in one call
+BATCH_CHARS = 1 << 18  # text encoded in one call
 
 
 class Part:
@@ -96,30 +98,31 @@ def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[np.ndarr
     return out
 
 
-def _coder(tokenizer_json: str):
-    def run(texts: pa.Array) -> pa.Array:
+def _coder(tokenizer_json: str, column: int, names: list[str]):
+    """Add ids and decoded text to record batches, a part at a time, so that little is held at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        ids, decoded, batch, size = [], [], [], 0
-
-        def flush() -> None:
-            made = encode_texts(tokenizer, batch)
-            ids.extend(x.astype("<u4").tobytes() for x in made)
-            decoded.extend(tokenizer.decode_batch([x.tolist() for x in made], skip_special_tokens=False))
-            batch.clear()
-
-        for text in texts:
-            batch.append(text.as_py() or "")
-            size += len(batch[-1])
-            if size >= BATCH_CHARS:
-                flush()
-                size = 0
-        if batch:
-            flush()
-        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], names=["ids", "decoded"])
+
+        def coded(part: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+            made = encode_texts(tokenizer, texts)
+            decoded = [tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in made]
+            return pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([ids.astype("<u4").tobytes() for ids in made], pa.binary()),
+                                               pa.array(decoded, pa.string())], names=names)
+
+        for batch in batches:
+            first, texts, size = 0, [], 0
+            for text in batch.column(column):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= BATCH_CHARS:
+                    yield coded(batch.slice(first, len(texts)), texts)
+                    first, texts, size = first + len(texts), [], 0
+            if texts:
+                yield coded(batch.slice(first, len(texts)), texts)
     return run
 
 
@@ -129,8 +132,8 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     Null counts as empty and has no ids. The tokenizer file is read once and sent with the
     tasks, so executors need no copy. Columns of the two names are replaced.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        run = _coder(f.read())
     rest = [c for c in docs.columns if c not in (ids, decoded)]
-    coded = docs.select(*rest, F.arrow_udf(run, "struct<ids:binary,decoded:string>")(F.col(text).cast("string")).alias("_coded"))
-    return coded.select(*rest, F.col("_coded.ids").alias(ids), F.col("_coded.decoded").alias(decoded))
+    rows = docs.select(*rest, F.col(text).cast("string").alias("_text"))
+    schema = StructType([*docs.select(*rest).schema.fields, StructField(ids, BinaryType()), StructField(decoded, StringType())])
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return rows.mapInArrow(_coder(f.read(), len(rest), schema.names), schema)
