@@ -6,7 +6,9 @@ frequencies of words in documents, and added up.
 
 Frequencies are kept per block of documents: one row per word and block, with the documents
 that hold it packed together. A row per document and word would take several times the space
-of the texts.
+of the texts. These rows are shuffled once, by word: pieces are counted and joined where all
+rows of a word meet. A frequent word fills several rows in a block; its full rows are spread
+by block, so no task holds all of them.
 """
 
 from __future__ import annotations
@@ -20,16 +22,16 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcraft.llm.storage import stored
 from shiftcraft.llm.words import Words
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_DOCUMENTS = 1 << 16   # documents are numbered inside a block as unsigned 16-bit integers
 BLOCK_BYTES = 32 << 20      # text that one block of frequencies describes, or one longer text
+ROW_PLACES = 256            # occurrences of a word that one row holds at most
 PAIRS = 1 << 22             # frequencies added up at once before they are handed on
-BLOCKS = "block long, word long, spelling binary, rows binary, documents array<struct<id:long,n_bytes:long>>"
-DOCUMENTS = pa.list_(pa.struct([("id", pa.int64()), ("n_bytes", pa.int64())]))
+FREQUENCIES = "block long, spelling binary, rows binary, id long, n_bytes long"
+SUMS = "block long, row int, id long, n_bytes long, tokens long"
 
 
 def drops_white_space(tokenizer) -> bool:
@@ -39,23 +41,24 @@ def drops_white_space(tokenizer) -> bool:
 
 
 def frequency_block(number: int, texts: list[bytes], ids: list[int]) -> pa.RecordBatch:
-    """For each distinct word its documents, repeated as often as it occurs; a last row lists the documents."""
+    """For each distinct word its documents, repeated as often as it occurs; then one row per document, without a word."""
     words = Words(texts, fold_case=False)
     rows = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype("<u2")
     order = np.argsort(words.hashes, kind="stable")
-    distinct, begin = np.unique(words.hashes[order], return_index=True)
+    _, begin, sizes = np.unique(words.hashes[order], return_index=True, return_counts=True)
+    begin = np.flatnonzero((np.arange(len(order)) - np.repeat(begin, sizes)) % ROW_PLACES == 0)
     packed, bounds, one = rows[order].tobytes(), 2 * np.append(begin, len(order)), order[begin]
     spelling = [words.buffer[a:b] for a, b in zip(words.starts[one], words.ends[one])]
-    n = len(distinct)
+    held, own = [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:])], np.arange(len(texts), dtype="<u2")
     return pa.RecordBatch.from_arrays([
-        pa.array([number] * (n + 1), pa.int64()), pa.array([*distinct.view(np.int64).tolist(), None], pa.int64()),
-        pa.array([*spelling, None], pa.binary()), pa.array([*(packed[a:b] for a, b in zip(bounds[:-1], bounds[1:])), None], pa.binary()),
-        pa.array([None] * n + [[{"id": i, "n_bytes": len(t)} for i, t in zip(ids, texts)]], DOCUMENTS)],
-        names=["block", "word", "spelling", "rows", "documents"])
+        pa.array(np.full(len(begin) + len(texts), number)),
+        pa.array(spelling + [None] * len(texts), pa.binary()), pa.array(held + [r.tobytes() for r in own], pa.binary()),
+        pa.array([None] * len(begin) + ids, pa.int64()), pa.array([None] * len(begin) + [len(t) for t in texts], pa.int64())],
+        names=["block", "spelling", "rows", "id", "n_bytes"])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+    number = TaskContext.get().partitionId() << 24
     texts, ids, size = [], [], 0
     for batch in batches:
         for id_, text in zip(batch.column(0), batch.column(1)):
@@ -69,40 +72,54 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield frequency_block(number, texts, ids)
 
 
-def _pieces(tokenizer_json: str):
-    def run(words: pa.Array) -> pa.Array:
+def _sums(tokenizer_json: str):
+    """Count the pieces of each word, and add them up by document for as many frequencies as are held at once."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        texts, counts = [w.decode("utf-8", "replace") for w in words.to_pylist()], []
-        for at in range(0, len(texts), 1000):
-            counts += [len(e.ids) for e in tokenizer.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
-        return pa.array(counts, pa.int64())
-    return run
-
-
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the pieces of each document's words, for as many frequencies as are held at once."""
-    def flush() -> pa.RecordBatch:
-        keys, index = np.unique(np.concatenate(places), return_inverse=True)
-        sums = np.bincount(index, np.concatenate(tokens), len(keys)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(keys // BLOCK_DOCUMENTS), pa.array((keys % BLOCK_DOCUMENTS).astype(np.int32)),
-                                           pa.array(sums)], names=["block", "row", "tokens"])
 
-    places, tokens, held = [], [], 0
-    for batch in batches:
-        block, packed, pieces = batch.column(0).to_numpy(), batch.column(1).to_pylist(), batch.column(2).to_numpy()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 2
-        places.append(np.repeat(block, sizes) * BLOCK_DOCUMENTS + np.frombuffer(b"".join(packed), "<u2"))
-        tokens.append(np.repeat(pieces, sizes))
-        held += len(places[-1])
-        if held >= PAIRS:
-            yield flush()
-            places, tokens, held = [], [], 0
-    if held:
-        yield flush()
+        def pieces(words: list[bytes]) -> np.ndarray:
+            """Pieces of sorted words; equal neighbours are counted once."""
+            new = np.array([k == 0 or w != words[k - 1] for k, w in enumerate(words)], bool)
+            texts, counts = [words[k].decode("utf-8", "replace") for k in np.flatnonzero(new)], []
+            for at in range(0, len(texts), 1000):
+                counts += [len(e.ids) for e in tokenizer.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
+            return np.array(counts, np.int64)[np.cumsum(new) - 1]
+
+        def sums(places: np.ndarray, tokens: np.ndarray, id_: pa.Array | None = None, n_bytes: pa.Array | None = None) -> pa.RecordBatch:
+            none = pa.nulls(len(places), pa.int64())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(places // BLOCK_DOCUMENTS), pa.array((places % BLOCK_DOCUMENTS).astype(np.int32)),
+                 none if id_ is None else id_, none if n_bytes is None else n_bytes, pa.array(tokens)],
+                names=["block", "row", "id", "n_bytes", "tokens"])
+
+        def added() -> pa.RecordBatch:
+            keys, index = np.unique(np.concatenate(places), return_inverse=True)
+            return sums(keys, np.bincount(index, np.concatenate(tokens), len(keys)).astype(np.int64))
+
+        places, tokens, held = [], [], 0
+        for batch in batches:
+            documents = batch.filter(batch.column(1).is_null())
+            if len(documents):
+                row = np.frombuffer(b"".join(documents.column(2).to_pylist()), "<u2")
+                yield sums(documents.column(0).to_numpy() * BLOCK_DOCUMENTS + row, np.zeros(len(row), np.int64),
+                           documents.column(3), documents.column(4))
+            words = batch.filter(batch.column(1).is_valid())
+            if len(words):
+                packed = words.column(2).to_pylist()
+                sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 2
+                places.append(np.repeat(words.column(0).to_numpy(), sizes) * BLOCK_DOCUMENTS + np.frombuffer(b"".join(packed), "<u2"))
+                tokens.append(np.repeat(pieces(words.column(1).to_pylist()), sizes))
+                held += len(places[-1])
+            if held >= PAIRS:
+                yield added()
+                places, tokens, held = [], [], 0
+        if held:
+            yield added()
+    return run
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -110,7 +127,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
 
     Null counts as empty. Repeated rows are counted each. Special strings inside a text are one
     token. The tokenizer must drop white space (ValueError otherwise); its file is read once and
-    sent with the tasks. Words are told apart by 64-bit hashes.
+    sent with the tasks. Words are told apart by 64-bit hashes inside a block. Documents are known
+    by their place, so ``docs`` must come from files: a repeated task then sees the same order.
     """
     from tokenizers import Tokenizer
 
@@ -118,12 +136,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         tokenizer_json = f.read()
     if not drops_white_space(Tokenizer.from_str(tokenizer_json)):
         raise ValueError(f"{tokenizer_file} keeps white space in its tokens, so words can't be counted on their own")
-    blocks = stored(docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(_frequencies, BLOCKS))
-    held = blocks.filter("word is not null")
-    pieces = held.groupBy("word").agg(F.first("spelling").alias("spelling")).select(
-        "word", F.arrow_udf(_pieces(tokenizer_json), "long")(F.col("spelling")).alias("pieces"))
-    sums = (held.select("word", "block", "rows").join(pieces, "word").select("block", "rows", "pieces")
-            .mapInArrow(_sums, "block long, row int, tokens long").groupBy("block", "row").agg(F.sum("tokens").alias("n_tokens")))
-    documents = blocks.filter("word is null").select("block", F.posexplode("documents").alias("row", "d"))
-    return (documents.join(sums, ["block", "row"], "left")
-            .select(F.col("d.id").alias(key), F.col("d.n_bytes").alias("n_bytes"), F.coalesce("n_tokens", F.lit(0)).alias("n_tokens")))
+    frequencies = docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(_frequencies, FREQUENCIES)
+    alone = F.col("spelling").isNull() | (F.octet_length("rows") == 2 * ROW_PLACES)
+    met = frequencies.repartition("spelling", F.when(alone, F.col("block"))).sortWithinPartitions("spelling")
+    return (met.mapInArrow(_sums(tokenizer_json), SUMS).groupBy("block", "row")
+            .agg(F.max("id").alias(key), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
+            .select(key, "n_bytes", "n_tokens"))
