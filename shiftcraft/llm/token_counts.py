@@ -29,7 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_DOCUMENTS = 1 << 16   # documents are numbered inside a block as unsigned 16-bit integers
 BLOCK_BYTES = 32 << 20      # text that one block of frequencies describes, or one longer text
 ROW_PLACES = 256            # occurrences of a word that one row holds at most
-PAIRS = 1 << 22             # frequencies added up at once before they are handed on
+SLICE = 1 << 15             # rows handed on at once
+PAIRS = 1 << 20             # frequencies added up at once before they are handed on
 FREQUENCIES = "block long, spelling binary, rows binary, id long, n_bytes long"
 SUMS = "block long, row int, id long, n_bytes long, tokens long"
 
@@ -40,21 +41,30 @@ def drops_white_space(tokenizer) -> bool:
     return ids(" a\n b, ") == ids("a") + ids("b,")
 
 
-def frequency_block(number: int, texts: list[bytes], ids: list[int]) -> pa.RecordBatch:
+def frequency_rows(number: int, texts: list[bytes], ids: list[int]) -> Iterator[pa.RecordBatch]:
     """For each distinct word its documents, repeated as often as it occurs; then one row per document, without a word."""
+    def batch(spelling: list, rows: list, keys: list, n_bytes: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number] * len(rows), pa.int64()), pa.array(spelling, pa.binary()), pa.array(rows, pa.binary()),
+             pa.array(keys, pa.int64()), pa.array(n_bytes, pa.int64())], names=["block", "spelling", "rows", "id", "n_bytes"])
+
     words = Words(texts, fold_case=False)
-    rows = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype("<u2")
     order = np.argsort(words.hashes, kind="stable")
-    _, begin, sizes = np.unique(words.hashes[order], return_index=True, return_counts=True)
-    begin = np.flatnonzero((np.arange(len(order)) - np.repeat(begin, sizes)) % ROW_PLACES == 0)
-    packed, bounds, one = rows[order].tobytes(), 2 * np.append(begin, len(order)), order[begin]
-    spelling = [words.buffer[a:b] for a, b in zip(words.starts[one], words.ends[one])]
-    held, own = [packed[a:b] for a, b in zip(bounds[:-1], bounds[1:])], np.arange(len(texts), dtype="<u2")
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(begin) + len(texts), number)),
-        pa.array(spelling + [None] * len(texts), pa.binary()), pa.array(held + [r.tobytes() for r in own], pa.binary()),
-        pa.array([None] * len(begin) + ids, pa.int64()), pa.array([None] * len(begin) + [len(t) for t in texts], pa.int64())],
-        names=["block", "spelling", "rows", "id", "n_bytes"])
+    hashes = words.hashes[order]
+    first = np.concatenate((np.zeros(min(1, len(order)), np.int64), np.flatnonzero(hashes[1:] != hashes[:-1]) + 1))
+    del hashes
+    filled = -(-np.diff(np.append(first, len(order))) // ROW_PLACES)  # rows that each word fills
+    begin = np.repeat(first - ROW_PLACES * (np.cumsum(filled) - filled), filled) + ROW_PLACES * np.arange(filled.sum())
+    packed = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype("<u2")[order].tobytes()
+    starts, ends, bounds = words.starts[order[begin]], words.ends[order[begin]], 2 * np.append(begin, len(order))
+    buffer = words.buffer
+    del words, order
+    for at in range(0, len(begin), SLICE):
+        part = slice(at, at + SLICE)
+        held = bounds[at:at + SLICE + 1]
+        yield batch([buffer[a:b] for a, b in zip(starts[part], ends[part])], [packed[a:b] for a, b in zip(held[:-1], held[1:])],
+                    [None] * (len(held) - 1), [None] * (len(held) - 1))
+    yield batch([None] * len(texts), [r.tobytes() for r in np.arange(len(texts), dtype="<u2")], ids, [len(t) for t in texts])
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +76,10 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(id_.as_py())
             size += len(texts[-1])
             if size >= BLOCK_BYTES or len(texts) == BLOCK_DOCUMENTS:
-                yield frequency_block(number, texts, ids)
+                yield from frequency_rows(number, texts, ids)
                 texts, ids, size, number = [], [], 0, number + 1
     if texts:
-        yield frequency_block(number, texts, ids)
+        yield from frequency_rows(number, texts, ids)
 
 
 def _sums(tokenizer_json: str):
