@@ -27,7 +27,7 @@ from shiftcraft.llm.words import Words
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_DOCUMENTS = 1 << 16   # documents are numbered inside a block as unsigned 16-bit integers
-BLOCK_BYTES = 32 << 20      # text that one block of frequencies describes, or one longer text
+BLOCK_BYTES = 12 << 20      # text that one block of frequencies describes, or one longer text
 ROW_PLACES = 256            # occurrences of a word that one row holds at most
 SLICE = 1 << 15             # rows handed on at once
 PAIRS = 1 << 20             # frequencies added up at once before they are handed on
