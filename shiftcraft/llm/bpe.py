@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from shiftcraft.llm.worker_tokenizer import worker_tokenizer
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = 16_384          # characters encoded at once
@@ -101,11 +103,7 @@ def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[np.ndarr
 def _coder(tokenizer_json: str, column: int, names: list[str]):
     """Add ids and decoded text to record batches, a part at a time, so that little is held at once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+        tokenizer = worker_tokenizer(tokenizer_json)
 
         def coded(part: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
             made = encode_texts(tokenizer, texts)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcraft.llm.words import Words
+from shiftcraft.llm.worker_tokenizer import worker_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -85,11 +86,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sums(tokenizer_json: str):
     """Count the pieces of each word, and add them up by document for as many frequencies as are held at once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
+        tokenizer = worker_tokenizer(tokenizer_json)
 
         def pieces(words: list[bytes]) -> np.ndarray:
             """Pieces of sorted words; equal neighbours are counted once."""
