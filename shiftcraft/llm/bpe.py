@@ -44,7 +44,7 @@ def as_part(encoding, start: int, end: int) -> Part:
     ids = np.array(encoding.ids, np.uint32)
     if not len(ids):
         return Part(start, end, ids, np.zeros(0, np.int64), np.zeros(0, np.int64))
-    words = np.array([-1 if w is None else w for w in encoding.word_ids])
+    words = np.array(encoding.word_ids, float)  # special tokens have none, which is NaN and differs from all
     first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
     offsets = encoding.offsets
     return Part(start, end, ids, np.array([offsets[k][0] for k in first]) + start, first)
@@ -86,12 +86,13 @@ def cuts(start: int, end: int, leaf: int) -> list[tuple[int, int]]:
 def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[np.ndarray]:
     """Token ids of each text."""
     spans = [cuts(0, len(text), leaf) for text in texts]
-    encoded = iter(tokenizer.encode_batch([text[a:b] for text, parts in zip(texts, spans) for a, b in parts],
+    whole = iter(tokenizer.encode_batch_fast([text for text, parts in zip(texts, spans) if len(parts) == 1], add_special_tokens=False))
+    encoded = iter(tokenizer.encode_batch([text[a:b] for text, parts in zip(texts, spans) if len(parts) > 1 for a, b in parts],
                                           add_special_tokens=False))
     out = []
     for text, parts in zip(texts, spans):
         if len(parts) == 1:
-            out.append(np.array(next(encoded).ids, np.uint32))
+            out.append(np.array(next(whole).ids, np.uint32))
             continue
         row = [as_part(next(encoded), a, b) for a, b in parts]
         while len(row) > 1:
