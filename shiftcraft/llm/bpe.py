@@ -47,7 +47,7 @@ def as_part(encoding, start: int, end: int) -> Part:
     words = np.array(encoding.word_ids, float)  # special tokens have none, which is NaN and differs from all
     first = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
     offsets = encoding.offsets
-    return Part(start, end, ids, np.array([offsets[k][0] for k in first]) + start, first)
+    return Part(start, end, ids, np.array([offsets[k][0] for k in first.tolist()]) + start, first)
 
 
 def join(tokenizer, text: str, left: Part, right: Part) -> Part:
@@ -62,7 +62,7 @@ def join(tokenizer, text: str, left: Part, right: Part) -> Part:
         if end == right.end:
             tail, seam = len(right.chars), len(window.chars)
             break
-        shared = np.intersect1d(window.chars[:-MARGIN], right.chars[1:])
+        shared = np.intersect1d(window.chars[:-MARGIN], right.chars[1:np.searchsorted(right.chars, end)])
         if len(shared):
             seam = int(np.searchsorted(window.chars, shared[0]))
             tail = int(np.searchsorted(right.chars, shared[0]))
@@ -83,7 +83,7 @@ def cuts(start: int, end: int, leaf: int) -> list[tuple[int, int]]:
     return cuts(start, middle, leaf) + cuts(middle, end, leaf)
 
 
-def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[np.ndarray]:
+def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[list[int]]:
     """Token ids of each text."""
     spans = [cuts(0, len(text), leaf) for text in texts]
     whole = iter(tokenizer.encode_batch_fast([text for text, parts in zip(texts, spans) if len(parts) == 1], add_special_tokens=False))
@@ -92,12 +92,12 @@ def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[np.ndarr
     out = []
     for text, parts in zip(texts, spans):
         if len(parts) == 1:
-            out.append(np.array(next(whole).ids, np.uint32))
+            out.append(next(whole).ids)
             continue
         row = [as_part(next(encoded), a, b) for a, b in parts]
         while len(row) > 1:
             row = [join(tokenizer, text, *row[k:k + 2]) if k + 1 < len(row) else row[k] for k in range(0, len(row), 2)]
-        out.append(row[0].ids)
+        out.append(row[0].ids.tolist())
     return out
 
 
@@ -108,8 +108,8 @@ def _coder(tokenizer_json: str, column: int, names: list[str]):
 
         def coded(part: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
             made = encode_texts(tokenizer, texts)
-            decoded = [tokenizer.decode(ids.tolist(), skip_special_tokens=False) for ids in made]
-            return pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([ids.astype("<u4").tobytes() for ids in made], pa.binary()),
+            decoded = [tokenizer.decode(ids, skip_special_tokens=False) for ids in made]
+            return pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([np.array(ids, "<u4").tobytes() for ids in made], pa.binary()),
                                                pa.array(decoded, pa.string())], names=names)
 
         for batch in batches:

@@ -83,7 +83,7 @@ def test_joined_parts_equal_the_whole():
     parts = ["a", "the", " ", "  ", "\n\n", "'ll", "'", "é", "漢字", "123", "!?", "<|endoftext|>", "<|end", "word", "́"]
     for _ in range(150):
         text = "".join(rng.choice(parts) for _ in range(rng.randint(1, 900)))
-        assert bpe.encode_texts(plain, [text], leaf=40)[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert bpe.encode_texts(plain, [text], leaf=40)[0] == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_token_counts_equal_the_tokenizer(docs):
