@@ -138,6 +138,19 @@ def test_repeated_passages_stay_once(spark):
     assert all(passage not in r.text and 60 <= r.removed_words <= 80 for r in cut[1:6])
 
 
+def test_repeated_short_lines_stay_once(spark):
+    """Made-up lists, and text without spaces: no three sentences hold twelve words."""
+    rng = random.Random(8)
+    word = lambda: f"w{rng.random()}"
+    items = "\n".join([f"{word()} {word()} {word()} {word()}." for _ in range(5)] + [word() for _ in range(20)] + [f"{word()} {word()}" for _ in range(4)])
+    unspaced = "".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(40)) + "。" for _ in range(6))
+    for passage in (items, unspaced):
+        own = [prose(rng, 40) for _ in range(4)]
+        texts = [own[0] + "\n" + passage + "\n" + own[1], own[2] + "\n" + passage + "\n" + own[3]]
+        cut = spans.without_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+        assert [r.text for r in cut] == [texts[0], own[2] + "\n" + own[3]]
+
+
 def test_article_of_a_page():
     page = """<html><head><title>T</title></head><body><header>Site</header><div class="menu"><a>Home</a></div>
     <div id="post"><h1>Title</h1><p>First <b>bo</b>ld, long enough sentence &amp; more.<p>Second one, with commas, too.</div>
