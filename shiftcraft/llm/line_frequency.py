@@ -4,9 +4,9 @@ Lines that many documents of one host repeat (menus, notices, licence lines) are
 content. Lines are normalised and hashed, counted once per document and host, and
 removed above a limit; a document that loses too much of its text is rejected.
 
-A text and its copies are one document here: a good article that a host publishes a
-thousand times must not turn its own lines into boilerplate. Copies are recognised by
-the smallest hash among their other lines, which near copies nearly always share.
+A text and its exact copies are one document here: a good article that a host publishes a
+thousand times must not turn its own lines into boilerplate. Texts that differ anywhere are
+different documents, for pages made of one template differ in little else than a line.
 """
 
 from __future__ import annotations
@@ -119,11 +119,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     rows = materialize(rows.withColumn("base_failed", failed).withColumn("_row", F.monotonically_increasing_id()))
 
     lines = rows.filter("not base_failed").select(
-        "_row", F.coalesce("_host", F.lit("")).alias("_host"),
-        F.slice(F.array_sort(F.col("lines.line")), 1, 2).alias("_least"), F.inline("lines"))
-    others = F.when(F.col("line") == F.col("_least")[0], F.coalesce(F.get("_least", F.lit(1)), F.lit(0))).otherwise(F.col("_least")[0])
-    lines = lines.withColumn("_document", others).drop("_least")
-    frequent = (lines.select("_host", "line", "_document").distinct().groupBy("_host", "line").count()
+        "_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_hash", F.inline("lines"))
+    frequent = (lines.select("_host", "line", "text_hash").distinct().groupBy("_host", "line").count()
                 .filter(F.col("count") > max_documents).select("_host", "line"))
     removed = (lines.select("_row", "_host", "line", "words").join(frequent, ["_host", "line"]).groupBy("_row")
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))

@@ -129,6 +129,13 @@ def test_lines_of_a_host_are_removed_but_copies_are_kept(spark):
     assert set(cleaned) == kept and not any("subscribe" in t for t in cleaned.values()) and cleaned[40] == copied[0]
 
 
+def test_pages_of_one_template_are_rejected(spark):
+    rng = random.Random(7)
+    template = "\n".join(prose(rng, 8) for _ in range(10))
+    docs = spark.createDataFrame([(i, template + "\n" + prose(rng, 12), "host") for i in range(100)], "doc_id long, text string, source string")
+    assert {(r.removed_words, r.base_failed, r.kept) for r in line_frequency.judge_documents(docs).collect()} == {(80, False, False)}
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(4)
     passage = prose(rng, 72)
