@@ -108,8 +108,10 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     """One row per input row: ``key``, ``text_hash``, the counts, ``base_failed``, ``removed_words``, ``removed_lines``, ``kept``.
 
     A null or empty text has no words and fails. Null hosts count as one host. Repeated
-    rows get a verdict each and count as one document. Lines are counted in two steps that
-    combine before the shuffle, so a line found everywhere costs one row per task.
+    rows get a verdict each and count as one document. Documents that fail the base rules
+    count for the lines of their host like all others. Each
+    line is first made distinct per document and then counted, so the rows of a line found
+    everywhere are spread over all tasks.
     """
     measures = F.arrow_udf(_measures, MEASURES)
     rows = docs.select(F.col(key), F.col(host).cast("string").alias("_host"), F.xxhash64(text).alias("text_hash"),
@@ -118,8 +120,7 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     rows = materialize(rows.withColumn("base_failed", failed).withColumn("_row", F.monotonically_increasing_id()))
 
-    lines = rows.filter("not base_failed").select(
-        "_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_hash", F.inline("lines"))
+    lines = rows.select("_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_hash", F.inline("lines"))
     frequent = (lines.select("_host", "line", "text_hash").distinct().groupBy("_host", "line").count()
                 .filter(F.col("count") > max_documents).select("_host", "line"))
     removed = (lines.select("_row", "_host", "line", "words").join(frequent, ["_host", "line"]).groupBy("_row")

@@ -136,6 +136,14 @@ def test_pages_of_one_template_are_rejected(spark):
     assert {(r.removed_words, r.base_failed, r.kept) for r in line_frequency.judge_documents(docs).collect()} == {(80, False, False)}
 
 
+def test_lines_of_short_pages_count(spark):
+    rng = random.Random(9)
+    notice = prose(rng, 10)
+    texts = [notice + "\n" + prose(rng, 12) for _ in range(30)] + [notice + "\n" + prose(rng, 100) for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id: r.text for r in line_frequency.clean_documents(docs).collect()} == {i: texts[i].split("\n")[1] for i in (30, 31, 32)}
+
+
 def test_repeated_passages_stay_once(spark):
     rng = random.Random(4)
     passage = prose(rng, 72)
