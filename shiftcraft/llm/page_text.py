@@ -3,8 +3,9 @@
 Every piece of text hangs at the end of a path of tags. Paths that lead to an article carry
 long text with much punctuation in each piece; paths of menus, lists and notices carry short
 labels. Per page, text length and punctuation are added up by path, smoothed along the page,
-multiplied, and held against a threshold (after Wu et al., 2013). The paths that pass name the
-part of the page that holds the article; headings and short paragraphs in it belong to it.
+multiplied, and held against a threshold (after Wu et al., 2013). The text of all paths that
+pass is the article, with the headings and short blocks beside it. Where the page marks its
+article with an element, all text in that element is the article.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 SCOPES = frozenset("ul ol dl table".split())
 ARTICLE = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that group items or rows of one text.
+GROUPS = frozenset("p li ul ol dl dt dd table thead tbody tfoot tr td th blockquote pre figure figcaption".split()) | HEADINGS
 # Words in class, id or role names of parts that are not the article.
 NOTICE = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|
     footer|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|popup|promo|promotion|recommended|
@@ -51,6 +55,9 @@ class Piece:
 
     def __init__(self, path: str, holders: tuple[int, ...], text: str):
         self.path, self.holders, self.text = path, holders, text
+        self.tags = path.split("/")
+        self.marked = not ARTICLE.isdisjoint(self.tags)
+        self.prose = len(text) if self.tags[-1] not in HEADINGS and PUNCTUATION.search(text) else 0
 
 
 def pieces(page: str) -> list[Piece]:
@@ -124,22 +131,36 @@ def main_text(page: str | None) -> str:
     fused = smooth(length) * (1 + smooth(points))
     by_path = np.bincount(of, fused) / number
     passes = by_path >= min(by_path.max(), by_path.std())
-    # The article is the innermost element that holds every piece of the strongest path, or an article element around it.
+    chosen = passes[of]
     strongest = int(np.argmax(np.where(passes, np.bincount(of, [len(b.text) for b in blocks]), -1)))
-    own = [b for b in blocks if index[b.path] == strongest]
-    tags = own[0].path.split("/")
-    marked = [k for k, tag in enumerate(tags) if tag in ARTICLE]
-    if marked:
-        depth = marked[0] + 1
-        holders = {b.holders[:depth] for b in own}
-        return " ".join(b.text for b in blocks if b.holders[:depth] in holders)
-    depth = 0
-    while all(len(b.holders) > depth + 1 and b.holders[depth] == own[0].holders[depth] for b in own):
-        depth += 1
-    holder = own[0].holders[:depth]
-    if depth > 2 or not own[0].path.startswith("html/body"):
-        return " ".join(b.text for b in blocks if b.holders[:depth] == holder)
-    return " ".join(b.text for k, b in enumerate(blocks) if b.holders[:depth] == holder and (passes[of[k]] or b.path.endswith(("h1", "h2", "h3"))))
+    if blocks[int(np.argmax(of == strongest))].marked:
+        articles = {_article(b) for b, taken in zip(blocks, chosen) if taken and b.marked}
+        return " ".join(b.text for b in blocks if b.marked and _article(b) in articles)
+    # All that passes, what stands beside it in the same section, and paragraphs like those found there.
+    for _ in range(2):
+        sections = {_section(b) for b, taken in zip(blocks, chosen) if taken} - {None}
+        chosen = chosen | np.array([not sections.isdisjoint(b.holders) for b in blocks])
+        paragraphs = {b.path for b, taken in zip(blocks, chosen) if taken and b.prose and b.tags[-1] == "p"}
+        chosen = chosen | np.array([b.path in paragraphs for b in blocks])
+    # Short blocks between two parts of one element, and headings before a part.
+    at = np.flatnonzero(chosen)
+    for before, after in zip(at, at[1:]):
+        shared = [tag for tag, m, n in zip(blocks[before].tags, blocks[before].holders, blocks[after].holders) if m == n]
+        if not {*shared} <= {"html", "body"}:
+            chosen[before:after] = True
+    for k in range(len(blocks) - 2, -1, -1):
+        chosen[k] |= blocks[k].tags[-1] == "h1" or blocks[k].tags[-1] in HEADINGS and chosen[k + 1]
+    return " ".join(b.text for b, taken in zip(blocks, chosen) if taken)
+
+
+def _article(block: Piece) -> int:
+    """The outermost article element around a block."""
+    return next(n for tag, n in zip(block.tags, block.holders) if tag in ARTICLE)
+
+
+def _section(block: Piece) -> int | None:
+    """The element around a block that is more than a paragraph, list or table, if it is less than the page."""
+    return next((n for tag, n in zip(block.tags[::-1], block.holders[::-1]) if tag not in GROUPS and tag not in ("html", "body")), None)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

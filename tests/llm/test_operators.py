@@ -174,6 +174,13 @@ def test_article_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("<nav>a</nav>") == ""
 
 
+def test_article_without_an_article_element():
+    lead, text, item = "A lead, with a comma, and more.", "A paragraph, long enough, that ends here.", "An item, somewhat long, of the list; it goes on, and on."
+    page = f"""<html><body><div><p>{lead}</p></div><div><h2>Part</h2><p>{text}</p><p>{text}</p><ul>{f'<li>{item}</li>' * 6}</ul><p>Short</p></div>
+    <section><h2>Next</h2><p>{text}</p></section><div class="related"><p>{text}</p></div></body></html>"""
+    assert page_text.main_text(page) == " ".join([lead, "Part", text, text, *[item] * 6, "Short", "Next", text])
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     table = rng.normal(size=(400, 16)).round(3)
