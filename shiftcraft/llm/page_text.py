@@ -47,14 +47,17 @@ NOTICE = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|b
 TOKEN = re.compile(r"""<!--.*?(?:-->|$) | <[!?][^>]*(?:>|$) | <(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|$)""", re.S | re.X)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"""[.,;:!?…。，；：！？]""")
+# Names of parts that hold much prose and articles of their own, by others or about other things.
+OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|recommended|related|replies|respond)(?:$|[\s_-])", re.I)
+WRAPPED = 9   # times the prose outside it that an element named like a notice holds if it wraps the page
 SMOOTHING = np.array([0.25, 0.5, 0.25])
 
 
 class Piece:
-    """Text of one block: its path, the elements it hangs in, and its words."""
+    """Text of one block: its path, the elements it hangs in, those of them named like a notice, and its words."""
 
-    def __init__(self, path: str, holders: tuple[int, ...], text: str):
-        self.path, self.holders, self.text = path, holders, text
+    def __init__(self, path: str, holders: tuple[int, ...], named: tuple[int, ...], text: str):
+        self.path, self.holders, self.named, self.text = path, holders, named, text
         self.tags = path.split("/")
         self.marked = not ARTICLE.isdisjoint(self.tags)
         self.prose = len(text) if self.tags[-1] not in HEADINGS and PUNCTUATION.search(text) else 0
@@ -62,22 +65,24 @@ class Piece:
 
 def pieces(page: str) -> list[Piece]:
     """Blocks of text in page order, without those in elements that never hold the article."""
-    found, buffer = [], []
+    found, buffer, others = [], [], set()
     stack: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is skipped
+    named: set[int] = set()
     at = serial = 0
 
     def close_block() -> None:
         text = " ".join("".join(buffer).split())
         buffer.clear()
         if text and not (stack and stack[-1][2]):
-            found.append(Piece("/".join(t for t, _, _ in stack), tuple(n for _, n, _ in stack), text))
+            holders = tuple(n for _, n, _ in stack)
+            found.append(Piece("/".join(t for t, _, _ in stack), holders, tuple(n for n in holders if n in named), text))
 
     while True:
         token = TOKEN.search(page, at)
         buffer.append(html.unescape(page[at:token.start() if token else len(page)]))
         if not token:
             close_block()
-            return found
+            return without_notices(found, others)
         at = token.end()
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag or tag in INLINE and not NOTICE.search(_names(attributes)):
@@ -107,12 +112,47 @@ def pieces(page: str) -> list[Piece]:
                     break
         inside = any(t in ARTICLE for t, _, _ in stack)
         skipped = bool(stack and stack[-1][2]) or tag in ASIDE or tag == "header" and not inside \
-            or tag not in ("html", "body", *ARTICLE) and bool(NOTICE.search(_names(attributes))) \
             or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes))
         serial += 1
+        names = _names(attributes)
+        if tag not in ("html", "body", *ARTICLE) and NOTICE.search(names):
+            named.add(serial)
+            if OTHERS.search(names):
+                others.add(serial)
         stack.append((tag, serial, skipped))
 
 
+def without_notices(blocks: list[Piece], others: set[int]) -> list[Piece]:
+    """The blocks outside elements named like a notice, unless such an element wraps the article.
+
+    Layout wrappers carry names such as "has-sidebar". An element is one if it holds the page's
+    <main>, its only <article>, or nearly all prose. ``others`` are elements with comments and
+    the like; they count as wrappers only if they hold <main> or there is no prose elsewhere.
+    """
+    wrappers: set[int] = set()
+    while True:
+        clear, inside = [], {}
+        for b in blocks:
+            outermost = next((n for n in b.named if n not in wrappers), None)
+            (clear if outermost is None else inside.setdefault(outermost, [])).append(b)
+        prose, marked = sum(b.prose for b in clear), any(b.marked for b in clear)
+
+        def wraps(element: int, held: list[Piece]) -> bool:
+            starts = [b.tags[b.holders.index(element) + 1:] for b in held]
+            if any("main" in tags for tags in starts):
+                return True
+            if element in others:
+                return not prose and not marked and any(b.prose for b in held) and len(inside) == 1
+            return not marked and any("article" in tags for tags in starts) or sum(b.prose for b in held) > WRAPPED * prose
+
+        found = {element for element, held in inside.items() if wraps(element, held)}
+        if not found:
+            return clear
+        if not any(b.marked for n in found for b in inside[n]):  # of several, the one with the most prose
+            found = {max(found, key=lambda n: sum(b.prose for b in inside[n]))}
+        wrappers |= found
+
+
 def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
 

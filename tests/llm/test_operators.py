@@ -181,6 +181,14 @@ def test_article_without_an_article_element():
     assert page_text.main_text(page) == " ".join([lead, "Part", text, text, *[item] * 6, "Short", "Next", text])
 
 
+@pytest.mark.parametrize("name", ["site has-sidebar", "no-sidebar", "menu-open", "comments-open"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_layout_names_do_not_hide_the_article(name, tag):
+    page = f"""<html><body><a class="skip-link">Skip</a><div class="{name}"><{tag}><h1>Title</h1><p>First, long enough, sentence.</p><p>Second, with more.</p></{tag}>
+    <div class="sidebar"><p>Buy, now.</p></div><div id="comments"><article class="comment"><p>Nice, really nice, article.</p></article></div></div></body></html>"""
+    assert page_text.main_text(page) == "Title First, long enough, sentence. Second, with more."
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(0)
     table = rng.normal(size=(400, 16)).round(3)
