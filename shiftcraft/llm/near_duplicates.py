@@ -219,6 +219,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
-    """One document of each group stays, the one with the smallest key; documents without words stay too."""
-    kept = near_duplicate_groups(docs, key, text, threshold).filter("kept").select(F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, docs[key] == F.col("_kept"), "left_semi")
+    """One row of each group stays, the one with the smallest key; documents without words stay too.
+
+    Rows are told apart by a number of their own, so keys may be null (they come last) or repeat.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "_row", text, threshold).select("_row", "component_id")
+    order = F.struct(F.col(key).isNull().alias("_none"), F.col(key).alias("_key"), "_row")
+    kept = rows.select("_row", order.alias("_order")).join(groups, "_row").groupBy("component_id").agg(
+        F.min("_order").alias("_least"))
+    return rows.join(kept.select("_least._row"), "_row", "left_semi").select(*docs.columns)

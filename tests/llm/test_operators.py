@@ -67,6 +67,14 @@ def test_links_between_sets_apart_from_the_hub(spark):
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(10)
+    a, b, c = (prose(rng, 80) for _ in range(3))
+    rows = [(None, a, 1), (None, b, 2), (7, b, 3), (5, b, 4), (8, c, 5), (8, c, 5), (None, None, 6), (None, "", 7)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert kept.columns == ["doc_id", "text", "n"] and sorted(r.n for r in kept.collect()) == [1, 4, 5, 6, 7]
+
+
 def test_encoding_equals_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer
 
