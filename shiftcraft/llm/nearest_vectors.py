@@ -114,25 +114,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
 
     ``queries`` has the columns of ``vectors``; a query's own id is never its neighbour. Null,
     empty and zero vectors, vectors with null or non-finite components and vectors of another
-    length than the first of the sample take no part. Of rows with the same vector only the
+    length than the most common one take no part. Of rows with the same vector only the
     ``k + 1`` smallest ids can be among the nearest, so only those are compared. Repeated ids
     with equal vectors count once.
     """
     spark = vectors.sparkSession
     usable = (F.size(vector) > 0) & F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) \
         & F.exists(vector, lambda v: v != 0)
-    clean = lambda rows: rows.filter(F.coalesce(usable, F.lit(False))).select(
+    usable = F.coalesce(usable, F.lit(False))
+    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    common = vectors.filter(usable).groupBy(F.size(vector).alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if common is None:
+        return empty
+    width = common["width"]
+    clean = lambda rows: rows.filter(usable & (F.size(vector) == width)).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")).distinct()
     copies = Window.partitionBy("vector").orderBy("id")
     rows = materialize(clean(vectors).withColumn("_n", F.row_number().over(copies)).filter(F.col("_n") <= k + 1).drop("_n"))
     drawn = [r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if len(drawn) < 2:
         return empty
-    width = len(drawn[0])
-    unit = np.array([v for v in drawn if len(v) == width], dtype=np.float64)
+    unit = np.array(drawn, dtype=np.float64)
     unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
-    rows, cut = rows.filter(F.size("vector") == width), width // 2
+    cut = width // 2
     n = rows.count()
     centres = int(min(max(round((n / CELL_ROWS) ** 0.5), 1), MOST_CENTROIDS, len(unit)))
     centroids = [fit_centroids(unit[:, :cut], centres), fit_centroids(unit[:, cut:], centres)]
@@ -159,8 +163,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, key:
         return pa.array([walk(a, b, counts, share * n) for a, b in zip(first, second)], pa.list_(pa.int32()))
 
     places = spark.createDataFrame(pd.DataFrame({"cell": np.arange(len(counts), dtype=np.int32), "part": part_of, "splits": splits}))
-    asked = clean(queries).filter(F.size("vector") == width)
-    asked = materialize(asked.withColumn("cells", F.arrow_udf(cells_of, "array<int>")(F.col("vector"))))
+    asked = materialize(clean(queries).withColumn("cells", F.arrow_udf(cells_of, "array<int>")(F.col("vector"))))
     groups = max(1, -(-asked.count() // PART_ROWS))
     probes = (asked.select("id", F.explode("cells").alias("cell")).join(F.broadcast(places), "cell")
               .select("id", "cell", "part", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("split"))

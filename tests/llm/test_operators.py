@@ -213,6 +213,16 @@ def test_neighbours_match_brute_force(spark):
     assert got[got.query_id == 60].vec_id.tolist() == [7, 50, 51, 52, 53]
 
 
+def test_vectors_of_odd_length_do_not_displace_the_others(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(60)]
+    order = spark.createDataFrame(rows, "vec_id long, embedding array<double>").orderBy(F.xxhash64("vec_id")).first().vec_id
+    rows[order] = (order, [1.0, 2.0, 3.0])
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_vectors.nearest_neighbours(vectors, vectors, 3).collect()
+    assert len(got) == 59 * 3 and order not in {r.query_id for r in got} | {r.vec_id for r in got}
+
+
 def test_rules_separate_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, prose(rng, 60) if i % 3 else " ".join([rng.choice(WORDS) + "###"] * 60), int(i % 3 > 0)) for i in range(240)]
