@@ -22,12 +22,17 @@ from shiftcraft.llm.rule_ensemble import compiled, fit_rules, with_statistics
 from shiftcraft.llm.sharding import with_shards, with_slots
 from shiftcraft.llm.spans import without_repeated_spans
 from shiftcraft.llm.token_counts import count_tokens
+from shiftcraft.llm.url_rules import judge_urls
 from shiftcraft.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARDS = 40
 CONTEXT = 2048   # tokens that a training sequence holds
 
+# Verdict, host and path: what is decided for whole sites before telling addresses are looked for.
+SITES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+         ("block", "net", "/es/"), ("block", "net", "/fr/"))
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -109,3 +114,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take every web page, judged by its address, and the site rule that decided."""
+    return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), SITES).drop("url")
