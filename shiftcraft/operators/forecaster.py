@@ -2,7 +2,8 @@
 
 Labels are the future daily total divided by the origin's week median, so one
 pooled model serves areas of any size; predictions are multiplied back by the
-median and clamped at 0. No prediction is fed back as a lag.
+median and clamped at 0. No prediction is fed back as a lag. The boosted
+forecaster adds trees to the linear one, which is itself a strong forecast.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ SCALED = [f"slag_{k}" for k in range(1, 8)]
 FEATURES = (["weekday"] + WEEKDAY_FLAGS + SCALED + ["week_median", "is_holiday", "last_holiday", "next_holiday",
                                                     "last_holiday_weekday", "next_holiday_weekday"])
 
-# Boosted-tree settings. MLlib has no percentage-error loss; the weights in
-# fit_boosted make errors count relative to the day's size. Shallow trees with a
-# minimum leaf size keep the per-horizon models from overfitting short histories.
-BOOSTED_PARAMS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared", "seed": 7,
+# Boosted-tree settings. The trees correct the linear models, so few shallow ones are enough; a
+# minimum leaf size keeps them from overfitting short histories.
+BOOSTED_PARAMS = {"maxIter": 20, "maxDepth": 2, "stepSize": 0.1, "lossType": "squared", "seed": 7,
                   "minInstancesPerNode": 50, "maxBins": 64}
+SMALLEST_LABEL = 0.2   # relative to the week median; days below it weigh no more
 
 
 def feature_frame(rows: DataFrame) -> DataFrame:
@@ -46,15 +47,16 @@ def scoring_features(scoring: DataFrame, holidays: DataFrame, span_days: int) ->
     return feature_frame(with_holiday_features(rows, holidays, span_days))
 
 
-def _clamped(scaled_prediction: Column) -> Column:
-    """Back in orders, never below 0; null stays null (``greatest`` alone would turn it into 0)."""
-    orders = scaled_prediction * F.col("week_median")
-    return F.when(orders.isNotNull(), F.greatest(orders, F.lit(0.0)))
-
-
 def predict_linear(models: dict, rows: DataFrame) -> DataFrame:
-    """Add ``forecast``: max(0, model output x week median); null when a feature is null."""
-    return rows.withColumn("forecast", _clamped(least_squares.grouped_prediction(models, "horizon", FEATURES)))
+    """Add ``forecast``: max(0, model output x week median); null when a feature is null or the horizon has no model.
+
+    Whether there is a prediction follows from the features, so the long sum of terms stands in the plan once.
+    """
+    if not models:
+        return rows.withColumn("forecast", F.lit(None).cast("double"))
+    orders = least_squares.grouped_prediction(models, "horizon", FEATURES) * F.col("week_median")
+    predicted = _all_present() & F.col("horizon").isin(*models)
+    return rows.withColumn("forecast", F.when(predicted, F.greatest(orders, F.lit(0.0))))
 
 
 def daily_output(predicted: DataFrame) -> DataFrame:
@@ -84,25 +86,24 @@ def _assembled(df: DataFrame) -> DataFrame:
 
 
 def fit_boosted(examples: DataFrame, params: dict | None = None, parallelism: int = HORIZONS) -> dict:
-    """Seven boosted-tree models keyed by horizon, fitted concurrently.
+    """Seven models keyed by horizon: a linear one and boosted trees on what it leaves unexplained.
 
-    Squared errors are weighted by ``1 / label**2``, so the trees minimise the squared
-    percentage error. Each horizon's fit is an MLlib job over that horizon's examples; the seven
-    jobs run at once so their stages share the cluster. The examples are
-    persisted once for all seven fits.
+    MLlib has no percentage-error loss, so a day's error weighs the less the busier the day is. Each horizon's
+    trees are an MLlib job over that horizon's examples; the seven jobs run at once so their stages share the
+    cluster. The examples are persisted once for all seven fits.
     """
     from pyspark.ml.regression import GBTRegressor
     settings = dict(BOOSTED_PARAMS, **(params or {}))
-    data = _assembled(feature_frame(examples)).withColumn(
-        "weight", F.lit(1.0) / F.pow(F.greatest(F.abs(F.col("label")), F.lit(0.05)), 2)).select(
-        "horizon", "features", "label", "weight").persist()
+    linear = fit_linear(examples)
+    left = F.col("label") - least_squares.grouped_prediction(linear, "horizon", FEATURES)
+    data = _assembled(feature_frame(examples)).select(
+        "horizon", "features", left.alias("left"), (1 / F.greatest("label", F.lit(SMALLEST_LABEL))).alias("weight")).persist()
 
     def fit_one(h: int):
-        part = data.where(F.col("horizon") == h)
-        if part.isEmpty():
+        if h not in linear:
             return h, None
-        model = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", **settings).fit(part)
-        return h, model
+        part = data.where(F.col("horizon") == h)
+        return h, (linear[h], GBTRegressor(featuresCol="features", labelCol="left", weightCol="weight", **settings).fit(part))
 
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -112,15 +113,16 @@ def fit_boosted(examples: DataFrame, params: dict | None = None, parallelism: in
 
 
 def predict_boosted(models: dict, rows: DataFrame) -> DataFrame:
-    """Add ``forecast`` from each horizon's boosted model; null where a feature is null or nothing was there to train on."""
+    """Add ``forecast`` from each horizon's models; null where a feature is null or nothing was there to train on."""
     assembled = _assembled(rows)
     parts = []
     for h, model in sorted(models.items()):
         part = assembled.where(F.col("horizon") == h)
-        scored = model.transform(part) if model else part.withColumn("prediction", F.lit(None).cast("double"))
-        parts.append(scored.withColumn("forecast", _clamped(F.col("prediction"))).drop("prediction", "features"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        if model is None:
+            parts.append(part.withColumn("forecast", F.lit(None).cast("double")).drop("features"))
+            continue
+        linear, trees = model
+        orders = (F.col("prediction") + least_squares.prediction(linear, FEATURES)) * F.col("week_median")
+        parts.append(trees.transform(part).withColumn("forecast", F.greatest(orders, F.lit(0.0))).drop("prediction", "features"))
     incomplete = rows.where(~_all_present()).withColumn("forecast", F.lit(None).cast("double"))
-    return out.unionByName(incomplete)
+    return reduce(DataFrame.unionByName, [*parts, incomplete])

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 # The partial sums run inside Python workers; ship this module's code with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Eigenvalues of the centred Gram matrix below this share of the largest are
-# treated as exact zeros (collinear directions).
+# Eigenvalues of the centred Gram matrix, its columns at one scale, below this share
+# of the largest are treated as exact zeros (collinear directions).
 RCOND = 1e-11
 
 
@@ -95,16 +95,26 @@ def fit(df: DataFrame, features: Sequence[str], label: str, group: str | None =
 
 
 def min_norm_solve(gram: np.ndarray, rhs: np.ndarray, rcond: float = RCOND) -> np.ndarray:
-    """Minimum-norm solution of the normal equations ``gram @ x = rhs``."""
+    """Minimum-norm solution of the normal equations ``gram @ x = rhs``.
+
+    Which directions are collinear is decided with all columns at one scale, so a column of large numbers
+    does not hide the others. The solution found there is then freed of its part along those directions, in
+    the columns' own units.
+    """
     if gram.size == 0:
         return np.zeros(0)
-    values, vectors = np.linalg.eigh(gram)
-    top = values.max() if values.size else 0.0
-    if top <= 0:
+    scale = np.sqrt(np.diag(gram))
+    used = scale > 0
+    if not used.any():
         return np.zeros(len(rhs))
-    keep = values > rcond * top
-    proj = vectors[:, keep].T @ rhs
-    return vectors[:, keep] @ (proj / values[keep])
+    scale = scale[used]
+    values, vectors = np.linalg.eigh(gram[np.ix_(used, used)] / np.outer(scale, scale))
+    keep = values > rcond * values.max()
+    found = vectors[:, keep] @ ((vectors[:, keep].T @ (rhs[used] / scale)) / values[keep]) / scale
+    free, _ = np.linalg.qr(vectors[:, ~keep] / scale[:, None])
+    out = np.zeros(len(rhs))
+    out[used] = found - free @ (free.T @ found)
+    return out
 
 
 def prediction(model: Mapping[str, float], features: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from ..operators import features as feat
 from ..operators import forecaster as fc
 from ..operators import metrics
 from ..operators.hourly import share_profile, split_daily
+from ..operators.panel import between_days
 from ..session import materialize
 from .inputs import Inputs
 
@@ -21,23 +23,25 @@ def _span(inputs: Inputs) -> int:
     return inputs.bounds.span_days + 2 * feat.HORIZONS
 
 
-def _examples(inputs: Inputs, lagged: DataFrame) -> DataFrame:
+def training_examples(inputs: Inputs, lagged: DataFrame) -> DataFrame:
+    """Examples of all horizons from a table of lags and leads."""
     return feat.training_examples(lagged, inputs.holidays, _span(inputs))
 
 
-def _scoring_rows(inputs: Inputs) -> DataFrame:
+def scoring_rows(inputs: Inputs) -> DataFrame:
+    """The rows that next week's forecast is made from, one per area and horizon."""
     scoring = feat.scoring_rows(inputs.daily, inputs.latest_day)
     return fc.scoring_features(scoring, inputs.holidays, _span(inputs))
 
 
 def linear_daily_of(inputs: Inputs) -> DataFrame:
-    models = fc.fit_linear(_examples(inputs, feat.lag_lead(inputs.daily)))
-    return fc.daily_output(fc.predict_linear(models, _scoring_rows(inputs)))
+    models = fc.fit_linear(training_examples(inputs, feat.lag_lead(inputs.daily)))
+    return fc.daily_output(fc.predict_linear(models, scoring_rows(inputs)))
 
 
 def boosted_daily_of(inputs: Inputs, params: dict | None = None) -> DataFrame:
-    models = fc.fit_boosted(_examples(inputs, feat.lag_lead(inputs.daily)), params)
-    return fc.daily_output(fc.predict_boosted(models, _scoring_rows(inputs)))
+    models = fc.fit_boosted(training_examples(inputs, feat.lag_lead(inputs.daily)), params)
+    return fc.daily_output(fc.predict_boosted(models, scoring_rows(inputs)))
 
 
 def hourly_of(inputs: Inputs, daily: DataFrame) -> DataFrame:
@@ -58,11 +62,12 @@ def linear_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_of(inputs, linear_daily_of(inputs))
 
 
-def _holdout(inputs: Inputs):
+def holdout(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Training examples of the older side, and the recent origins with known actuals to judge forecasts on."""
     split = materialize(feat.holdout_split(inputs.daily, inputs.latest_day))
     train = split.where(F.col("side") == "train")
     valid = split.where(F.col("side") == "valid")
-    return _examples(inputs, train), fc.holdout_rows(valid, inputs.holidays, _span(inputs))
+    return training_examples(inputs, train), fc.holdout_rows(valid, inputs.holidays, _span(inputs))
 
 
 def _mape(predicted: DataFrame) -> DataFrame:
@@ -72,27 +77,31 @@ def _mape(predicted: DataFrame) -> DataFrame:
 
 def linear_forecast_holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of the seven linear models trained on the training side only."""
-    examples, valid = _holdout(Inputs(spark, data_dir))
+    examples, valid = holdout(Inputs(spark, data_dir))
     return _mape(fc.predict_linear(fc.fit_linear(examples), valid))
 
 
-def _hourly_backtest(inputs: Inputs, fit: Callable, predict: Callable) -> DataFrame:
-    """Hourly error over holdout origins except the latest, of models trained on the training side.
-
-    Each valid origin is forecast for its seven days, the days are split into
-    hours by the shares of the origin's own last seven days, and the hours are
-    judged against actual hourly orders, as the naive backtest does.
-    """
+def holdout_forecasts(inputs: Inputs, fit: Callable, predict: Callable) -> tuple[DataFrame, DataFrame]:
+    """The recent origins, and their daily forecasts for seven days by models trained on the older side."""
     split = materialize(feat.holdout_split(inputs.daily, inputs.latest_day))
-    train = split.where(F.col("side") == "train")
     valid = split.where(F.col("side") == "valid")
-    models = fit(_examples(inputs, train))
+    models = fit(training_examples(inputs, split.where(F.col("side") == "train")))
     rows = fc.scoring_features(valid.withColumn("weekday", F.weekday("origin")).withColumn(
         "scaled_lags", F.array(*[F.try_divide(F.col(c), F.col("week_median")) for c in feat.LAGS])),
         inputs.holidays, _span(inputs))
-    daily = predict(models, rows).select(AREA, "origin", F.col("target_day").alias("day"),
-                                         F.col("forecast").alias("daily_forecast"))
-    return metrics.hourly_backtest(inputs.clean_orders, valid, inputs.latest_day, inputs.bounds.areas, daily)
+    return valid, predict(models, rows).select(AREA, "origin", F.col("target_day").alias("day"), F.col("forecast").alias("daily_forecast"))
+
+
+def _hourly_backtest(inputs: Inputs, fit: Callable, predict: Callable) -> DataFrame:
+    """Hourly error over holdout origins except the latest.
+
+    Each origin's seven daily forecasts are split into hours by the shares of its own last seven days, and the
+    hours are judged against actual hourly orders, as the naive backtest does. Shares and actuals both need the
+    clean hours of the last three weeks, which are written once.
+    """
+    valid, daily = holdout_forecasts(inputs, fit, predict)
+    recent = materialize(inputs.clean_orders.where(between_days(inputs.latest_day - dt.timedelta(days=21), inputs.latest_day)))
+    return metrics.hourly_backtest(recent, valid, inputs.latest_day, inputs.bounds.areas, daily)
 
 
 def linear_hourly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +121,7 @@ def boosted_daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_forecast_holdout_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of the boosted forecaster next to the naive and linear ones, per horizon and overall."""
-    examples, valid = _holdout(Inputs(spark, data_dir))
+    examples, valid = holdout(Inputs(spark, data_dir))
     valid = materialize(valid)
     boosted = _mape(fc.predict_boosted(fc.fit_boosted(examples), valid)).withColumn("model", F.lit("boosted"))
     linear = _mape(fc.predict_linear(fc.fit_linear(examples), valid)).withColumn("model", F.lit("linear"))

@@ -22,7 +22,7 @@ def csv_inputs(spark: SparkSession, orders_csv: str, partners_delays_csv: str,
     """Inputs over the two CSV histories (read with explicit schemas)."""
     return Inputs.from_frames(spark, f"csv:{orders_csv}|{partners_delays_csv}",
                               read_orders_csv(spark, orders_csv), read_partners_delays_csv(spark, partners_delays_csv),
-                              holidays)
+                              holidays, files=[orders_csv, partners_delays_csv])
 
 
 def plan_week_from_csv(spark: SparkSession, orders_csv: str, partners_delays_csv: str, model: str = "boosted",
@@ -36,9 +36,9 @@ def plan_week_from_csv(spark: SparkSession, orders_csv: str, partners_delays_csv
 
 
 def exported_histories(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Paths of both clean histories as CSV, written unless they already are for the newest load."""
+    """Paths of both clean histories as CSV, written unless they already are for the feeds' present files."""
     inputs, store = Inputs(spark, data_dir), TableStore(spark)
-    key = fingerprint(data=data_dir, loaded=inputs.newest_load, use="planning")
+    key = fingerprint(data=data_dir, state=inputs.state, use="planning")
     paths = [store.latest_path(name, key) for name in ("orders_csv", "partners_delays_csv")]
     return tuple(paths) if all(paths) else export_history(store, inputs.clean_orders, inputs.clean_couriers, key)
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.calendar import ntz
 from ..operators import cleaning, panel
 from ..operators.areas import current_areas
 from ..sources import tables
 from ..sources.calendar import default_holidays
+from ..sources.manifest import days_state, files_state
 
 
 class Inputs:
@@ -24,17 +27,40 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.files = [tables.table_path(data_dir, name) for name in ("area_hour_orders", "area_hour_couriers")]
+        self.run_at: dt.datetime | None = None
         self._from_frames = False
 
+    def known_at(self, run_at: dt.datetime) -> "Inputs":
+        """The same feeds as a plan made at ``run_at`` saw them: rows loaded by then, of hours before that day.
+
+        Both filters reach the scan. Rows loaded later never change what is returned.
+        """
+        past = Inputs(self.spark, self.data_dir)
+        past.run_at = run_at
+        midnight = dt.datetime.combine(run_at.date(), dt.time())
+        seen = (F.col("loaded_at") <= ntz(run_at)) & (F.col("hour_ts") < ntz(midnight))
+        past.__dict__.update(orders_raw=self.orders_raw.where(seen), couriers_raw=self.couriers_raw.where(seen), holidays=self.holidays)
+        return past
+
+    def with_daily(self, daily: DataFrame) -> "Inputs":
+        """The same history and calendar with another daily series, such as that of whole cities."""
+        other = Inputs(self.spark, self.data_dir)
+        other.__dict__.update(bounds=self.bounds, holidays=self.holidays, daily=daily)
+        return other
+
     @classmethod
     def from_frames(cls, spark: SparkSession, source: str, clean_orders: DataFrame,
-                    clean_couriers: DataFrame | None = None, holidays: DataFrame | None = None) -> "Inputs":
+                    clean_couriers: DataFrame | None = None, holidays: DataFrame | None = None,
+                    files: list[str] | None = None) -> "Inputs":
         """Inputs over histories that are already clean (one row per area and hour).
 
-        ``source`` names where they came from; saved stages are keyed by it.
+        ``source`` names where they came from and ``files`` are the files or folders that they
+        are read from. Saved stages are reused while neither changes; without ``files`` they never are.
         Without a holiday table, the default calendar of the history's years is used.
         """
         inputs = cls(spark, source)
+        inputs.files = files or []
         inputs._from_frames = True
         inputs.__dict__["clean_orders"] = clean_orders
         if clean_couriers is not None:
@@ -91,12 +117,10 @@ class Inputs:
         return self.bounds.latest_day
 
     @cached_property
-    def newest_load(self) -> dt.datetime | None:
-        """When the newest row of either feed was loaded; histories given as frames have no load times."""
-        if self._from_frames:
-            return None
-        loads = self.orders_raw.select("loaded_at").union(self.couriers_raw.select("loaded_at"))
-        return loads.agg(F.max("loaded_at")).first()[0]
+    def state(self) -> str:
+        """Changes when a file of either history or a day of the holiday calendar does."""
+        files = files_state(self.spark, *self.files) if self.files else uuid.uuid4().hex
+        return f"{files}-{days_state(self.holidays)}-{self.run_at or 'now'}"
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -1,9 +1,9 @@
 """The whole weekly plan: forecast, staff and roster next week, reusing saved stages.
 
-Each stage result is written to the versioned store under a key made of the
-input folder, the latest day, the newest load and the stage parameters. A stage is rerun only
-when no complete table exists for its key, so a run stopped after the forecast
-resumes at staffing, and a rerun with the same inputs returns the same rows.
+Each stage result is written to the versioned store under a key made of the input folder, the
+state of its files and holiday calendar, and the stage parameters. A stage is rerun only when no
+complete table exists for its key, so a run stopped after the forecast resumes at staffing, and a
+rerun with the same inputs returns the same rows. Changed input files or days off give a new plan.
 """
 
 from __future__ import annotations
@@ -42,8 +42,7 @@ class WeeklyPlan:
         self.store = TableStore(spark)
 
     def key(self, stage: str) -> str:
-        params = {"data": self.data_dir, "latest_day": self.inputs.latest_day,
-                  "loaded": self.inputs.newest_load, "model": self.model, "stage": stage,
+        params = {"data": self.data_dir, "state": self.inputs.state, "model": self.model, "stage": stage,
                   "workers": f"{MIN_WORKERS}..{MAX_WORKERS}", "max_delay": MAX_DELAY}
         if self.model == "boosted":
             params.update(fc.BOOSTED_PARAMS)
