@@ -172,9 +172,6 @@ def _key(data_dir: str, **params) -> str:
     return fingerprint(data=data_dir, **params)
 
 
-LOAD_BATCH = "%Y%m%d%H%M%S%f"  # names of merged batches, in load order
-
-
 def clean_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the order feed, quarantine bad rows and write the clean hourly demand history."""
     inputs = Inputs(spark, data_dir)
@@ -207,25 +204,27 @@ def upsert_late_order_loads(spark: SparkSession, data_dir: str, cutoff: dt.datet
                             batches: int = 1) -> DataFrame:
     """Store the history as of ``cutoff``, then merge every later load into it by area and hour.
 
-    A batch is named by the newest load time it covers. A run merges what was loaded
-    after the newest stored batch, in ``batches`` slices of load time, so a feed that
-    has grown and a run that was stopped both end at the full rebuild, whatever the
-    slicing.
+    How far the merge has come is noted after each batch. A run goes on from there, in ``batches`` slices of
+    load time, so a feed that has grown and a run that was stopped both end at the full rebuild, whatever the
+    slicing. Rows merged twice change nothing.
     """
     inputs = Inputs(spark, data_dir)
-    store = _store(spark)
-    table = order_table(spark, f"{store.root}/order_history_versions/{_key(data_dir, cutoff=cutoff)}")
+    store, key = _store(spark), _key(data_dir, cutoff=cutoff)
+    table = order_table(spark, f"{store.root}/order_history_versions/{key}")
     valid = cleaning.valid_orders(inputs.orders_raw)
-    if table.last_batch() is None:
-        table.append(cleaning.resolve_orders(valid.where(F.col("loaded_at") <= ntz(cutoff)), keep_loaded_at=True),
-                     cutoff.strftime(LOAD_BATCH))
-    merged = dt.datetime.strptime(table.last_batch(), LOAD_BATCH)
+
+    def merge(rows: DataFrame, until: dt.datetime) -> None:
+        table.write(cleaning.resolve_orders(rows, keep_loaded_at=True), until.strftime("%Y%m%d%H%M%S%f"))
+        store.write(spark.createDataFrame([(until,)], "until timestamp_ntz"), "merged_until", key)
+
+    if not store.is_complete("merged_until", key):
+        merge(valid.where(F.col("loaded_at") <= ntz(cutoff)), cutoff)
+    merged = store.read("merged_until", key).first()[0]
     last = valid.agg(F.max("loaded_at")).first()[0]
     if last is not None and last > merged:
         bounds = [merged + (last - merged) / batches * i for i in range(batches)] + [last]
         for lo, hi in zip(bounds[:-1], bounds[1:]):
-            window = valid.where((F.col("loaded_at") > ntz(lo)) & (F.col("loaded_at") <= ntz(hi)))
-            table.append(cleaning.resolve_orders(window, keep_loaded_at=True), hi.strftime(LOAD_BATCH))
+            merge(valid.where((F.col("loaded_at") > ntz(lo)) & (F.col("loaded_at") <= ntz(hi))), hi)
     return table.read().select("delivery_area_id", "hour_ts", "orders_cnt")
 
 

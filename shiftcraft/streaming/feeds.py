@@ -2,10 +2,9 @@
 
 A feed is a folder (or a single Parquet file) that grows with new export files.
 It is read with an explicit schema; each micro-batch goes to ``foreachBatch``,
-which quarantines invalid rows and upserts the batch's winners into a
-``MergeTable`` keyed by area and hour. Both writes are keyed by the batch id and
-skipped when already complete, so Spark's checkpoint plus these idempotent
-writes make a restart neither lose nor repeat rows.
+which quarantines invalid rows and adds the batch's winners to a history by area
+and hour. Spark's checkpoint repeats a batch that was not finished, and a repeated
+batch replaces its own rows, so a restart neither loses nor repeats any.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ..functions.calendar import day_of
 from ..operators import cleaning
 from ..sources import schemas
-from ..sources.merge_table import MergeTable
+from ..sources.batch_table import BatchTable
 from ..sources.store import HadoopFiles
 
 KEY = ["delivery_area_id", "hour_ts"]
@@ -43,45 +42,39 @@ def hour_day(df: DataFrame) -> Column:
     return day_of(df["hour_ts"])
 
 
-def order_table(spark: SparkSession, root: str) -> MergeTable:
-    return MergeTable(spark, root, ORDER_VERSIONS,
-                      resolve=lambda log: cleaning.resolve_orders(log, keep_loaded_at=True), day_of=hour_day)
+def batch_name(epoch: int) -> str:
+    """Names of a stream's batches sort in their order."""
+    return f"{epoch:012d}"
 
 
-def courier_table(spark: SparkSession, root: str) -> MergeTable:
-    return MergeTable(spark, root, COURIER_VERSIONS,
-                      resolve=lambda log: cleaning.resolve_couriers(log, keep_loaded_at=True), day_of=hour_day)
+def order_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, ORDER_VERSIONS, lambda rows: cleaning.resolve_orders(rows, keep_loaded_at=True), hour_day)
 
 
-def quarantine_table(spark: SparkSession, root: str) -> MergeTable:
-    """Invalid rows, kept apart from clean data; every occurrence is kept."""
-    return MergeTable(spark, root, QUARANTINE, resolve=lambda log: log.select(*QUARANTINE.fieldNames()),
-                      day_of=hour_day, partitioned=False)
+def courier_table(spark: SparkSession, root: str) -> BatchTable:
+    return BatchTable(spark, root, COURIER_VERSIONS, lambda rows: cleaning.resolve_couriers(rows, keep_loaded_at=True), hour_day)
 
 
-def latest_by_segment(key: list[str], columns: list[str]):
-    """Resolution for derived tables: per key, the row written by the newest batch."""
-    def resolve(log: DataFrame) -> DataFrame:
-        best = log.groupBy(*key).agg(F.max(F.struct("segment", *columns)).alias("b"))
-        return best.select(*key, *[F.col(f"b.{c}").alias(c) for c in columns])
-    return resolve
+def side_table(spark: SparkSession, root: str, schema: StructType) -> BatchTable:
+    """Rows kept apart from clean data, such as invalid ones; every occurrence is kept."""
+    return BatchTable(spark, root, schema, lambda rows: rows.select(*schema.fieldNames()))
 
 
-def upsert_orders(batch: DataFrame, epoch: int, table: MergeTable, quarantine: MergeTable) -> DataFrame:
-    """Quarantine the batch's invalid order rows and upsert its winners; returns the winners."""
+def upsert_orders(batch: DataFrame, name: str, table: BatchTable, quarantine: BatchTable) -> DataFrame:
+    """Quarantine the batch's invalid order rows and add its winners to the history; returns the winners."""
     flagged = batch.withColumn("reason", cleaning.order_rejection_reason())
-    quarantine.append(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("orders")), epoch)
+    quarantine.write(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("orders")), f"{name}-orders")
     winners = cleaning.resolve_orders(flagged.where(F.col("reason").isNull()), keep_loaded_at=True)
-    table.append(winners, epoch)
+    table.write(winners, name)
     return winners
 
 
-def upsert_couriers(batch: DataFrame, epoch: int, table: MergeTable, quarantine: MergeTable) -> DataFrame:
-    """Quarantine the batch's invalid courier rows and upsert its winners; returns the winners."""
+def upsert_couriers(batch: DataFrame, name: str, table: BatchTable, quarantine: BatchTable) -> DataFrame:
+    """Quarantine the batch's invalid courier rows and add its winners to the history; returns the winners."""
     flagged = batch.withColumn("reason", cleaning.courier_rejection_reason())
-    quarantine.append(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("couriers")), epoch)
+    quarantine.write(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("couriers")), f"{name}-couriers")
     winners = cleaning.resolve_couriers(flagged.where(F.col("reason").isNull()), keep_loaded_at=True)
-    table.append(winners, epoch)
+    table.write(winners, name)
     return winners
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,12 +22,13 @@ from ..functions.calendar import day_of, hours_between
 from ..operators import cleaning
 from ..operators import staffing as st
 from ..sources import schemas
-from ..sources.merge_table import MergeTable
+from ..sources.batch_table import BatchTable, newest_batch
 from . import feeds
 
 KEY = feeds.KEY
 AREA = "delivery_area_id"
 LATE_HOURS = 48
+FINISHED = "total"   # the one batch of a finished day
 MAX_DELAY = 0.05
 
 STAFFING = StructType([
@@ -47,19 +48,7 @@ ALERTS = StructType([
     StructField("active", schemas.REQUIRED_COURIERS["feasible"].dataType),
 ])
 
-DAILY = StructType([schemas.CLEAN_ORDERS["delivery_area_id"], StructField("orders", LongType()),
-                    StructField("hours", LongType())])
-
-
-# Batch segments a merge-on-read table may collect before a drained run folds them into a base.
-MAX_SEGMENTS = 64
-
-
-def maintain(*tables: MergeTable, max_segments: int = MAX_SEGMENTS) -> None:
-    """Compact tables whose live segments exceed ``max_segments`` (reads then start from the base)."""
-    for table in tables:
-        if len(table.live_segments()) > max_segments:
-            table.compact()
+DAILY = StructType([schemas.CLEAN_ORDERS["delivery_area_id"], StructField("orders", LongType()), StructField("hours", LongType())])
 
 
 def _run(stream: DataFrame, handle, checkpoint: str, available_now: bool = True):
@@ -93,15 +82,12 @@ class OrderHistoryStream:
         self.spark = spark
         self.root = root
         self.history = feeds.order_table(spark, f"{root}/history")
-        self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
+        self.quarantine = feeds.side_table(spark, f"{root}/quarantine", feeds.QUARANTINE)
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.ORDERS_FEED, max_files_per_trigger)
-        handle = _persisted(lambda b, e: feeds.upsert_orders(b, e, self.history, self.quarantine))
-        query = _run(stream, handle, f"{self.root}/checkpoint", available_now)
-        if available_now:
-            maintain(self.history, self.quarantine)
-        return query
+        handle = _persisted(lambda b, e: feeds.upsert_orders(b, feeds.batch_name(e), self.history, self.quarantine))
+        return _run(stream, handle, f"{self.root}/checkpoint", available_now)
 
     def table(self) -> DataFrame:
         return self.history.read().select(*KEY, "orders_cnt")
@@ -114,15 +100,12 @@ class CourierHistoryStream:
         self.spark = spark
         self.root = root
         self.history = feeds.courier_table(spark, f"{root}/history")
-        self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
+        self.quarantine = feeds.side_table(spark, f"{root}/quarantine", feeds.QUARANTINE)
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.COURIERS_FEED, max_files_per_trigger)
-        handle = _persisted(lambda b, e: feeds.upsert_couriers(b, e, self.history, self.quarantine))
-        query = _run(stream, handle, f"{self.root}/checkpoint", available_now)
-        if available_now:
-            maintain(self.history, self.quarantine)
-        return query
+        handle = _persisted(lambda b, e: feeds.upsert_couriers(b, feeds.batch_name(e), self.history, self.quarantine))
+        return _run(stream, handle, f"{self.root}/checkpoint", available_now)
 
     def table(self) -> DataFrame:
         return self.history.read().select(*KEY, "partners_cnt", "delay_rate")
@@ -142,43 +125,37 @@ class JoinedFeedsStream:
         self.root = root
         self.orders = feeds.order_table(spark, f"{root}/orders")
         self.couriers = feeds.courier_table(spark, f"{root}/couriers")
-        self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
-        self.joined = MergeTable(spark, f"{root}/staffing", STAFFING,
-                                 feeds.latest_by_segment(KEY, STAFFING.fieldNames()[2:]), feeds.hour_day)
-        self.alerts = MergeTable(spark, f"{root}/alerts", ALERTS,
-                                 feeds.latest_by_segment(KEY, ALERTS.fieldNames()[2:]), feeds.hour_day,
-                                 partitioned=False)
+        self.quarantine = feeds.side_table(spark, f"{root}/quarantine", feeds.QUARANTINE)
+        self.joined = BatchTable(spark, f"{root}/staffing", STAFFING, newest_batch(KEY, STAFFING.fieldNames()[2:]), feeds.hour_day)
+        self.alerts = BatchTable(spark, f"{root}/alerts", ALERTS, newest_batch(KEY, ALERTS.fieldNames()[2:]))
 
     def _joined_rows(self, touched: DataFrame, days: list[dt.date]) -> DataFrame:
         o = self.orders.read(days).join(touched, KEY, "left_semi").select(*KEY, "orders_cnt")
         c = self.couriers.read(days).join(touched, KEY, "left_semi").select(*KEY, "partners_cnt", "delay_rate")
         return st.feature_history(o, c)
 
-    def _alert_rows(self, joined: DataFrame, days: list[dt.date]) -> DataFrame:
-        """Alerts of the touched hours, plus retractions of earlier alerts they cleared."""
+    def _alert_rows(self, joined: DataFrame, before: DataFrame) -> DataFrame:
+        """Alerts of the touched hours, plus retractions of those that ``before`` still raised."""
+        def raised(rows: DataFrame) -> Column:
+            return F.coalesce((rows["orders_cnt"] > 0) & (rows["delay_rate"] > MAX_DELAY), F.lit(False))
+
         now = joined.select(
             *KEY, F.col("orders_cnt").cast("long").alias("orders_cnt"), "partners_cnt", "delay_rate",
-            F.bround(F.col("orders_cnt") * F.col("delay_rate"), 0).cast("long").alias("late_orders"),
-            ((F.col("orders_cnt") > 0) & (F.col("delay_rate") > MAX_DELAY)).alias("active"))
-        now = now.withColumn("active", F.coalesce("active", F.lit(False)))
-        before = self.alerts.read(days).where(F.col("active")).select(*KEY, F.lit(True).alias("was"))
-        return (now.join(before, KEY, "left")
-                .where(F.col("active") | F.col("was").isNotNull()).drop("was"))
+            F.bround(F.col("orders_cnt") * F.col("delay_rate"), 0).cast("long").alias("late_orders"), raised(joined).alias("active"))
+        was = before.where(raised(before)).select(*KEY, F.lit(True).alias("was"))
+        return now.join(was, KEY, "left").where(F.col("active") | F.col("was").isNotNull()).drop("was")
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        if self.joined.has_batch(epoch) and self.alerts.has_batch(epoch):
-            return
-        o = feeds.upsert_orders(feeds.order_rows(batch), f"{epoch:012d}-o", self.orders, self.quarantine)
-        c = feeds.upsert_couriers(feeds.courier_rows(batch), f"{epoch:012d}-c", self.couriers, self.quarantine)
+        name = feeds.batch_name(epoch)
+        o = feeds.upsert_orders(feeds.order_rows(batch), name, self.orders, self.quarantine)
+        c = feeds.upsert_couriers(feeds.courier_rows(batch), name, self.couriers, self.quarantine)
         touched = o.select(*KEY).unionByName(c.select(*KEY)).distinct().persist()
         try:
             days = _touched_days(touched)
-            if not days:
-                return
             joined = self._joined_rows(touched, days).persist()
             try:
-                self.alerts.append(self._alert_rows(joined, days), epoch)
-                self.joined.append(joined, epoch)
+                self.alerts.write(self._alert_rows(joined, self.joined.read(days, before=name)), name)
+                self.joined.write(joined, name)
             finally:
                 joined.unpersist()
         finally:
@@ -187,10 +164,7 @@ class JoinedFeedsStream:
     def run(self, orders_path: str, couriers_path: str, max_files_per_trigger: int | None = None,
             available_now: bool = True):
         stream = feeds.combined_feeds(self.spark, orders_path, couriers_path, max_files_per_trigger)
-        query = _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
-        if available_now:
-            maintain(self.orders, self.couriers, self.quarantine, self.joined, self.alerts)
-        return query
+        return _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
 
     def staffing(self) -> DataFrame:
         return self.joined.read().select(*STAFFING.fieldNames())
@@ -202,11 +176,9 @@ class JoinedFeedsStream:
 class DailyOrdersStream:
     """Daily totals that count rows arriving within ``late_hours`` of their hour.
 
-    A row later than that goes to a side table instead. Because counted rows are
-    at most ``late_hours`` late, a batch only touches days that are still open
-    (within ``late_hours`` plus a day of the newest load), so the history it
-    reads per batch is bounded; an area-day is final ``late_hours`` after its
-    last hour.
+    A row later than that goes to a side table instead. So a day is finished ``late_hours`` after its last hour.
+    Its totals are then written once, and its hours are not read again. Only the few days still open are added up
+    when the totals are read. Should files arrive out of order and touch a finished day, it is written anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, late_hours: int = LATE_HOURS):
@@ -214,44 +186,42 @@ class DailyOrdersStream:
         self.root = root
         self.late_hours = late_hours
         self.counted = feeds.order_table(spark, f"{root}/counted")
-        self.late = MergeTable(spark, f"{root}/late_rows", schemas.ORDERS_FEED,
-                               lambda log: log.select(*schemas.ORDERS_FEED.fieldNames()), feeds.hour_day,
-                               partitioned=False)
-        self.quarantine = feeds.quarantine_table(spark, f"{root}/quarantine")
-        self.daily = MergeTable(spark, f"{root}/daily", DAILY,
-                                feeds.latest_by_segment([AREA, "day"], ["orders", "hours"]), lambda df: df["day"],
-                                partitioned=False)
+        self.late = feeds.side_table(spark, f"{root}/late_rows", schemas.ORDERS_FEED)
+        self.quarantine = feeds.side_table(spark, f"{root}/quarantine", feeds.QUARANTINE)
+        self.finished = BatchTable(spark, f"{root}/finished", DAILY, lambda rows: rows.drop("batch"), lambda rows: rows["day"])
+
+    def _totals(self, days: list[dt.date]) -> DataFrame:
+        return (self.counted.read(days).groupBy(AREA, day_of("hour_ts").alias("day"))
+                .agg(F.sum("orders_cnt").alias("orders"), F.count(F.lit(1)).alias("hours")))
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        if self.daily.has_batch(epoch):
-            return
+        name = feeds.batch_name(epoch)
         flagged = batch.withColumn("reason", cleaning.order_rejection_reason())
-        self.quarantine.append(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("orders")), epoch)
+        self.quarantine.write(flagged.where(F.col("reason").isNotNull()).withColumn("source", F.lit("orders")), name)
         valid = flagged.where(F.col("reason").isNull())
         in_time = hours_between("hour_ts", "loaded_at") <= self.late_hours
-        self.late.append(valid.where(~in_time), epoch)
+        self.late.write(valid.where(~in_time), name)
         winners = cleaning.resolve_orders(valid.where(in_time), keep_loaded_at=True)
-        self.counted.append(winners, epoch)
-        days = _touched_days(winners)
-        if not days:
-            self.daily.append(self.spark.createDataFrame([], "delivery_area_id long, day date, orders long, hours long"),
-                              epoch)
+        self.counted.write(winners, name)
+        newest = valid.agg(F.max("loaded_at")).first()[0]
+        if newest is None:
             return
-        areas = winners.select(AREA).distinct()
-        totals = (self.counted.read(days).join(areas, AREA, "left_semi")
-                  .groupBy(AREA, day_of("hour_ts").alias("day"))
-                  .agg(F.sum("orders_cnt").alias("orders"), F.count(F.lit(1)).alias("hours")))
-        self.daily.append(totals, epoch)
+        last = (newest - dt.timedelta(hours=self.late_hours)).date()  # rows of earlier days would now be late
+        done = set(self.finished.days())
+        again = done.intersection(_touched_days(winners)) if done else set()
+        days = sorted({d for d in self.counted.days() if d < last} - done | again)
+        if days:
+            self.finished.write(self._totals(days), FINISHED)
 
     def run(self, feed_path: str, max_files_per_trigger: int | None = None, available_now: bool = True):
         stream = feeds.read_feed(self.spark, feed_path, schemas.ORDERS_FEED, max_files_per_trigger)
-        query = _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
-        if available_now:
-            maintain(self.counted, self.late, self.quarantine, self.daily)
-        return query
+        return _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
 
     def table(self) -> DataFrame:
-        return self.daily.read().select(AREA, "day", "orders", "hours")
+        """Totals per area and day: those of finished days as written, those of open days added up now."""
+        open_days = sorted(set(self.counted.days()) - set(self.finished.days()))
+        columns = [AREA, "day", "orders", "hours"]
+        return self.finished.read().select(*columns).unionByName(self._totals(open_days).select(*columns))
 
     def late_rows(self) -> DataFrame:
         return self.late.read()

@@ -119,6 +119,6 @@ def test_late_loads_merged_in_reverse_order_equal_a_rebuild(spark, tmp_path):
     table = order_table(spark, str(tmp_path / "versions"))
     for i, start in enumerate(reversed(weeks)):
         part = valid.where(week == F.lit(start))
-        table.append(cleaning.resolve_orders(part, keep_loaded_at=True), i)
-    assert len(table.live_segments()) == len(weeks) > 1
+        table.write(cleaning.resolve_orders(part, keep_loaded_at=True), f"week-{i}")
+    assert table.rows().select("batch").distinct().count() == len(weeks) > 1
     assert_same_rows(table.read().select("delivery_area_id", "hour_ts", "orders_cnt"), inputs.clean_orders.toPandas())

@@ -1,4 +1,4 @@
-"""Late loads, missing forecasts, interrupted compactions and the planned week's coverage."""
+"""Late loads, missing forecasts, interrupted merges and the planned week's coverage."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from shiftcraft.operators import forecaster as fc
 from shiftcraft.plans import forecast_models, history, weekly
 from shiftcraft.plans.from_csv import weekly_plan_from_csv
 from shiftcraft.plans.inputs import Inputs
-from shiftcraft.sources.merge_table import MergeTable
+from shiftcraft.sources.batch_table import BatchTable
 
 TABLES = ["area_hour_orders", "area_hour_couriers", "delivery_areas", "cities", "holiday_calendar"]
 
@@ -40,33 +40,21 @@ def test_merge_keeps_up_with_a_growing_feed(spark, first, then):
 
 def test_stopped_merge_resumes_with_another_batch_count(spark, monkeypatch):
     path, written = folder_with(spark), []
-    append = MergeTable.append
+    write = BatchTable.write
 
-    def stops(self, rows, batch_id):
+    def stops(self, rows, batch):
         if len(written) == 2:
+            write(self, rows.limit(5), batch)  # a part of the batch is stored, but not noted as merged
             raise RuntimeError("stopped")
-        written.append(batch_id)
-        return append(self, rows, batch_id)
-    monkeypatch.setattr(MergeTable, "append", stops)
+        written.append(batch)
+        write(self, rows, batch)
+    monkeypatch.setattr(BatchTable, "write", stops)
     with pytest.raises(RuntimeError):
         history.upsert_late_order_loads(spark, path, batches=4)
-    monkeypatch.setattr(MergeTable, "append", append)
+    monkeypatch.setattr(BatchTable, "write", write)
     assert_same_rows(history.upsert_late_order_loads(spark, path, batches=1), Inputs(spark, path).clean_orders.toPandas())
 
 
-def test_interrupted_compaction_does_not_block_the_next(spark):
-    path = folder_with(spark)
-    history.upsert_late_order_loads(spark, path, batches=2)
-    store = history._store(spark)
-    table = history.order_table(spark, f"{store.root}/order_history_versions/{history._key(path, cutoff=history.AS_OF_LOAD)}")
-    before = table.read().toPandas()
-    segment = table.compact()
-    os.remove(f"{table.root.removeprefix('file:')}/segment={segment}/_SUCCESS")  # as if stopped before the commit
-    assert segment not in table.live_segments()
-    table.compact()
-    assert_same_rows(table.read(), before)
-
-
 def test_calendar_that_ends_early_gives_no_forecast_instead_of_zero(spark):
     path = folder_with(spark, holiday_calendar=lambda x: x.where(F.col("day") < "2026-12-01"))
     daily = forecast_models.linear_daily_forecast(spark, path).toPandas()

@@ -18,6 +18,7 @@ from shiftcraft.functions.calendar import hours_between
 from shiftcraft.operators import cleaning, staffing
 from shiftcraft.plans import reports
 from shiftcraft.plans.inputs import Inputs
+from shiftcraft.streaming.feeds import upsert_orders
 from shiftcraft.streaming.jobs import DailyOrdersStream, JoinedFeedsStream, OrderHistoryStream
 
 
@@ -63,17 +64,16 @@ def test_order_history_survives_restart_and_replay(spark, feeds):
     inputs = Inputs(spark, data_dir("sf0.001"))
     expected = inputs.clean_orders.toPandas()
     assert_same_rows(job.table(), expected)
-    batches = job.history.live_segments()
+    batches = sorted(r.batch for r in job.history.rows().select("batch").distinct().collect())
     assert len(batches) > 2
-    replay = spark.createDataFrame([], job.history.schema)
-    assert job.history.append(replay, 0) is False
+    rejected = cleaning.rejected_order_rows(inputs.orders_raw).count()
+    assert job.quarantine.read().count() == rejected
+    again = spark.read.schema(inputs.orders_raw.schema).parquet(*[os.path.join(landing, os.path.basename(p)) for p in orders[:4]])
+    upsert_orders(again, batches[0], job.history, job.quarantine)  # as after a stop before the checkpoint
     assert_same_rows(job.table(), expected)
-    rejected = cleaning.rejected_order_rows(inputs.orders_raw)
-    assert job.quarantine.read().count() == rejected.count()
-    base = job.history.compact()
-    assert job.history.live_segments() == [base]
-    assert_same_rows(job.table(), expected)
-    assert job.quarantine.compact() and job.quarantine.read().count() == rejected.count()
+    assert job.quarantine.read().count() == rejected
+    day = job.history.days()[3]
+    assert {r.d for r in job.history.read([day]).select(F.to_date("hour_ts").alias("d")).distinct().collect()} == {day}
 
 
 def test_joined_history_and_alerts_follow_both_feeds(spark, feeds):
@@ -102,9 +102,19 @@ def test_daily_totals_with_lateness_and_late_side_table(spark, feeds):
     job = DailyOrdersStream(spark, tempfile.mkdtemp(dir=folder))
     staged(orders, landing, len(orders) // 2)
     job.run(landing, max_files_per_trigger=3)
+    assert len(job.counted.days()) - len(job.finished.days()) in range(1, 5)  # few days are open
     staged(orders, landing, len(orders))
     job.run(landing, max_files_per_trigger=9)
     raw = Inputs(spark, data_dir("sf0.001")).orders_raw
     assert_same_rows(job.table(), reports.daily_within_lateness(raw).toPandas())
     late = cleaning.valid_orders(raw).where(hours_between("hour_ts", "loaded_at") > 48)
     assert job.late_rows().count() == late.count()
+
+
+def test_daily_totals_of_files_in_any_order(spark, feeds):
+    folder, orders, _ = feeds
+    landing = os.path.join(tempfile.mkdtemp(dir=folder), "orders")
+    job = DailyOrdersStream(spark, tempfile.mkdtemp(dir=folder))
+    staged(orders[::-1], landing, len(orders))
+    job.run(landing, max_files_per_trigger=15)
+    assert_same_rows(job.table(), reports.daily_within_lateness(Inputs(spark, data_dir("sf0.001")).orders_raw).toPandas())
