@@ -8,6 +8,8 @@ encoding the text at once.
 Agreement is judged at the borders of pre-tokens. The tokenizer splits a text from left to
 right and looks only a few characters ahead, so from a border found in both the window and the
 right side on, both stay equal.
+
+Short texts need no positions, so a faster encoder takes them where it gives the same ids.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from shiftcraft.llm.byte_ranks import same_encoder, worker_encoder
 from shiftcraft.llm.worker_tokenizer import worker_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,16 +86,18 @@ def cuts(start: int, end: int, leaf: int) -> list[tuple[int, int]]:
     return cuts(start, middle, leaf) + cuts(middle, end, leaf)
 
 
-def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[list[int]]:
-    """Token ids of each text."""
+def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF, encoder=None) -> list[list[int]]:
+    """Token ids of each text. ``encoder``, if given, encodes the texts that are not split."""
     spans = [cuts(0, len(text), leaf) for text in texts]
-    whole = iter(tokenizer.encode_batch_fast([text for text, parts in zip(texts, spans) if len(parts) == 1], add_special_tokens=False))
+    short = [text for text, parts in zip(texts, spans) if len(parts) == 1]
+    whole = (encoder.encode(text, allowed_special="all") for text in short) if encoder else (
+        found.ids for found in tokenizer.encode_batch_fast(short, add_special_tokens=False))
     encoded = iter(tokenizer.encode_batch([text[a:b] for text, parts in zip(texts, spans) if len(parts) > 1 for a, b in parts],
                                           add_special_tokens=False))
     out = []
     for text, parts in zip(texts, spans):
         if len(parts) == 1:
-            out.append(next(whole).ids)
+            out.append(next(whole))
             continue
         row = [as_part(next(encoded), a, b) for a, b in parts]
         while len(row) > 1:
@@ -101,14 +106,16 @@ def encode_texts(tokenizer, texts: list[str], leaf: int = LEAF) -> list[list[int
     return out
 
 
-def _coder(tokenizer_json: str, column: int, names: list[str]):
+def _coder(tokenizer_json: str, column: int, names: list[str], faster: bool):
     """Add ids and decoded text to record batches, a part at a time, so that little is held at once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json) if faster else None
+        decode = encoder.decode if encoder else lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
 
         def coded(part: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-            made = encode_texts(tokenizer, texts)
-            decoded = [tokenizer.decode(ids, skip_special_tokens=False) for ids in made]
+            made = encode_texts(tokenizer, texts, encoder=encoder)
+            decoded = [decode(ids) for ids in made]
             return pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array([np.array(ids, "<u4").tobytes() for ids in made], pa.binary()),
                                                pa.array(decoded, pa.string())], names=names)
 
@@ -135,4 +142,6 @@ def encode_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     rows = docs.select(*rest, F.col(text).cast("string").alias("_text"))
     schema = StructType([*docs.select(*rest).schema.fields, StructField(ids, BinaryType()), StructField(decoded, StringType())])
     with open(tokenizer_file, encoding="utf-8") as f:
-        return rows.mapInArrow(_coder(f.read(), len(rest), schema.names), schema)
+        tokenizer_json = f.read()
+    faster = same_encoder(tokenizer_json, worker_tokenizer(tokenizer_json))
+    return rows.mapInArrow(_coder(tokenizer_json, len(rest), schema.names, faster), schema)
