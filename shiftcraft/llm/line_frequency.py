@@ -30,9 +30,9 @@ MAX_REMOVED = 0.5    # share of its words a document may lose with removed lines
 MIN_WORDS = 50
 MAX_REPEATED = 0.5   # share of words in repeated runs of three
 SYMBOLS = b"#*$%&|<>"
+BLOCK_BYTES = 2 << 20   # text measured at once
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 MEASURES = "struct<" + ",".join(f"{c}:long" for c in COUNTS) + ",lines:array<struct<line:long,words:long>>>"
 
 
@@ -60,32 +60,39 @@ def line_table(words: np.ndarray, line_of: np.ndarray) -> tuple[np.ndarray, np.n
     return line_of[first], hashes.view(np.int64), sizes
 
 
-def measure(texts: list[str | None]) -> Iterator[tuple]:
-    """For each text the ``COUNTS`` and its distinct lines with their words."""
+def measure(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """For each text the ``COUNTS``, and the hashes and words of its distinct lines."""
     leads = np.ones(256, np.int64)  # bytes that begin a character other than a blank
     leads[0x80:0xC0] = 0
     leads[[0x20, *range(0x09, 0x0E)]] = 0
-    for _, block in text_blocks(texts):
-        exact, folded = Words(block, fold_case=False), Words(block)
-        for i, raw in enumerate(block):
-            data, at = np.frombuffer(raw, np.uint8), exact.of(i)
-            bytes_seen = np.bincount(data, minlength=256)
-            breaks = np.flatnonzero(data == 10)
-            line_of = np.searchsorted(breaks, exact.starts[at] - exact.text_starts[i])
-            numbers, hashes, sizes = line_table(folded.hashes[at], line_of)
-            edges = np.concatenate(([0], breaks + 1, [len(raw) + 1]))
-            full = [raw[edges[k]:edges[k + 1] - 1] for k in numbers]
-            distinct, index = np.unique(hashes, return_inverse=True)
-            words = np.bincount(index, sizes, len(distinct)).astype(np.int64) if len(distinct) else distinct
-            yield (len(exact.hashes[at]), int(bytes_seen @ leads), int(bytes_seen[list(SYMBOLS)].sum()),
-                   len(full) - len(set(full)), repeated_words(exact.hashes[at]),
-                   [{"line": h, "words": n} for h, n in zip(distinct.tolist(), words.tolist())])
+    exact, folded = Words(texts, fold_case=False), Words(texts).hashes
+    for i, raw in enumerate(texts):
+        data, at = np.frombuffer(raw, np.uint8), exact.of(i)
+        bytes_seen = np.bincount(data, minlength=256)
+        breaks = np.flatnonzero(data == 10)
+        line_of = np.searchsorted(breaks, exact.starts[at] - exact.text_starts[i])
+        numbers, hashes, sizes = line_table(folded[at], line_of)
+        edges = np.concatenate(([0], breaks + 1, [len(raw) + 1]))
+        full = [raw[edges[k]:edges[k + 1] - 1] for k in numbers]
+        distinct, index = np.unique(hashes, return_inverse=True)
+        words = np.bincount(index, sizes, len(distinct)).astype(np.int64)
+        yield ([len(exact.hashes[at]), int(bytes_seen @ leads), int(bytes_seen[list(SYMBOLS)].sum()),
+                len(full) - len(set(full)), repeated_words(exact.hashes[at])], distinct, words)
 
 
 def _measures(texts: pa.Array) -> pa.Array:
-    columns = list(zip(*measure(texts.to_pylist()))) or [()] * (len(COUNTS) + 1)
-    made = [pa.array(c, pa.int64()) for c in columns[:-1]] + [pa.array(columns[-1], LINES)]
-    return pa.StructArray.from_arrays(made, names=[*COUNTS, "lines"])
+    """``MEASURES`` of each text. A block of texts is measured at a time, and lines are kept as plain arrays."""
+    counts, lines, words, sizes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
+    for _, block in text_blocks((t.as_py() for t in texts), BLOCK_BYTES):
+        for numbers, hashes, lengths in measure(block):
+            counts.append(numbers)
+            lines.append(hashes)
+            words.append(lengths)
+            sizes.append(len(hashes))
+    items = pa.StructArray.from_arrays([pa.array(np.concatenate(lines)), pa.array(np.concatenate(words))], names=["line", "words"])
+    table = np.array(counts, np.int64).reshape(-1, len(COUNTS))
+    return pa.StructArray.from_arrays([*map(pa.array, table.T), pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), items)],
+                                      names=[*COUNTS, "lines"])
 
 
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
@@ -135,8 +142,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
 def clean_documents(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", **limits) -> DataFrame:
     """The documents that pass, without the lines their host repeats; all columns and their order stay."""
     verdicts = judge_documents(docs, key, host, text, **limits).filter("kept").select(
-        F.col(key).alias("_key"), F.col("text_hash").alias("_text_hash"), "removed_lines").dropDuplicates(["_key", "_text_hash"])
+        F.col(key).alias("_key"), F.col("text_hash").alias("_text_hash"), F.col("removed_lines").alias("_removed_lines")).dropDuplicates(["_key", "_text_hash"])
     passed = docs.join(verdicts, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(docs[text]) == F.col("_text_hash")))
-    shorter = F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(
-        F.arrow_udf(_without_lines, "string")(F.col(text), F.col("removed_lines")))
+    shorter = F.when(F.col("_removed_lines").isNull(), F.col(text)).otherwise(
+        F.arrow_udf(_without_lines, "string")(F.col(text), F.col("_removed_lines")))
     return passed.withColumn(text, shorter).select(*docs.columns)

@@ -8,7 +8,7 @@ stands and on every executor.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -89,7 +89,7 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
-def text_blocks(texts: list[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(texts: Iterable[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts in UTF-8, in blocks of at most ``limit`` bytes or one text; null becomes empty."""
     block, size, first = [], 0, 0
     for i, text in enumerate(texts):
