@@ -24,29 +24,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftcraft.llm.hot_keys import join_counted
 from shiftcraft.llm.storage import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNIT = 20_000          # nodes that one component stays below
-HOT_ROWS = 10_000      # rows of one key from which on its partner is sent to all tasks
-MOST_HOT_KEYS = 100_000
 TURN_BLOCK = 10_000    # turns of one conversation that are summed together
 ID_BLOCK = 1_000       # conversation ids that are joined to one piece of a list
 
 
-def join_counted(rows: DataFrame, partners: DataFrame, on: list[str], count: str, total: int) -> DataFrame:
-    """Inner join with ``partners``, unique in ``on``, whose column ``count`` tells how many rows each will meet.
-
-    Keys with many rows would each land in one task, so their partners are broadcast instead. Among
-    ``total`` rows no more than ``MOST_HOT_KEYS`` keys can have that many.
-    """
-    limit = max(HOT_ROWS, total // MOST_HOT_KEYS)
-    hot = F.broadcast(partners.filter(F.col(count) > limit))
-    return (rows.join(hot, on).unionByName(
-        rows.join(hot.select(*on), on, "left_anti").join(partners.filter(F.col(count) <= limit), on)))
-
-
 def with_positions(turns: DataFrame, group: str, order: list[Column], position: str = "position", size: str = "size") -> DataFrame:
     """Number the rows of each group from 0 in the given order, and add the group's row count.
 

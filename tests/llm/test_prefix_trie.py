@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shiftcraft.llm import prefix_trie
+from shiftcraft.llm import hot_keys, prefix_trie
 from shiftcraft.llm.prefix_trie import conversation_trie, subtree_sums
 
 SCHEMA = "conv_id long, turn int, role string, text string"
@@ -56,8 +56,9 @@ def test_sums_by_centroids():
 @pytest.mark.parametrize("unit", [5, 20_000])
 def test_trie_matches_all_prefixes(spark, monkeypatch, unit):
     """Small blocks and units send chains, hot nodes and long conversations through every step."""
-    for name, value in (("HOT_ROWS", 5), ("TURN_BLOCK", 4), ("ID_BLOCK", 3)):
-        monkeypatch.setattr(prefix_trie, name, value)
+    monkeypatch.setattr(hot_keys, "HOT_ROWS", 5)
+    monkeypatch.setattr(prefix_trie, "TURN_BLOCK", 4)
+    monkeypatch.setattr(prefix_trie, "ID_BLOCK", 3)
     rng = random.Random(unit)
     turns = [(c, t, "user", rng.choice("ab") * 3) for c in range(40) for t in range(rng.randint(1, 6))]
     turns += [(50, t, "user", f"long {t}") for t in range(70)] + [(51, t, "user", f"long {t}") for t in range(30)]
