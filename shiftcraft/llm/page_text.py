@@ -27,7 +27,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is raw text and never shown as prose.
 RAW = frozenset("script style template noscript iframe textarea title xmp".split())
 # Elements that never hold the article.
-ASIDE = frozenset("nav footer aside form menu dialog button select svg canvas object head video audio map datalist".split())
+ASIDE = frozenset("nav footer aside menu dialog button select svg canvas object head video audio map datalist".split())
 # Elements that shape words inside a block; they are no step of a path and do not end a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp
 small span strike strong sub sup time tt u var wbr""".split())
@@ -48,6 +48,10 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|$) | <[!?][^>]*(?:>|$) | <(/?)([a-zA-Z][^\s
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PUNCTUATION = re.compile(r"""[.,;:!?…。，；：！？]""")
 # Names of parts that hold much prose and articles of their own, by others or about other things.
+# Heading over what readers wrote, in the languages of the collections.
+COMMENTS = re.compile(r"""\W*(?:\d+\s+)?(?:leave\s+a\s+|reader\s+|user\s+)?(?:comments?|repl(?:y|ies)|responses|discussion|kommentare?|commentaires?|comentarios?)
+    (?:\s*\(?\d+\)?)?\W*""", re.I | re.X)
+VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
 OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|recommended|related|replies|respond)(?:$|[\s_-])", re.I)
 WRAPPED = 9   # times the prose outside it that an element named like a notice holds if it wraps the page
 SMOOTHING = np.array([0.25, 0.5, 0.25])
@@ -64,7 +68,10 @@ class Piece:
 
 
 def pieces(page: str) -> list[Piece]:
-    """Blocks of text in page order, without those in elements that never hold the article."""
+    """Blocks of text in page order, without those in elements that never hold the article.
+
+    A form may be a search box or wrap the whole page, so it is judged like an element named as a notice.
+    """
     found, buffer, others = [], [], set()
     stack: list[tuple[str, int, bool]] = []  # tag, number of the element, whether it is skipped
     named: set[int] = set()
@@ -82,7 +89,7 @@ def pieces(page: str) -> list[Piece]:
         buffer.append(html.unescape(page[at:token.start() if token else len(page)]))
         if not token:
             close_block()
-            return without_notices(found, others)
+            return without_comments(without_notices(found, others))
         at = token.end()
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3] or ""
         if not tag or tag in INLINE and not NOTICE.search(_names(attributes)):
@@ -112,10 +119,10 @@ def pieces(page: str) -> list[Piece]:
                     break
         inside = any(t in ARTICLE for t, _, _ in stack)
         skipped = bool(stack and stack[-1][2]) or tag in ASIDE or tag == "header" and not inside \
-            or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes))
+            or "hidden" in attributes.lower() and "hidden" in VALUE.sub(" ", attributes).lower().split()
         serial += 1
         names = _names(attributes)
-        if tag not in ("html", "body", *ARTICLE) and NOTICE.search(names):
+        if tag == "form" or tag not in ("html", "body", *ARTICLE) and NOTICE.search(names):
             named.add(serial)
             if OTHERS.search(names):
                 others.add(serial)
@@ -153,6 +160,17 @@ def without_notices(blocks: list[Piece], others: set[int]) -> list[Piece]:
         wrappers |= found
 
 
+def without_comments(blocks: list[Piece]) -> list[Piece]:
+    """The blocks without what follows a heading such as "3 comments" in the element that holds the heading."""
+    kept, closed = [], set()
+    for b in blocks:
+        if b.tags[-1] in HEADINGS and len(b.holders) > 1 and COMMENTS.fullmatch(b.text):
+            closed.add(b.holders[-2])
+        if closed.isdisjoint(b.holders):
+            kept.append(b)
+    return kept
+
+
 def _names(attributes: str) -> str:
     return " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
 
