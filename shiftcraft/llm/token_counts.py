@@ -4,36 +4,36 @@ A tokenizer that drops white space splits a text into words and each word into p
 own. So pieces are counted once per distinct word of the whole collection, joined to the
 frequencies of words in documents, and added up.
 
-Frequencies are kept per block of documents: one row per word and block, with the documents
-that hold it packed together. A row per document and word would take several times the space
-of the texts. These rows are shuffled once, by word: pieces are counted and joined where all
-rows of a word meet. A frequent word fills several rows in a block; its full rows are spread
-by block, so no task holds all of them.
+A row per document and word would take several times the space of the texts. So documents are
+taken in blocks. A block numbers its distinct words, and each document keeps the numbers and
+frequencies of its words, packed. Only the blocks' lists of words are shuffled by word, many to a
+row, for their pieces to be counted. The counts go back to the block, whose documents look them up.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcraft.llm.words import Words
 from shiftcraft.llm.worker_tokenizer import worker_tokenizer
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_DOCUMENTS = 1 << 16   # documents are numbered inside a block as unsigned 16-bit integers
-BLOCK_BYTES = 12 << 20      # text that one block of frequencies describes, or one longer text
-ROW_PLACES = 256            # occurrences of a word that one row holds at most
-SLICE = 1 << 15             # rows handed on at once
-PAIRS = 1 << 20             # frequencies added up at once before they are handed on
-FREQUENCIES = "block long, spelling binary, rows binary, id long, n_bytes long"
-SUMS = "block long, row int, id long, n_bytes long, tokens long"
+BLOCK_BYTES = 24 << 20      # text that one block describes, or one longer text
+BUCKETS = 1 << 12           # groups that all words are dealt to; a task holds the distinct words of one
+SLICE = 1 << 10             # documents handed on at once
+# A row holds words of a bucket (spellings by line, and their numbers) or a document (id, n_bytes, the
+# numbers of its words in rising order as steps, and how often each occurs).
+FREQUENCIES = "block long, bucket int, spellings binary, numbers binary, id long, n_bytes long, steps binary, times binary"
+COUNTED = "block long, numbers binary, pieces binary"
+TOTALS = "id long, n_bytes long, n_tokens long"
 
 
 def drops_white_space(tokenizer) -> bool:
@@ -42,100 +42,119 @@ def drops_white_space(tokenizer) -> bool:
     return ids(" a\n b, ") == ids("a") + ids("b,")
 
 
-def frequency_rows(number: int, texts: list[bytes], ids: list[int]) -> Iterator[pa.RecordBatch]:
-    """For each distinct word its documents, repeated as often as it occurs; then one row per document, without a word."""
-    def batch(spelling: list, rows: list, keys: list, n_bytes: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([number] * len(rows), pa.int64()), pa.array(spelling, pa.binary()), pa.array(rows, pa.binary()),
-             pa.array(keys, pa.int64()), pa.array(n_bytes, pa.int64())], names=["block", "spelling", "rows", "id", "n_bytes"])
-
-    words = Words(texts, fold_case=False)
-    order = np.argsort(words.hashes, kind="stable")
-    hashes = words.hashes[order]
-    first = np.concatenate((np.zeros(min(1, len(order)), np.int64), np.flatnonzero(hashes[1:] != hashes[:-1]) + 1))
-    del hashes
-    filled = -(-np.diff(np.append(first, len(order))) // ROW_PLACES)  # rows that each word fills
-    begin = np.repeat(first - ROW_PLACES * (np.cumsum(filled) - filled), filled) + ROW_PLACES * np.arange(filled.sum())
-    packed = np.repeat(np.arange(len(texts)), np.diff(words.bounds)).astype("<u2")[order].tobytes()
-    starts, ends, bounds = words.starts[order[begin]], words.ends[order[begin]], 2 * np.append(begin, len(order))
-    buffer = words.buffer
-    del words, order
-    for at in range(0, len(begin), SLICE):
-        part = slice(at, at + SLICE)
-        held = bounds[at:at + SLICE + 1]
-        yield batch([buffer[a:b] for a, b in zip(starts[part], ends[part])], [packed[a:b] for a, b in zip(held[:-1], held[1:])],
-                    [None] * (len(held) - 1), [None] * (len(held) - 1))
-    yield batch([None] * len(texts), [r.tobytes() for r in np.arange(len(texts), dtype="<u2")], ids, [len(t) for t in texts])
+def _batch(columns: dict[str, list], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    """A record batch of all ``types``; columns that are not given are null."""
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], t) if c in columns else pa.nulls(n, t) for c, t in types.items()], names=list(types))
+
+
+ROW = {"block": pa.int64(), "bucket": pa.int32(), "spellings": pa.binary(), "numbers": pa.binary(), "id": pa.int64(),
+       "n_bytes": pa.int64(), "steps": pa.binary(), "times": pa.binary()}
+
+
+def _packed(numbers) -> bytes:
+    return np.asarray(numbers).astype("<u4").tobytes()
+
+
+def _unpacked(numbers: bytes) -> np.ndarray:
+    return np.frombuffer(numbers, "<u4").astype(np.int64)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 24
-    texts, ids, size = [], [], 0
+    """Number the words of each block of documents and describe the documents by them.
+
+    The third column is the partition, which makes block numbers the same whenever a partition is read again.
+    """
+    block, size = None, 0
+    numbers: dict[bytes, int] = {}
+    rows: dict[str, list] = {c: [] for c in ("id", "n_bytes", "steps", "times")}
+
+    def documents() -> pa.RecordBatch:
+        made = _batch({"block": [block] * len(rows["id"]), **rows}, ROW)
+        for column in rows.values():
+            column.clear()
+        return made
+
+    def words() -> pa.RecordBatch:
+        spelling = np.array(list(numbers), object)
+        bucket = np.fromiter((zlib.crc32(w) % BUCKETS for w in numbers), np.int64, len(numbers))
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        parts = np.split(order, first[1:]) if len(order) else []
+        return _batch({"block": [block] * len(parts), "bucket": used, "spellings": [b"\n".join(spelling[part]) for part in parts],
+                       "numbers": [_packed(part) for part in parts]}, ROW)
+
     for batch in batches:
+        if block is None and batch.num_rows:
+            block = batch.column(2)[0].as_py() << 24
         for id_, text in zip(batch.column(0), batch.column(1)):
-            texts.append((text.as_py() or "").encode("utf-8", "surrogatepass"))
-            ids.append(id_.as_py())
-            size += len(texts[-1])
-            if size >= BLOCK_BYTES or len(texts) == BLOCK_DOCUMENTS:
-                yield from frequency_rows(number, texts, ids)
-                texts, ids, size, number = [], [], 0, number + 1
-    if texts:
-        yield from frequency_rows(number, texts, ids)
-
-
-def _sums(tokenizer_json: str):
-    """Count the pieces of each word, and add them up by document for as many frequencies as are held at once."""
+            raw = text.as_py() or b""
+            found = raw.split()  # at the space and 0x09-0x0D alone
+            places = np.sort(np.fromiter((numbers.setdefault(w, len(numbers)) for w in found), np.int64, len(found)))
+            first = np.flatnonzero(np.diff(places, prepend=-1))
+            rows["id"].append(id_.as_py())
+            rows["n_bytes"].append(len(raw))
+            rows["steps"].append(_packed(np.diff(places[first], prepend=0)))
+            rows["times"].append(_packed(np.diff(first, append=len(places))))
+            size += len(raw)
+            if len(rows["id"]) >= SLICE:
+                yield documents()
+            if size >= BLOCK_BYTES:
+                yield documents()
+                yield words()
+                numbers, size, block = {}, 0, block + 1
+    if size or rows["id"]:
+        yield documents()
+        yield words()
+
+
+def _pieces(tokenizer_json: str):
+    """Count the pieces of words, which come bucket by bucket. A word that several blocks hold is counted once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = worker_tokenizer(tokenizer_json)
-
-        def pieces(words: list[bytes]) -> np.ndarray:
-            """Pieces of sorted words; equal neighbours are counted once."""
-            new = np.array([k == 0 or w != words[k - 1] for k, w in enumerate(words)], bool)
-            texts, counts = [words[k].decode("utf-8", "replace") for k in np.flatnonzero(new)], []
-            for at in range(0, len(texts), 1000):
-                counts += [len(e.ids) for e in tokenizer.encode_batch(texts[at:at + 1000], add_special_tokens=False)]
-            return np.array(counts, np.int64)[np.cumsum(new) - 1]
-
-        def sums(places: np.ndarray, tokens: np.ndarray, id_: pa.Array | None = None, n_bytes: pa.Array | None = None) -> pa.RecordBatch:
-            none = pa.nulls(len(places), pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(places // BLOCK_DOCUMENTS), pa.array((places % BLOCK_DOCUMENTS).astype(np.int32)),
-                 none if id_ is None else id_, none if n_bytes is None else n_bytes, pa.array(tokens)],
-                names=["block", "row", "id", "n_bytes", "tokens"])
-
-        def added() -> pa.RecordBatch:
-            keys, index = np.unique(np.concatenate(places), return_inverse=True)
-            return sums(keys, np.bincount(index, np.concatenate(tokens), len(keys)).astype(np.int64))
-
-        places, tokens, held = [], [], 0
+        tokenizer, current, known = worker_tokenizer(tokenizer_json), None, {}
         for batch in batches:
-            documents = batch.filter(batch.column(1).is_null())
-            if len(documents):
-                row = np.frombuffer(b"".join(documents.column(2).to_pylist()), "<u2")
-                yield sums(documents.column(0).to_numpy() * BLOCK_DOCUMENTS + row, np.zeros(len(row), np.int64),
-                           documents.column(3), documents.column(4))
-            words = batch.filter(batch.column(1).is_valid())
-            if len(words):
-                packed = words.column(2).to_pylist()
-                sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 2
-                places.append(np.repeat(words.column(0).to_numpy(), sizes) * BLOCK_DOCUMENTS + np.frombuffer(b"".join(packed), "<u2"))
-                tokens.append(np.repeat(pieces(words.column(1).to_pylist()), sizes))
-                held += len(places[-1])
-            if held >= PAIRS:
-                yield added()
-                places, tokens, held = [], [], 0
-        if held:
-            yield added()
+            out = []
+            for bucket, spellings in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                if bucket != current:
+                    current, known = bucket, {}
+                words = spellings.split(b"\n")
+                new = [w for w in words if w not in known]
+                found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+                known.update((w, len(e.ids)) for w, e in zip(new, found))
+                out.append(_packed([known[w] for w in words]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3), pa.array(out, pa.binary())], names=["block", "numbers", "pieces"])
     return run
 
 
+def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each document's pieces. A block's counted words come before its documents."""
+    current, counted, pieces = None, [], np.zeros(0, np.int64)
+    for batch in batches:
+        ids, n_bytes, tokens = [], [], []
+        for block, numbers, found, id_, length, steps, times in zip(*(c.to_pylist() for c in batch.columns)):
+            if block != current:
+                current, counted = block, []
+            if numbers is not None:
+                counted.append((_unpacked(numbers), _unpacked(found)))
+                continue
+            if counted:
+                places = np.concatenate([n for n, _ in counted])
+                pieces = np.zeros(len(places), np.int64)
+                pieces[places], counted = np.concatenate([p for _, p in counted]), []
+            ids.append(id_)
+            n_bytes.append(length)
+            tokens.append(int(pieces[np.cumsum(_unpacked(steps))] @ _unpacked(times)) if steps else 0)
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, n_bytes, tokens)], names=["id", "n_bytes", "n_tokens"])
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_bytes`` (UTF-8) and ``n_tokens`` for every row, without tokens that the library adds.
 
     Null counts as empty. Repeated rows are counted each. Special strings inside a text are one
     token. The tokenizer must drop white space (ValueError otherwise); its file is read once and
-    sent with the tasks. Words are told apart by 64-bit hashes inside a block. Documents are known
-    by their place, so ``docs`` must come from files: a repeated task then sees the same order.
+    sent with the tasks. Words are told apart by their spelling. Texts are read twice, for their words and
+    for their frequencies, which costs less than keeping both. Documents are known by their place, so ``docs``
+    must give the same order each time, as files do.
     """
     from tokenizers import Tokenizer
 
@@ -143,9 +162,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         tokenizer_json = f.read()
     if not drops_white_space(Tokenizer.from_str(tokenizer_json)):
         raise ValueError(f"{tokenizer_file} keeps white space in its tokens, so words can't be counted on their own")
-    frequencies = docs.select(F.col(key).cast("long"), F.col(text).cast("string")).mapInArrow(_frequencies, FREQUENCIES)
-    alone = F.col("spelling").isNull() | (F.octet_length("rows") == 2 * ROW_PLACES)
-    met = frequencies.repartition("spelling", F.when(alone, F.col("block"))).sortWithinPartitions("spelling")
-    return (met.mapInArrow(_sums(tokenizer_json), SUMS).groupBy("block", "row")
-            .agg(F.max("id").alias(key), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens"))
-            .select(key, "n_bytes", "n_tokens"))
+    rows = docs.select(F.col(key).cast("long"), F.col(text).cast("string").cast("binary"), F.spark_partition_id()).mapInArrow(_frequencies, FREQUENCIES)
+    words = rows.filter("bucket is not null").select("block", "bucket", "spellings", "numbers")
+    counted = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_pieces(tokenizer_json), COUNTED)
+    documents = rows.filter("bucket is null").select("block", "numbers", F.lit(None).cast("binary").alias("pieces"), "id", "n_bytes", "steps", "times")
+    met = counted.unionByName(documents, allowMissingColumns=True).repartition("block").sortWithinPartitions("block", F.isnull("numbers"))
+    return met.mapInArrow(_totals, TOTALS).withColumnRenamed("id", key)

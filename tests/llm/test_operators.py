@@ -242,3 +242,47 @@ def test_empty_tables(spark):
                  mixing.mix_sources(sized, mixing.source_targets(sized, "source", "size"), "doc_id", "source", "size"),
                  nearest_vectors.nearest_neighbours(vectors, vectors), sharding.with_slots(sharding.with_shards(docs, "doc_id", 4), 4)):
         assert made.count() == 0
+
+
+def test_quality_counts_match_plain_python(spark):
+    """The five counts of every text by loops over lines and words, on made-up text with odd blanks and symbols."""
+    rng = random.Random(12)
+    texts = ["\n".join(rng.choice(["", "  ", "a b c", "A b c", "x\x1cy é", "#1 | $2 <b>", prose(rng, rng.randint(1, 9))]) for _ in range(rng.randint(0, 30)))
+             for _ in range(150)] + [None, "", "\n\n", "w " * 60, "one\r\none\r\n", "ö" * 3000]
+    docs = spark.createDataFrame([(i, t, "s", "kept") for i, t in enumerate(texts)], "doc_id long, text string, source string, removed_lines string")
+    got = {r.doc_id: r for r in line_frequency.judge_documents(docs).collect()}
+    for i, text in enumerate(texts):
+        split = lambda s: re.findall(r"[^\x20\x09-\x0D]+", s)
+        words, lines = split(text or ""), [line for line in (text or "").split("\n") if split(line)]
+        runs = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        again = {k + d for k, run in enumerate(runs) if runs.count(run) > 1 for d in range(3)}
+        assert [got[i][c] for c in line_frequency.COUNTS] == [
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again)]
+    assert line_frequency.clean_documents(docs).columns == docs.columns
+
+
+def test_tokens_of_many_blocks(spark, monkeypatch):
+    """Small blocks and slices; equal words in several blocks, and one text longer than a block."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_counts, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(token_counts, "SLICE", 32)
+    rng, path = random.Random(13), tokenizer("word_bpe_49k.json")
+    texts = [prose(rng, rng.randint(0, 60)) for _ in range(60)] + [prose(rng, 900), None, ""]
+    plain = Tokenizer.from_file(path)
+    plain.no_truncation()
+    want = [(i, len((t or "").encode()), len(plain.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, token_counts.count_tokens(docs, path).collect())) == want
+
+
+@pytest.mark.parametrize("page", [
+    '<body><div class="flex hidden lg:block" data-title="The hidden valley"><article>{}</article></div></body>',
+    '<body><form action="/page.aspx" method="post"><div>{}</div><input name="state"></form></body>',
+    '<body><form><input name="q"><label>Search this site, please.</label></form><main>{}</main></body>',
+    '<body><article>{}<section><h2>2 Comments</h2><p>Nice, thanks for this.</p><p>No, I do not agree.</p></section></article></body>',
+    '<body><article>{}<h3>Kommentare (2)</h3><p>Sehr gut, danke.</p></article></body>',
+    '<body><article>{}<p hidden>Not shown, ever.</p><div HIDDEN="until-found">Nor this, yet.</div></article></body>'])
+def test_articles_in_the_markup_of_real_sites(page):
+    text = ["The first paragraph, which is long enough to count.", "Comments are welcome, says the second, at some length."]
+    assert page_text.main_text(page.format("".join(f"<p>{t}</p>" for t in text))) == " ".join(text)
