@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcraft.llm.words import BASE, Words, mix, text_blocks, windows
+from shiftcraft.llm.words import BASE, Words, mix, release_memory, text_blocks, windows
 from shiftcraft.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,7 +30,6 @@ MAX_REMOVED = 0.5    # share of its words a document may lose with removed lines
 MIN_WORDS = 50
 MAX_REPEATED = 0.5   # share of words in repeated runs of three
 SYMBOLS = b"#*$%&|<>"
-BLOCK_BYTES = 2 << 20   # text measured at once
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = "struct<" + ",".join(f"{c}:long" for c in COUNTS) + ",lines:array<struct<line:long,words:long>>>"
@@ -83,7 +82,7 @@ def measure(texts: list[bytes]) -> Iterator[tuple[list[int], np.ndarray, np.ndar
 def _measures(texts: pa.Array) -> pa.Array:
     """``MEASURES`` of each text. A block of texts is measured at a time, and lines are kept as plain arrays."""
     counts, lines, words, sizes = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
-    for _, block in text_blocks((t.as_py() for t in texts), BLOCK_BYTES):
+    for _, block in text_blocks((t.as_py() for t in texts)):
         for numbers, hashes, lengths in measure(block):
             counts.append(numbers)
             lines.append(hashes)
@@ -91,6 +90,8 @@ def _measures(texts: pa.Array) -> pa.Array:
             sizes.append(len(hashes))
     items = pa.StructArray.from_arrays([pa.array(np.concatenate(lines)), pa.array(np.concatenate(words))], names=["line", "words"])
     table = np.array(counts, np.int64).reshape(-1, len(COUNTS))
+    del counts, lines, words
+    release_memory()
     return pa.StructArray.from_arrays([*map(pa.array, table.T), pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), items)],
                                       names=[*COUNTS, "lines"])
 

@@ -15,7 +15,7 @@ first on signatures, then exactly. A comparison leaves its task only where it fi
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shiftcraft.llm.components import smallest_reachable
 from shiftcraft.llm.storage import stored
-from shiftcraft.llm.words import Words, mix, powers, text_blocks, windows
+from shiftcraft.llm.words import Words, mix, powers, release_memory, text_blocks, windows
 from shiftcraft.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,7 +39,7 @@ MISS = 1e-6        # posterior probability at which a pair is given up
 BLOCK = 1024       # sets of one band that are compared at once
 
 
-def shingle_sets(texts: list[str | None], width: int = WIDTH) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int = WIDTH) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one has none."""
     for _, block in text_blocks(texts):
         words = Words(block)
@@ -60,7 +60,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(texts: pa.Array) -> pa.Array:
     rows = []
-    for s in shingle_sets(texts.to_pylist()):
+    for s in shingle_sets(t.as_py() for t in texts):
         digest = int((mix(s + np.uint64(1)).sum(dtype=np.uint64)).view(np.int64)) if len(s) else 0
         rows.append((len(s), digest, int(np.bitwise_xor.reduce(mix(s)).view(np.int64)) if len(s) else 0,
                      signature(s).astype("<u4").tobytes() if len(s) else None))
@@ -70,7 +70,9 @@ def _sketches(texts: pa.Array) -> pa.Array:
 
 
 def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in shingle_sets(texts.to_pylist())], pa.list_(pa.int64()))
+    sets = pa.array([s.view(np.int64) for s in shingle_sets(t.as_py() for t in texts)], pa.list_(pa.int64()))
+    release_memory()
+    return sets
 
 
 def band_rows(threshold: float) -> int:

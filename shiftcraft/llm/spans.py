@@ -21,13 +21,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftcraft.llm.words import BASE, Words, mix, powers, text_blocks
+from shiftcraft.llm.hot_keys import join_counted
+from shiftcraft.llm.storage import stored
+from shiftcraft.llm.words import BASE, Words, mix, powers, release_memory, text_blocks
 from shiftcraft.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RUN = 3            # consecutive sentences in a run, at least
-MIN_WORDS = 12     # a run with fewer words proves nothing, so it grows
+MIN_WORDS = 20     # a run with fewer words proves nothing, so it grows
 WORD_BYTES = 24    # a longer word counts once for each so many bytes
 LONG_SENTENCE = 16   # words after which a sentence may be cut by hash
 CUT_EVERY = 4        # one word in so many is a cut there
@@ -84,7 +86,7 @@ def runs_of(words: Words, i: int, first: np.ndarray) -> tuple[np.ndarray, np.nda
 def _runs(texts: pa.Array) -> pa.Array:
     """Hash of each run of sentences, in the order of ``runs_of``."""
     out, up, down = [], powers(BASE, 1), powers(pow(BASE, -1, 1 << 64), 1)
-    for _, block in text_blocks(texts.to_pylist()):
+    for _, block in text_blocks((t.as_py() for t in texts)):
         words = Words([spaced(raw) for raw in block])
         for i in range(len(block)):
             first, hashes = sentences(words, i)
@@ -93,13 +95,16 @@ def _runs(texts: pa.Array) -> pa.Array:
                 up, down = powers(BASE, 2 * len(hashes)), powers(pow(BASE, -1, 1 << 64), 2 * len(hashes))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(hashes)], dtype=np.uint64)))
             out.append(mix((sums[end] - sums[begin]) * down[begin]).view(np.int64))
-    return pa.array(out, pa.list_(pa.int64()))
+    hashed = pa.array(out, pa.list_(pa.int64()))
+    del out, up, down
+    release_memory()
+    return hashed
 
 
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     """The text without the sentences that the numbered runs cover, and the words removed."""
     cleaned, removed = [], []
-    for text, covered in zip(texts.to_pylist(), runs.to_pylist()):
+    for text, covered in zip((t.as_py() for t in texts), (r.as_py() for r in runs)):
         gone = 0
         if text and covered:
             raw = text.encode("utf-8", "surrogatepass")
@@ -125,7 +130,7 @@ def without_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "te
     The first copy is the one with the smallest key, then the earliest in the text. Null and
     empty texts stay as they are. Rows that repeat a key and its text are one document and
     keep the same text. Counting combines before the shuffle, so a passage that stands in a
-    third of all documents costs one row per task there.
+    third of all documents costs one row per task there, and the join sends its first place to all tasks.
     """
     docs = docs.drop(removed)
     body = F.col(text).cast("string")
@@ -133,9 +138,9 @@ def without_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "te
                                      F.arrow_udf(_runs, "array<long>")(body).alias("_runs")))
     runs = (hashed.select("_key", "_hash", F.posexplode("_runs").alias("_at", "_run"))
             .select("_run", F.struct("_key", "_hash", "_at").alias("_place")))
-    repeated = (runs.groupBy("_run").agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
-                .filter("_n > 1").select("_run", "_first"))
-    later = (runs.join(repeated, "_run").filter("_place != _first")
+    repeated = stored(runs.groupBy("_run").agg(F.min("_place").alias("_first"), F.count("*").alias("_n")).filter("_n > 1"))
+    total = repeated.agg(F.sum("_n")).first()[0] or 0
+    later = (join_counted(runs, repeated, ["_run"], "_n", total).filter("_place != _first")
              .groupBy("_place._key", "_place._hash").agg(F.collect_set("_place._at").alias("_covered")))
     joined = docs.join(later, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("_hash")), "left")
     cut = F.when(F.col("_covered").isNotNull(), F.arrow_udf(_cut, "struct<text:string,removed_words:long>")(body, F.col("_covered")))

@@ -7,10 +7,12 @@ stands and on every executor.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Workers receive this module's functions by value, so executors need not install the package.
@@ -18,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SEGMENT = 1 << 20          # bytes hashed at once; bounds the memory of long texts
-BLOCK_BYTES = 8 << 20      # text held by one block of documents
+BLOCK_BYTES = 2 << 20      # text held by one block of documents
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -89,6 +91,14 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker that waits for its next task would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def text_blocks(texts: Iterable[str | None], limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts in UTF-8, in blocks of at most ``limit`` bytes or one text; null becomes empty."""
     block, size, first = [], 0, 0
