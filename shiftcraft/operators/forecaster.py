@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import weekday, weekday_indicators
+from ..session import stored
 from . import least_squares
 from .features import HORIZONS, LAGS, WEEKDAY_FLAGS, scoring_horizons, with_holiday_features
 
@@ -28,6 +29,7 @@ FEATURES = (["weekday"] + WEEKDAY_FLAGS + SCALED + ["week_median", "is_holiday",
 BOOSTED_PARAMS = {"maxIter": 20, "maxDepth": 2, "stepSize": 0.1, "lossType": "squared", "seed": 7,
                   "minInstancesPerNode": 50, "maxBins": 64}
 SMALLEST_LABEL = 0.2   # relative to the week median; days below it weigh no more
+ROWS_PER_TASK = 1_000_000   # of a horizon's examples; a tree level is one short job, so small tasks would cost more than their work
 
 
 def feature_frame(rows: DataFrame) -> DataFrame:
@@ -85,31 +87,31 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df.where(_all_present()))
 
 
-def fit_boosted(examples: DataFrame, params: dict | None = None, parallelism: int = HORIZONS) -> dict:
+def fit_boosted(examples: DataFrame, params: dict | None = None) -> dict:
     """Seven models keyed by horizon: a linear one and boosted trees on what it leaves unexplained.
 
     MLlib has no percentage-error loss, so a day's error weighs the less the busier the day is. Each horizon's
-    trees are an MLlib job over that horizon's examples; the seven jobs run at once so their stages share the
-    cluster. The examples are persisted once for all seven fits.
+    trees are an MLlib fit of over a hundred short jobs on that horizon's examples. It gets as many tasks as these
+    take, and as many fits run at once as the cluster has room for. The examples are stored once for all fits.
     """
     from pyspark.ml.regression import GBTRegressor
     settings = dict(BOOSTED_PARAMS, **(params or {}))
-    linear = fit_linear(examples)
-    left = F.col("label") - least_squares.grouped_prediction(linear, "horizon", FEATURES)
-    data = _assembled(feature_frame(examples)).select(
-        "horizon", "features", left.alias("left"), (1 / F.greatest("label", F.lit(SMALLEST_LABEL))).alias("weight")).persist()
+    design = stored(feature_frame(examples).select("horizon", *FEATURES, "label").where(F.col("label").isNotNull() & _all_present()))
+    linear = least_squares.fit(design, FEATURES, "label", group="horizon", reread=True)
+    tasks = {h: -(-model["rows"] // ROWS_PER_TASK) for h, model in linear.items()}
 
     def fit_one(h: int):
         if h not in linear:
             return h, None
-        part = data.where(F.col("horizon") == h)
+        left = F.col("label") - least_squares.prediction(linear[h], FEATURES)
+        part = _assembled(design.where(F.col("horizon") == h)).select(
+            "features", left.alias("left"), (1 / F.greatest("label", F.lit(SMALLEST_LABEL))).alias("weight")).coalesce(tasks[h])
         return h, (linear[h], GBTRegressor(featuresCol="features", labelCol="left", weightCol="weight", **settings).fit(part))
 
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return dict(pool.map(fit_one, range(1, HORIZONS + 1)))
-    finally:
-        data.unpersist()
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    at_once = min(HORIZONS, 1 + cores // max(tasks.values(), default=1))
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        return dict(pool.map(fit_one, range(1, HORIZONS + 1)))
 
 
 def predict_boosted(models: dict, rows: DataFrame) -> DataFrame:

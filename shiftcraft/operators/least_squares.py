@@ -18,10 +18,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 # The partial sums run inside Python workers; ship this module's code with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -52,31 +54,30 @@ def _cross_products(means: dict, width: int):
 
 
 def fit(df: DataFrame, features: Sequence[str], label: str, group: str | None = None,
-        rcond: float = RCOND) -> dict:
+        rcond: float = RCOND, reread: bool = False) -> dict:
     """Fit one model per value of ``group`` (or one model); rows with a null are left out.
 
     Returns ``{group_value: {"intercept": b0, feature: b, ..., "rows": n}}``.
     Pass one is an aggregation of the means (one row per model). Pass two
     centres each Arrow batch on those means and multiplies it out with NumPy,
     emitting one partial sum per matrix entry; a small aggregation adds the
-    partials. The design rows are persisted for the two passes.
+    partials. The design rows are stored for the two passes, unless ``reread``
+    says that ``df`` itself is cheap to read twice.
     """
     cols = list(features) + [label]
     width = len(cols)
     gkey = F.col(group).cast("long") if group else F.lit(0).cast("long")
     rows = (df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
-            .select(gkey.alias("_g"), *[_num(c).alias(f"_x{i}") for i, c in enumerate(cols)])
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        mean_aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(width)]
-        mean_rows = rows.groupBy("_g").agg(*mean_aggs).collect()
-        if not mean_rows:
-            return {}
-        means = {r["_g"]: np.array([r[f"_m{i}"] for i in range(width)]) for r in mean_rows}
-        partials = rows.mapInPandas(_cross_products(means, width), "_g long, i int, j int, v double")
-        sums = partials.groupBy("_g", "i", "j").agg(F.sum("v").alias("v")).collect()
-    finally:
-        rows.unpersist()
+            .select(gkey.alias("_g"), *[_num(c).alias(f"_x{i}") for i, c in enumerate(cols)]))
+    if not reread:
+        rows = stored(rows)
+    mean_aggs = [F.count(F.lit(1)).alias("_n")] + [F.avg(f"_x{i}").alias(f"_m{i}") for i in range(width)]
+    mean_rows = rows.groupBy("_g").agg(*mean_aggs).collect()
+    if not mean_rows:
+        return {}
+    means = {r["_g"]: np.array([r[f"_m{i}"] for i in range(width)]) for r in mean_rows}
+    partials = rows.mapInPandas(_cross_products(means, width), "_g long, i int, j int, v double")
+    sums = partials.groupBy("_g", "i", "j").agg(F.sum("v").alias("v")).collect()
 
     mats = {g: np.zeros((width, width)) for g in means}
     for r in sums:

@@ -85,3 +85,11 @@ def test_boosted_forecaster_is_repeatable_and_bounded(spark):
     assert pa.collect() == pb.collect()
     assert pa.where(F.col("forecast") < 0).count() == 0
     assert pa.count() == rows.count()
+
+
+def test_boosted_fits_get_tasks_by_their_rows(spark, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+    inputs, tasks, fit = Inputs(spark, data_dir("sf0.001")), [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, part: tasks.append(part.rdd.getNumPartitions()) or fit(self, part))
+    fc.fit_boosted(feat.training_examples(feat.lag_lead(inputs.daily), inputs.holidays, inputs.bounds.span_days), {"maxIter": 1})
+    assert tasks == [1] * 7   # a few thousand rows each, whatever the number of shuffle partitions
