@@ -25,7 +25,11 @@ HISTORY_COLUMNS = [*KEY, "orders_cnt", "partners_cnt", "delay_rate", "perc", "in
 
 def feature_history(clean_orders: DataFrame, clean_couriers: DataFrame) -> DataFrame:
     """Clean orders left-joined with courier counts and delays, with load ratios and daypart."""
-    joined = clean_orders.join(clean_couriers, KEY, "left")
+    return load_features(clean_orders.join(clean_couriers, KEY, "left"))
+
+
+def load_features(joined: DataFrame) -> DataFrame:
+    """The staffing history from rows that hold orders, couriers and delay of an area-hour."""
     return joined.select(
         *KEY,
         F.col("orders_cnt").cast("double").alias("orders_cnt"),

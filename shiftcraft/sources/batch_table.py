@@ -32,18 +32,26 @@ class BatchTable:
         self.spark, self.root, self.schema, self.resolve, self.day = spark, root.rstrip("/"), schema, resolve, day
         self.files = HadoopFiles(spark)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Store the rows of a batch in place of what a batch of that name stored before."""
+    def write(self, rows: DataFrame, batch: str, dealt: bool = False) -> None:
+        """Store the rows of a batch in place of what a batch of that name stored before.
+
+        ``dealt`` says that the rows already are partitioned by ranges of days.
+        """
         shaped = rows.select(*self.schema.fieldNames(), F.lit(batch).alias("batch"), *([self.day(rows).alias("day")] if self.day else []))
         folders = ["batch"]
         if self.day:  # a task writes few days, and a day with many rows is split by key
-            folders, shaped = ["day", "batch"], shaped.repartitionByRange("day", self.schema.fieldNames()[0])
+            folders = ["day", "batch"]
+            shaped = shaped if dealt else shaped.repartitionByRange("day", self.schema.fieldNames()[0])
         shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(self.root)
 
     def days(self) -> list[dt.date]:
         """Days that have rows, from the names of their folders."""
         return [dt.date.fromisoformat(name.removeprefix("day=")) for name in self.files.list_dirs(self.root) if name.startswith("day=")]
 
+    def days_written_once(self) -> list[dt.date]:
+        """Days that hold the rows of a single batch, so that each key has one row there if batches write it once."""
+        return [day for day in self.days() if len(self.files.list_dirs(f"{self.root}/day={day}")) == 1]
+
     def rows(self, days: Iterable[dt.date] | None = None) -> DataFrame:
         """All stored rows with their ``batch``, or those of some days."""
         partitions = [StructField("batch", StringType())] + ([StructField("day", DateType())] if self.day else [])

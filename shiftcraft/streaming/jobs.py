@@ -31,14 +31,12 @@ LATE_HOURS = 48
 FINISHED = "total"   # the one batch of a finished day
 MAX_DELAY = 0.05
 
-STAFFING = StructType([
-    schemas.CLEAN_ORDERS["delivery_area_id"], schemas.CLEAN_ORDERS["hour_ts"],
-    StructField("orders_cnt", schemas.COURIERS_FEED["delay_rate"].dataType),
+# What is known of an area-hour once a batch is in, and whether it had an alert before.
+HOURS = StructType([
+    *schemas.CLEAN_ORDERS.fields, StructField("orders_loaded_at", schemas.ORDERS_FEED["loaded_at"].dataType),
     schemas.COURIERS_FEED["partners_cnt"], schemas.COURIERS_FEED["delay_rate"],
-    StructField("perc", schemas.COURIERS_FEED["delay_rate"].dataType),
-    StructField("inv_perc", schemas.COURIERS_FEED["delay_rate"].dataType),
-    StructField("hour", schemas.COURIERS_FEED["partners_cnt"].dataType),
-    StructField("daypart", schemas.ORDERS_FEED["batch_id"].dataType),
+    StructField("couriers_loaded_at", schemas.COURIERS_FEED["loaded_at"].dataType),
+    StructField("was_raised", schemas.REQUIRED_COURIERS["feasible"].dataType),
 ])
 
 ALERTS = StructType([
@@ -111,63 +109,87 @@ class CourierHistoryStream:
         return self.history.read().select(*KEY, "partners_cnt", "delay_rate")
 
 
+def _raised(orders_cnt: Column, delay_rate: Column) -> Column:
+    return F.coalesce((orders_cnt > 0) & (delay_rate > MAX_DELAY), F.lit(False))
+
+
 class JoinedFeedsStream:
-    """Both feeds in one query; after each batch the touched area-hours are rejoined.
+    """Both feeds in one query, joined by area-hour as they arrive.
 
     Either side of an area-hour may arrive first, days apart, or be corrected
     later. One stream over both feeds handles each micro-batch's order and
-    courier rows together, upserts both histories, then rebuilds the joined rows
-    of exactly the area-hours the batch touched from the current histories.
+    courier rows together. They meet what earlier batches stored of their days in
+    one aggregation by area-hour, which takes the place of a join: it gives the
+    latest orders and couriers of every touched hour, and is written as it is dealt.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.orders = feeds.order_table(spark, f"{root}/orders")
-        self.couriers = feeds.courier_table(spark, f"{root}/couriers")
         self.quarantine = feeds.side_table(spark, f"{root}/quarantine", feeds.QUARANTINE)
-        self.joined = BatchTable(spark, f"{root}/staffing", STAFFING, newest_batch(KEY, STAFFING.fieldNames()[2:]), feeds.hour_day)
+        self.hours = BatchTable(spark, f"{root}/hours", HOURS, newest_batch(KEY, HOURS.fieldNames()[2:]), feeds.hour_day)
         self.alerts = BatchTable(spark, f"{root}/alerts", ALERTS, newest_batch(KEY, ALERTS.fieldNames()[2:]))
 
-    def _joined_rows(self, touched: DataFrame, days: list[dt.date]) -> DataFrame:
-        o = self.orders.read(days).join(touched, KEY, "left_semi").select(*KEY, "orders_cnt")
-        c = self.couriers.read(days).join(touched, KEY, "left_semi").select(*KEY, "partners_cnt", "delay_rate")
-        return st.feature_history(o, c)
-
-    def _alert_rows(self, joined: DataFrame, before: DataFrame) -> DataFrame:
-        """Alerts of the touched hours, plus retractions of those that ``before`` still raised."""
-        def raised(rows: DataFrame) -> Column:
-            return F.coalesce((rows["orders_cnt"] > 0) & (rows["delay_rate"] > MAX_DELAY), F.lit(False))
-
-        now = joined.select(
-            *KEY, F.col("orders_cnt").cast("long").alias("orders_cnt"), "partners_cnt", "delay_rate",
-            F.bround(F.col("orders_cnt") * F.col("delay_rate"), 0).cast("long").alias("late_orders"), raised(joined).alias("active"))
-        was = before.where(raised(before)).select(*KEY, F.lit(True).alias("was"))
-        return now.join(was, KEY, "left").where(F.col("active") | F.col("was").isNotNull()).drop("was")
+    def _known_before(self, arrived: DataFrame, name: str) -> DataFrame | None:
+        """What earlier batches stored of the days that ``arrived`` touches, as rows of either feed."""
+        stored_days = set(self.hours.days())
+        days = sorted(stored_days.intersection(_touched_days(arrived))) if stored_days else []
+        if not days:
+            return None
+        hours = self.hours.rows(days).where(F.col("batch") < name)
+        orders = hours.where(F.col("orders_loaded_at").isNotNull()).select(
+            *KEY, F.lit(True).alias("is_order"), F.col("orders_loaded_at").alias("loaded_at"), F.col("orders_cnt").alias("cnt"),
+            F.lit(None).cast("double").alias("delay_rate"))
+        couriers = hours.where(F.col("couriers_loaded_at").isNotNull()).select(
+            *KEY, F.lit(False).alias("is_order"), F.col("couriers_loaded_at").alias("loaded_at"),
+            F.col("partners_cnt").cast("long").alias("cnt"), "delay_rate")
+        return orders.unionByName(couriers)
+
+    def _merged(self, arrived: DataFrame, before: DataFrame | None) -> DataFrame:
+        """Present state of the area-hours that ``arrived`` touches, by the rules of the clean histories."""
+        rows = arrived.withColumn("new", F.lit(True))
+        if before is not None:
+            rows = rows.unionByName(before.withColumn("new", F.lit(False)))
+        order = F.when(F.col("is_order"), F.struct("loaded_at", "cnt"))
+        courier = F.when(~F.col("is_order"), F.struct("loaded_at", "cnt", F.col("delay_rate").isNotNull().alias("has_delay"), "delay_rate"))
+        old = lambda side: F.max(F.when(~F.col("new"), side))
+        merged = (rows.withColumn("day", day_of("hour_ts")).repartitionByRange("day", AREA).groupBy("day", *KEY)
+                  .agg(F.max(order).alias("o"), F.max(courier).alias("c"), old(order).alias("o_old"), old(courier).alias("c_old"),
+                       F.max("new").alias("new")).where("new"))
+        return merged.select(
+            *KEY, F.col("o.cnt").alias("orders_cnt"), F.col("o.loaded_at").alias("orders_loaded_at"),
+            F.col("c.cnt").cast("int").alias("partners_cnt"), F.col("c.delay_rate").alias("delay_rate"),
+            F.col("c.loaded_at").alias("couriers_loaded_at"), _raised(F.col("o_old.cnt"), F.col("c_old.delay_rate")).alias("was_raised"))
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
         name = feeds.batch_name(epoch)
-        o = feeds.upsert_orders(feeds.order_rows(batch), name, self.orders, self.quarantine)
-        c = feeds.upsert_couriers(feeds.courier_rows(batch), name, self.couriers, self.quarantine)
-        touched = o.select(*KEY).unionByName(c.select(*KEY)).distinct().persist()
-        try:
-            days = _touched_days(touched)
-            joined = self._joined_rows(touched, days).persist()
-            try:
-                self.alerts.write(self._alert_rows(joined, self.joined.read(days, before=name)), name)
-                self.joined.write(joined, name)
-            finally:
-                joined.unpersist()
-        finally:
-            touched.unpersist()
+        is_order = F.col("source") == "orders"
+        flagged = batch.withColumn("reason", F.when(is_order, cleaning.order_rejection_reason()).otherwise(cleaning.courier_rejection_reason()))
+        self.quarantine.write(flagged.where(F.col("reason").isNotNull()), name)
+        arrived = flagged.where(F.col("reason").isNull() & F.col(AREA).isNotNull() & F.col("hour_ts").isNotNull()).select(
+            *KEY, is_order.alias("is_order"), "loaded_at", F.when(is_order, F.col("orders_cnt")).otherwise(F.col("partners_cnt")).alias("cnt"),
+            "delay_rate")
+        self.hours.write(self._merged(arrived, self._known_before(arrived, name)), name, dealt=True)
+        self.alerts.write(self._alert_rows(self.hours.rows().where(F.col("batch") == name)), name)
+
+    def _alert_rows(self, hours: DataFrame) -> DataFrame:
+        """Alerts of the touched hours, plus retractions of those that were raised before."""
+        active = _raised(F.col("orders_cnt"), F.col("delay_rate"))
+        late = F.bround(F.col("orders_cnt") * F.col("delay_rate"), 0).cast("long")
+        return hours.where(active | F.col("was_raised")).select(
+            *KEY, "orders_cnt", "partners_cnt", "delay_rate", late.alias("late_orders"), active.alias("active"))
 
     def run(self, orders_path: str, couriers_path: str, max_files_per_trigger: int | None = None,
             available_now: bool = True):
         stream = feeds.combined_feeds(self.spark, orders_path, couriers_path, max_files_per_trigger)
-        return _run(stream, _persisted(self.handle), f"{self.root}/checkpoint", available_now)
+        return _run(stream, self.handle, f"{self.root}/checkpoint", available_now)
 
     def staffing(self) -> DataFrame:
-        return self.joined.read().select(*STAFFING.fieldNames())
+        """The joined history. Only days that several batches touched are resolved, as others hold each hour once."""
+        once = set(self.hours.days_written_once())
+        often = [day for day in self.hours.days() if day not in once]
+        rows = self.hours.rows() if not often else self.hours.rows(sorted(once)).select(*HOURS.fieldNames()).unionByName(self.hours.read(often))
+        return st.load_features(rows.where(F.col("orders_loaded_at").isNotNull()))
 
     def active_alerts(self) -> DataFrame:
         return self.alerts.read().where(F.col("active")).select(*ALERTS.fieldNames()[:-1])

@@ -118,3 +118,9 @@ def test_daily_totals_of_files_in_any_order(spark, feeds):
     staged(orders[::-1], landing, len(orders))
     job.run(landing, max_files_per_trigger=15)
     assert_same_rows(job.table(), reports.daily_within_lateness(Inputs(spark, data_dir("sf0.001")).orders_raw).toPandas())
+
+
+def test_joined_history_of_one_batch_is_read_as_written(spark):
+    job = JoinedFeedsStream(spark, tempfile.mkdtemp())
+    job.run(*[os.path.join(data_dir("sf0.001"), f"{name}.parquet") for name in ("area_hour_orders", "area_hour_couriers")])
+    assert "Exchange" not in job.staffing()._jdf.queryExecution().executedPlan().toString()
