@@ -14,10 +14,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .least_squares import min_norm_solve
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,32 +58,29 @@ def fit(df: DataFrame, features: Sequence[str], label: str, quantile: float, gro
     columns = [*features, label]
     width, values = len(columns), [F.col(c).cast("double").alias(f"_x{k}") for k, c in enumerate(columns)]
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    rows = df.where(present).select(F.col(group).cast("long").alias("_g"), *values).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        scales = rows.groupBy("_g").agg(F.count("*").alias("n"), *[f(f"_x{k}").alias(f"{name}{k}") for k in range(width)
-                                                                  for name, f in (("mean", F.avg), ("spread", F.stddev_pop))]).collect()
-        counts, state = {r["_g"]: r["n"] for r in scales}, {}
-        for r in scales:
-            spread = np.array([r[f"spread{k}"] for k in range(width)])
-            state[r["_g"]] = (np.array([r[f"mean{k}"] for k in range(width)]), np.where(spread > 0, spread, 1.0), np.zeros(width))
-        open_, losses = dict(state), {}
-        for _ in range(MAX_STEPS):
-            if not open_:
-                break
-            taken = rows.where(F.col("_g").isin(*open_)).mapInPandas(_step_sums(open_, quantile, width), "_g long, i int, j int, v double")
-            sums = {g: np.zeros((width + 1, width + 2)) for g in open_}
-            for r in taken.groupBy("_g", "i", "j").agg(F.sum("v").alias("v")).collect():
-                sums[r["_g"]][r["i"], r["j"]] = r["v"]
-            for g, found in sums.items():
-                loss = found[-1, -1]
-                if g in losses and losses[g] - loss <= ENOUGH * losses[g]:
-                    del open_[g]
-                    continue
-                losses[g] = loss
-                coefficients = min_norm_solve(found[:-1, :-2], found[:-1, -2] + (2 * quantile - 1) * found[:-1, -1])
-                state[g] = open_[g] = (*state[g][:2], coefficients)
-    finally:
-        rows.unpersist()
+    rows = stored(df.where(present).select(F.col(group).cast("long").alias("_g"), *values))
+    scales = rows.groupBy("_g").agg(F.count("*").alias("n"), *[f(f"_x{k}").alias(f"{name}{k}") for k in range(width)
+                                                              for name, f in (("mean", F.avg), ("spread", F.stddev_pop))]).collect()
+    counts, state = {r["_g"]: r["n"] for r in scales}, {}
+    for r in scales:
+        spread = np.array([r[f"spread{k}"] for k in range(width)])
+        state[r["_g"]] = (np.array([r[f"mean{k}"] for k in range(width)]), np.where(spread > 0, spread, 1.0), np.zeros(width))
+    open_, losses = dict(state), {}
+    for _ in range(MAX_STEPS):
+        if not open_:
+            break
+        taken = rows.where(F.col("_g").isin(*open_)).mapInPandas(_step_sums(open_, quantile, width), "_g long, i int, j int, v double")
+        sums = {g: np.zeros((width + 1, width + 2)) for g in open_}
+        for r in taken.groupBy("_g", "i", "j").agg(F.sum("v").alias("v")).collect():
+            sums[r["_g"]][r["i"], r["j"]] = r["v"]
+        for g, found in sums.items():
+            loss = found[-1, -1]
+            if g in losses and losses[g] - loss <= ENOUGH * losses[g]:
+                del open_[g]
+                continue
+            losses[g] = loss
+            coefficients = min_norm_solve(found[:-1, :-2], found[:-1, -2] + (2 * quantile - 1) * found[:-1, -1])
+            state[g] = open_[g] = (*state[g][:2], coefficients)
     models = {}
     for g, (centre, scale, coefficients) in state.items():
         slopes = coefficients[1:] * scale[-1] / scale[:-1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, duck
 from shiftcraft.operators import features as feat
 from shiftcraft.operators import forecaster as fc
-from shiftcraft.operators import least_squares
+from shiftcraft.operators import least_squares, quantile_regression
 from shiftcraft.plans import forecast_models, forecasting, staffing
 from shiftcraft.plans.inputs import Inputs
 
@@ -93,3 +93,16 @@ def test_boosted_fits_get_tasks_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(GBTRegressor, "fit", lambda self, part: tasks.append(part.rdd.getNumPartitions()) or fit(self, part))
     fc.fit_boosted(feat.training_examples(feat.lag_lead(inputs.daily), inputs.holidays, inputs.bounds.span_days), {"maxIter": 1})
     assert tasks == [1] * 7   # a few thousand rows each, whatever the number of shuffle partitions
+
+
+def test_steps_of_a_quantile_fit_get_tasks_by_size(spark):
+    rows = spark.range(2_000).selectExpr("id % 2 AS g", "id % 7 AS a", "id % 7 + id % 3 AS y").repartition(64)
+    spark.sparkContext.setJobGroup("quantile", "a fit of many steps")
+    try:
+        quantile_regression.fit(rows, ["a"], "y", 0.9, "g")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("quantile") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [found.numTasks for s in stages if (found := tracker.getStageInfo(s))]
+    assert len(tasks) > 4 and sum(n >= 64 for n in tasks) <= 1   # only the pass that stores the rows
