@@ -67,7 +67,8 @@ class WeeklyPlan:
 
     def required_couriers(self) -> DataFrame:
         def build():
-            forecast = self.hourly_forecast().withColumn("daypart", daypart(F.hour("hour_ts")))
+            # The search takes far longer than reading, so hours are dealt out anew: a saved forecast may be a few small files.
+            forecast = self.hourly_forecast().repartition(AREA, "hour_ts").withColumn("daypart", daypart(F.hour("hour_ts")))
             model = None
             if self.model != "naive":
                 history = st.feature_history(self.inputs.clean_orders, self.inputs.clean_couriers)

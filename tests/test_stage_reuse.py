@@ -7,6 +7,7 @@ import datetime as dt
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from shiftcraft.plans import weekly
 from shiftcraft.plans.from_csv import csv_inputs
 from shiftcraft.plans.inputs import Inputs
 from shiftcraft.plans.weekly import WeeklyPlan
@@ -60,3 +61,11 @@ def test_histories_without_files_are_never_reused(spark):
     inputs = Inputs(spark, data_dir("sf0.001"))
     frames = [Inputs.from_frames(spark, "memory", inputs.clean_orders, holidays=inputs.holidays) for _ in range(2)]
     assert frames[0].state == frames[0].state != frames[1].state
+
+
+def test_courier_search_does_not_follow_the_files_of_the_forecast(spark, small_dir, monkeypatch):
+    plan, given, required = weekly.WeeklyPlan(spark, small_dir, "naive"), [], weekly.st.required
+    monkeypatch.setattr(plan.store, "is_complete", lambda name, key: name != "required_couriers" and plan.store.latest_path(name, key) is not None)
+    monkeypatch.setattr(weekly.st, "required", lambda hours, *rest: given.append(hours) or required(hours, *rest))
+    plan.required_couriers()
+    assert "RepartitionByExpression" in given[0]._jdf.queryExecution().logical().toString()
