@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftcraft.llm.storage import small_batches
 from shiftcraft.llm.words import BASE, Words, mix, release_memory, text_blocks, windows
 from shiftcraft.session import materialize
 
@@ -126,7 +127,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", host: str = "source",
                        measures(F.col(text).cast("string")).alias("_m"))
     rows = rows.select(key, "_host", "text_hash", "_m.*")
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    rows = materialize(rows.withColumn("base_failed", failed).withColumn("_row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        rows = materialize(rows.withColumn("base_failed", failed).withColumn("_row", F.monotonically_increasing_id()))
 
     lines = rows.select("_row", F.coalesce("_host", F.lit("")).alias("_host"), "text_hash", F.inline("lines"))
     frequent = (lines.select("_host", "line", "text_hash").distinct().groupBy("_host", "line").count()

@@ -66,7 +66,10 @@ def _sketches(texts: pa.Array) -> pa.Array:
                      signature(s).astype("<u4").tobytes() if len(s) else None))
     columns = list(zip(*rows)) or [()] * 4
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["n", "sum", "xor", "signature"])
+    sketches = pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["n", "sum", "xor", "signature"])
+    del rows, columns
+    release_memory()
+    return sketches
 
 
 def _shingles(texts: pa.Array) -> pa.Array:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcraft.llm.hot_keys import join_counted
-from shiftcraft.llm.storage import stored
+from shiftcraft.llm.storage import small_batches, stored
 from shiftcraft.llm.words import BASE, Words, mix, powers, release_memory, text_blocks
 from shiftcraft.session import materialize
 
@@ -134,8 +134,9 @@ def without_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     docs = docs.drop(removed)
     body = F.col(text).cast("string")
-    hashed = materialize(docs.select(F.col(key).alias("_key"), F.xxhash64(body).alias("_hash"),
-                                     F.arrow_udf(_runs, "array<long>")(body).alias("_runs")))
+    with small_batches(docs.sparkSession):
+        hashed = materialize(docs.select(F.col(key).alias("_key"), F.xxhash64(body).alias("_hash"),
+                                         F.arrow_udf(_runs, "array<long>")(body).alias("_runs")))
     runs = (hashed.select("_key", "_hash", F.posexplode("_runs").alias("_at", "_run"))
             .select("_run", F.struct("_key", "_hash", "_at").alias("_place")))
     repeated = stored(runs.groupBy("_run").agg(F.min("_place").alias("_first"), F.count("*").alias("_n")).filter("_n > 1"))

@@ -19,8 +19,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-SEGMENT = 1 << 20          # bytes hashed at once; bounds the memory of long texts
-BLOCK_BYTES = 2 << 20      # text held by one block of documents
+SEGMENT = 1 << 18          # bytes hashed at once; bounds the memory of long texts
+BLOCK_BYTES = 1 << 19      # text held by one block of documents
 
 
 def mix(h: np.ndarray) -> np.ndarray:

@@ -7,10 +7,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shiftcraft.llm import bpe, line_frequency, mixing, near_duplicates, nearest_vectors, page_text, rule_ensemble, sharding, spans, token_counts
+from shiftcraft.llm import bpe, line_frequency, mixing, near_duplicates, nearest_vectors, page_text, rule_ensemble, sharding, spans, storage, token_counts
 
 SCHEMA = "doc_id long, text string, source string, copies int"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ner", "tu", "sel") for b in ("ra", "den", "fo", "mis", "ta", "gul", "po", "")]
@@ -286,3 +287,12 @@ def test_tokens_of_many_blocks(spark, monkeypatch):
 def test_articles_in_the_markup_of_real_sites(page):
     text = ["The first paragraph, which is long enough to count.", "Comments are welcome, says the second, at some length."]
     assert page_text.main_text(page.format("".join(f"<p>{t}</p>" for t in text))) == " ".join(text)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    setting = storage.ARROW_ROWS
+    before = spark.conf.get(setting)
+    sizes = F.arrow_udf(lambda ids: pa.array([len(ids)] * len(ids), pa.int64()), "long")
+    kept = storage.stored(spark.range(0, 5_000, 1, 1).select(sizes("id").alias("n")))
+    assert kept.agg(F.max("n")).first()[0] == storage.BATCH_ROWS
+    assert spark.conf.get(setting) == before
