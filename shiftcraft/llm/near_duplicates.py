@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcraft.llm.components import smallest_reachable
+from shiftcraft.llm.id_sets import with_ids
 from shiftcraft.llm.storage import stored
 from shiftcraft.llm.words import Words, mix, powers, release_memory, text_blocks, windows
 from shiftcraft.session import materialize
@@ -183,9 +184,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     banded = materialize(banded.join(shared, "band"))
 
     # The full sets of all candidates, taken from their texts once.
-    full = stored(texts.withColumnRenamed("_id", "set_id").join(banded.select("set_id").distinct(), "set_id", "left_semi")
-                  .select("set_id", F.arrow_udf(_shingles, "array<long>")(F.col("_text")).alias("shingles"))
-                  .dropDuplicates(["set_id"]))
+    full = stored(with_ids(texts.withColumnRenamed("_id", "set_id"), banded.select("set_id"), "set_id").dropDuplicates(["set_id"])
+                  .select("set_id", F.arrow_udf(_shingles, "array<long>")(F.col("_text")).alias("shingles")))
     whole = lambda name, column: full.select(F.col("set_id").alias(name), F.col("shingles").alias(column))
 
     signed = lambda name, column: sets.select(F.col("set_id").alias(name), F.col("signature").alias(column))
@@ -233,4 +233,4 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     order = F.struct(F.col(key).isNull().alias("_none"), F.col(key).alias("_key"), "_row")
     kept = rows.select("_row", order.alias("_order")).join(groups, "_row").groupBy("component_id").agg(
         F.min("_order").alias("_least"))
-    return rows.join(kept.select("_least._row"), "_row", "left_semi").select(*docs.columns)
+    return with_ids(rows, kept.select("_least._row"), "_row").select(*docs.columns)
