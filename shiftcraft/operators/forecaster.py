@@ -87,17 +87,20 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df.where(_all_present()))
 
 
-def fit_boosted(examples: DataFrame, params: dict | None = None) -> dict:
+def fit_boosted(examples: DataFrame, params: dict | None = None, linear: dict | None = None) -> dict:
     """Seven models keyed by horizon: a linear one and boosted trees on what it leaves unexplained.
 
     MLlib has no percentage-error loss, so a day's error weighs the less the busier the day is. Each horizon's
     trees are an MLlib fit of over a hundred short jobs on that horizon's examples. It gets as many tasks as these
-    take, and as many fits run at once as the cluster has room for. The examples are stored once for all fits.
+    take, and as many fits run at once as the cluster has room for. The examples are stored once for all fits,
+    by horizon, as each fit reads its own several times. ``linear`` are models that ``fit_linear`` gave for the same
+    examples, if they are there already.
     """
     from pyspark.ml.regression import GBTRegressor
     settings = dict(BOOSTED_PARAMS, **(params or {}))
-    design = stored(feature_frame(examples).select("horizon", *FEATURES, "label").where(F.col("label").isNotNull() & _all_present()))
-    linear = least_squares.fit(design, FEATURES, "label", group="horizon", reread=True)
+    design = stored(feature_frame(examples).select("horizon", *FEATURES, "label").where(F.col("label").isNotNull() & _all_present()), by="horizon")
+    if linear is None:
+        linear = least_squares.fit(design, FEATURES, "label", group="horizon", reread=True)
     tasks = {h: -(-model["rows"] // ROWS_PER_TASK) for h, model in linear.items()}
 
     def fit_one(h: int):
@@ -105,8 +108,11 @@ def fit_boosted(examples: DataFrame, params: dict | None = None) -> dict:
             return h, None
         left = F.col("label") - least_squares.prediction(linear[h], FEATURES)
         part = _assembled(design.where(F.col("horizon") == h)).select(
-            "features", left.alias("left"), (1 / F.greatest("label", F.lit(SMALLEST_LABEL))).alias("weight")).coalesce(tasks[h])
-        return h, (linear[h], GBTRegressor(featuresCol="features", labelCol="left", weightCol="weight", **settings).fit(part))
+            "features", left.alias("left"), (1 / F.greatest("label", F.lit(SMALLEST_LABEL))).alias("weight")).coalesce(tasks[h]).persist()
+        try:  # the fit makes four passes before it has its own copy
+            return h, (linear[h], GBTRegressor(featuresCol="features", labelCol="left", weightCol="weight", **settings).fit(part))
+        finally:
+            part.unpersist()
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     at_once = min(HORIZONS, 1 + cores // max(tasks.values(), default=1))

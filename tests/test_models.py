@@ -10,6 +10,7 @@ from shiftcraft.operators import forecaster as fc
 from shiftcraft.operators import least_squares, quantile_regression
 from shiftcraft.plans import forecast_models, forecasting, staffing
 from shiftcraft.plans.inputs import Inputs
+from shiftcraft.session import stored
 
 DAYPARTS = ["Late Night", "Early Morning", "Morning", "Noon", "Eve", "Night"]
 
@@ -106,3 +107,18 @@ def test_steps_of_a_quantile_fit_get_tasks_by_size(spark):
     stages = {s for job in tracker.getJobIdsForGroup("quantile") for s in tracker.getJobInfo(job).stageIds}
     tasks = [found.numTasks for s in stages if (found := tracker.getStageInfo(s))]
     assert len(tasks) > 4 and sum(n >= 64 for n in tasks) <= 1   # only the pass that stores the rows
+
+
+def test_stored_rows_are_read_by_value(spark):
+    rows = stored(spark.range(100).selectExpr("CAST(id % 3 AS INT) AS h", "id"), by="h")
+    one = rows.where("h = 1")
+    assert rows.columns == ["h", "id"] and {(r.h, r.id) for r in rows.collect()} == {(i % 3, i) for i in range(100)}
+    assert one.count() == 33 and all("/h=1/" in name for name in one.inputFiles())
+
+
+def test_boosted_fit_takes_linear_models_that_are_there(spark, monkeypatch):
+    inputs = Inputs(spark, data_dir("sf0.001"))
+    examples = feat.training_examples(feat.lag_lead(inputs.daily), inputs.holidays, inputs.bounds.span_days)
+    linear = fc.fit_linear(examples)
+    monkeypatch.setattr(least_squares, "fit", lambda *_, **__: pytest.fail("fitted again"))
+    assert {h: model[0] for h, model in fc.fit_boosted(examples, {"maxIter": 1}, linear=linear).items()} == linear
