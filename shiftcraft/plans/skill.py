@@ -54,6 +54,7 @@ def forecast_error_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, valid = holdout(Inputs(spark, data_dir))
     examples = materialize(examples)
     rows = valid.withColumn(NAIVE, F.col("week_median"))
-    rows = fc.predict_linear(fc.fit_linear(examples), rows).withColumnRenamed("forecast", "linear")
-    rows = fc.predict_boosted(fc.fit_boosted(examples), rows).withColumnRenamed("forecast", "boosted")
+    linear = fc.fit_linear(examples)
+    rows = fc.predict_linear(linear, rows).withColumnRenamed("forecast", "linear")
+    rows = fc.predict_boosted(fc.fit_boosted(examples, linear=linear), rows).withColumnRenamed("forecast", "boosted")
     return error_intervals(rows, [NAIVE, "linear", "boosted"])
