@@ -17,6 +17,7 @@ from ..operators import cleaning
 from ..operators import forecaster as fc
 from ..operators import shifts as sh
 from ..operators import staffing as st
+from ..operators.panel import spread
 from ..sources.store import TableStore, fingerprint
 from .forecast_models import boosted_daily_of, hourly_of, linear_daily_of
 from .forecasting import naive_hourly_forecast_of
@@ -68,7 +69,7 @@ class WeeklyPlan:
     def required_couriers(self) -> DataFrame:
         def build():
             # The search takes far longer than reading, so hours are dealt out anew: a saved forecast may be a few small files.
-            forecast = self.hourly_forecast().repartition(AREA, "hour_ts").withColumn("daypart", daypart(F.hour("hour_ts")))
+            forecast = spread(self.hourly_forecast(), by=(AREA, "hour_ts")).withColumn("daypart", daypart(F.hour("hour_ts")))
             model = None
             if self.model != "naive":
                 history = st.feature_history(self.inputs.clean_orders, self.inputs.clean_couriers)

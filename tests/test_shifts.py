@@ -138,3 +138,10 @@ def test_weekly_roster_slots_number_each_shift(spark):
         F.count(F.lit(1)).alias("n"), F.min("slot").alias("lo"), F.max("slot").alias("hi"),
         F.countDistinct("slot").alias("d")).collect()
     assert per_shift and all(r.lo == 1 and r.hi == r.n == r.d for r in per_shift)
+
+
+def test_area_days_are_dealt_out_for_the_search(spark):
+    hours = spark.range(2_000).selectExpr("id AS delivery_area_id", "TIMESTAMP_NTZ '2024-03-04 10:00:00' AS hour_ts", "1 AS need")
+    solved = sh.optimal_shifts(sh.need_windows(hours))   # few bytes, which adaptive execution packs into one task
+    assert solved.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert solved.count() == 2_000
