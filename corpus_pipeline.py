@@ -22,6 +22,7 @@ from shiftcraft.llm.line_frequency import clean_documents
 from shiftcraft.llm.mixing import mix_sources, source_targets
 from shiftcraft.llm.near_duplicates import without_near_duplicates
 from shiftcraft.llm.spans import without_repeated_spans
+from shiftcraft.llm.storage import small_batches
 from shiftcraft.session import checkpoint_dir, materialize
 
 
@@ -72,10 +73,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the whole ``documents`` table; returns the token ids."""
+    """All stages over the whole ``documents`` table; returns the token ids.
+
+    Every stage hands whole texts to Python when its result is written, so that happens in small batches.
+    """
     folder = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -144,6 +144,7 @@ def without_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "te
     later = (join_counted(runs, repeated, ["_run"], "_n", total).filter("_place != _first")
              .groupBy("_place._key", "_place._hash").agg(F.collect_set("_place._at").alias("_covered")))
     joined = docs.join(later, docs[key].eqNullSafe(F.col("_key")) & (F.xxhash64(body) == F.col("_hash")), "left")
-    cut = F.when(F.col("_covered").isNotNull(), F.arrow_udf(_cut, "struct<text:string,removed_words:long>")(body, F.col("_covered")))
+    covered = F.col("_covered").isNotNull()   # other texts stay out of Python
+    cut = F.when(covered, F.arrow_udf(_cut, "struct<text:string,removed_words:long>")(F.when(covered, body), F.col("_covered")))
     kept = [F.coalesce(F.col("_cut.text"), body).alias(text) if c == text else F.col(c) for c in docs.columns]
     return joined.withColumn("_cut", cut).select(*kept, F.coalesce("_cut.removed_words", F.lit(0)).alias(removed))

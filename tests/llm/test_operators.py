@@ -262,6 +262,18 @@ def test_quality_counts_match_plain_python(spark):
     assert line_frequency.clean_documents(docs).columns == docs.columns
 
 
+def test_lines_are_cut_where_the_texts_are(spark):
+    """Whole texts go to Python once, to be measured. What is left keeps its own case, blanks and empty lines."""
+    rng = random.Random(11)
+    notice = prose(rng, 10)
+    bodies = [prose(rng, 100).title() for _ in range(25)]
+    docs = spark.createDataFrame([(i, f"{notice}\n\n  {b}  \n{notice.upper()}\n", "host") for i, b in enumerate(bodies)],
+                                 "doc_id long, text string, source string")
+    cleaned = line_frequency.clean_documents(docs)
+    assert "Python" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {i: f"\n  {b}  \n" for i, b in enumerate(bodies)}
+
+
 def test_tokens_of_many_blocks(spark, monkeypatch):
     """Small blocks and slices; equal words in several blocks, and one text longer than a block."""
     from tokenizers import Tokenizer
